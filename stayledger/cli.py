@@ -1,0 +1,221 @@
+"""Run the jobs of a booking warehouse from a shell or a scheduler.
+
+The exit status is 0 on success and 3 if the circuit breaker halted a load, so that a scheduler can tell
+bad data, which a retry will not mend, from any other failure.
+"""
+
+import argparse
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stayledger.operators.dimensions import Dimensions
+from stayledger.operators.validation import DEFAULT_THRESHOLD
+from stayledger.plans import dimension_loads, export_catalog, maintenance
+from stayledger.plans.daily_summary import refresh_daily_summary
+from stayledger.plans.load import DEFAULT_RETRIES, Loader, LoadHaltedError, raise_if_halted
+from stayledger.plans.replay import replay_quarantine
+from stayledger.plans.reporting import save_reports
+from stayledger.schemas import RAW_BOOKINGS
+from stayledger.session import get_session
+from stayledger.sources.exports import export_lines
+from stayledger.sources.landing import CsvLanding, Landing, ParquetLanding
+from stayledger.sources.sql_catalog import DEFAULT_SCHEMA, publish_schema
+from stayledger.sources.table import Table
+from stayledger.sources.text_lines import read_lines
+from stayledger.sources.warehouse import Warehouse
+from stayledger.streaming.incremental import load_new_files
+
+log = logging.getLogger(__name__)
+
+EXIT_HALTED = 3
+
+Command = Callable[[Warehouse, argparse.Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a new session and return the exit status."""
+    arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    return run(get_session(arguments.job_name), arguments)
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run one parsed command in ``spark`` and return the exit status."""
+    try:
+        arguments.command(Warehouse(spark, arguments.warehouse, arguments.quarantine), arguments)
+    except LoadHaltedError as halt:
+        log.error("%s", halt)
+        return EXIT_HALTED
+    return 0
+
+
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """Read a command line."""
+    parser = argparse.ArgumentParser(prog="stayledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+        options.add_argument("--quarantine", help="folder of the quarantine, if it is not in the warehouse")
+        options.add_argument("--job-name", default="stayledger", help="name of the Spark application")
+        return options
+
+    bootstrap, refresh = add("bootstrap", _bootstrap), add("refresh-dimensions", _refresh_dimensions)
+    for options in (bootstrap, refresh):
+        options.add_argument("--properties", required=options is bootstrap, help="CSV file or folder of properties")
+        options.add_argument("--channels", required=options is bootstrap, help="CSV file or folder of channels")
+
+    add("catalog", _catalog).add_argument("--landing", required=True, help="folder of CSV exports in date folders")
+
+    load = add("load", _load)
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="load every date=YYYYMMDD subfolder of this folder")
+    source.add_argument("--newest-of", metavar="LANDING", help="load only the newest subfolder of this folder")
+    source.add_argument("--raw-table", help="load a Parquet table of raw events that has a batch_date column")
+    load.add_argument("--as-one-load", action="store_true", help="judge all rows together, not batch by batch")
+    load.add_argument("--load-id", help="with --as-one-load: an id under which a rerun adds nothing")
+    load.add_argument("--reopen-halted", action="store_true", help="judge loads that were halted again")
+    load_new = add("load-new", _load_new)
+    load_new.add_argument("--landing", required=True, help="folder in whose date folders files arrive")
+    load_new.set_defaults(reopen_halted=False)
+    for options in (load, load_new):
+        _add_loader_options(options)
+
+    add("replay", _replay)
+    add("remove-repeats", _remove_repeats)
+    add("partition-by-date", _partition_by_date)
+    add("archive", _archive).add_argument("--before", required=True, type=datetime.fromisoformat, help="ISO date or time")
+    add("refresh-summary", _refresh_summary)
+    add("report", _report)
+    sql = add("sql", _sql)
+    sql.add_argument("statements", nargs="*", help="Spark SQL statements, whose first rows are shown")
+    for options in (bootstrap, sql):
+        options.add_argument("--schema", default=DEFAULT_SCHEMA, help="name of the SQL schema")
+    return parser.parse_args(argv)
+
+
+def _add_loader_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--format", choices=["csv", "multiline-csv", "parquet"], default="csv", help="of landed files")
+    options.add_argument("--properties-table", help="Parquet table to use instead of the warehouse's properties")
+    options.add_argument("--channels-table", help="Parquet table to use instead of the warehouse's channels")
+    options.add_argument("--threshold", type=_share, default=DEFAULT_THRESHOLD, help="largest share of bad entries")
+    options.add_argument("--merge", action="store_true", help="keep only each booking's latest event")
+    options.add_argument("--retries", type=int, default=DEFAULT_RETRIES, help="repeats of a failed attempt")
+    options.add_argument("--retry-wait", type=float, default=10.0, help="seconds before the first repeat")
+
+
+def _share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a share from 0 to 1")
+    return float(text)
+
+
+def _loader(warehouse: Warehouse, arguments: argparse.Namespace) -> Loader:
+    def members(stored: Table, path: str | None) -> DataFrame:
+        return warehouse.spark.read.schema(stored.schema).parquet(path) if path else stored.read()
+
+    properties = members(warehouse.properties, arguments.properties_table)
+    channels = members(warehouse.channels, arguments.channels_table)
+    return Loader(
+        warehouse,
+        Dimensions(properties, channels),
+        threshold=arguments.threshold,
+        merge=arguments.merge,
+        reopen_halted=arguments.reopen_halted,
+        retries=arguments.retries,
+        retry_wait=arguments.retry_wait,
+    )
+
+
+def _landing(spark: SparkSession, path: str, file_format: str) -> Landing:
+    if file_format == "parquet":
+        return ParquetLanding(spark, path)
+    return CsvLanding(spark, path, multiline=file_format == "multiline-csv")
+
+
+def _bootstrap(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Create the warehouse and load both dimensions from CSV."""
+    properties, channels = (read_lines(warehouse.spark, path) for path in (arguments.properties, arguments.channels))
+    dimension_loads.bootstrap(warehouse, properties, channels, arguments.schema)
+
+
+def _refresh_dimensions(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Merge newer CSV deliveries into the dimensions."""
+    for table, path in ((warehouse.properties, arguments.properties), (warehouse.channels, arguments.channels)):
+        if path:
+            dimension_loads.refresh_dimension(warehouse, table, read_lines(warehouse.spark, path))
+
+
+def _catalog(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Catalogue the files, partitions and column types of landed CSV exports."""
+    lines = export_lines(read_lines(warehouse.spark, arguments.landing), folder=None)
+    export_catalog.catalog_files(lines, warehouse)
+    export_catalog.catalog_columns(lines, warehouse).show(100, truncate=False)
+
+
+def _load(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Validate, quarantine, enrich and store the batches that are not finished yet."""
+    spark, loader = warehouse.spark, _loader(warehouse, arguments)
+    if arguments.raw_table:
+        raw = spark.read.schema(RAW_BOOKINGS).parquet(arguments.raw_table)
+    elif arguments.newest_of:
+        raw = _landing(spark, arguments.newest_of, arguments.format).read_newest()
+    else:
+        raw = _landing(spark, arguments.landing, arguments.format).read_all()
+    if arguments.as_one_load:
+        loader.load_as_one(raw, arguments.load_id or f"{arguments.job_name}-{uuid.uuid4().hex[:12]}")
+    else:
+        raise_if_halted(loader.load_batches(raw))
+
+
+def _load_new(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Load the files that have arrived since the last start, each exactly once."""
+    landing = _landing(warehouse.spark, arguments.landing, arguments.format)
+    raise_if_halted(load_new_files(landing, _loader(warehouse, arguments)))
+
+
+def _replay(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Load the quarantined events that pass with today's dimensions."""
+    recovered = replay_quarantine(warehouse.quarantine.read(), warehouse.dimensions(), warehouse)
+    log.info("Recovered %d fact rows.", recovered.count())
+
+
+def _remove_repeats(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Rewrite the fact table without exact repeats."""
+    cleaned, removed = maintenance.remove_repeats(warehouse.read_fact(), warehouse)
+    if removed:
+        warehouse.replace_fact(cleaned, "distinct")
+
+
+def _partition_by_date(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Store a copy of the fact table with one sorted folder per booking date."""
+    maintenance.store_by_date(warehouse.read_fact(), warehouse)
+
+
+def _archive(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Move old fact rows to the archive."""
+    maintenance.archive_before(warehouse, arguments.before)
+
+
+def _refresh_summary(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Bring the daily summary up to date."""
+    refresh_daily_summary(warehouse)
+
+
+def _report(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Save the fourteen standard reports."""
+    save_reports(warehouse.read_fact(), warehouse).show(truncate=False)
+
+
+def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Publish the star schema to Spark SQL, and run any statements on it."""
+    publish_schema(warehouse, arguments.schema)
+    for statement in arguments.statements:
+        warehouse.spark.sql(statement).show(100, truncate=False)
