@@ -173,7 +173,8 @@ FROM ({latest("events")}) GROUP BY ALL"""
 BOOKING_STATUS_HISTORY = f"""
 WITH {_STATUS_EVENTS},
 numbered AS (
-    SELECT *, count(*) FILTER (status IS DISTINCT FROM status_before) OVER (PARTITION BY booking_id ORDER BY step) AS run
+    SELECT *,
+        count(*) FILTER (status IS DISTINCT FROM status_before) OVER (PARTITION BY booking_id ORDER BY step) AS run
     FROM steps)
 SELECT booking_id, run::INTEGER AS period_no, status, min(moment) AS valid_from,
     lead(min(moment)) OVER (PARTITION BY booking_id ORDER BY run) AS valid_to, count(*) AS event_count

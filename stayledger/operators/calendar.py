@@ -1,12 +1,20 @@
-"""Daily series without gaps."""
+"""The dates that rows fall on, and daily series without gaps."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def dates_in(rows: DataFrame, day: Column | str) -> set[date | None]:
+    """The distinct values of a date column, to prune folders with. The calendar bounds them, not the rows."""
+    return {value for (value,) in rows.select(day).distinct().collect()}
+
+
 def fill_calendar(daily: DataFrame, key: str, measure: str, first: Column, last: Column) -> DataFrame:
     """One row per ``key`` and ``booking_date`` from ``first`` to ``last``, with ``measure`` 0 on days without one."""
     spans = daily.select(key).distinct().withColumns({"first_day": first, "last_day": last})
-    zeros = spans.select(key, F.explode(F.sequence("first_day", "last_day")).alias("booking_date"), F.lit(0).alias(measure))
+    days = spans.select(key, F.explode(F.sequence("first_day", "last_day")).alias("booking_date"))
     known = daily.where(F.col("booking_date").between(first, last))
-    return known.unionByName(zeros).groupBy(key, "booking_date").agg(F.sum(measure).alias(measure))
+    padded = known.unionByName(days.withColumn(measure, F.lit(0)))
+    return padded.groupBy(key, "booking_date").agg(F.sum(measure).alias(measure))

@@ -7,7 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.joins import fits_broadcast, lookup_join
+from stayledger.operators.joins import broadcast_limit, lookup_join, measure
+
+# What a key and its count take up in a broadcast hash table.
+_BYTES_PER_KEY = 48
 
 
 @dataclass(frozen=True)
@@ -18,22 +21,27 @@ class Dimension:
     key: str
     rows: DataFrame
 
-    @cached_property
-    def is_small(self) -> bool:
-        """Whether joins may broadcast the dimension. It is measured on first use."""
-        return fits_broadcast(self.rows)
-
     def count_matches(self, bookings: DataFrame, name: str) -> DataFrame:
-        """Add how many members carry each booking's id, 0 for an unknown id. Every booking stays one row."""
-        members = self.rows.groupBy(self.key).agg(F.count("*").alias(name))
-        return self._joined(bookings, members, name)
+        """Add how many members carry each booking's id, 0 for an unknown id. Every booking stays one row.
+
+        This needs only the keys, which can be broadcast long after the whole dimension has outgrown that.
+        """
+        keys = self.rows.groupBy(self.key).agg(F.count("*").alias(name))
+        members, _ = self._measured
+        return self._joined(bookings, keys, name, members * _BYTES_PER_KEY)
 
     def add_members(self, bookings: DataFrame, name: str) -> DataFrame:
         """Give each booking one row per member with its id, where ``name`` is 1, or else one row where it is 0."""
-        return self._joined(bookings, self.rows.withColumn(name, F.lit(1)), name)
+        _, size = self._measured
+        return self._joined(bookings, self.rows.withColumn(name, F.lit(1)), name, size)
+
+    @cached_property
+    def _measured(self) -> tuple[int, int]:
+        return measure(self.rows)
 
-    def _joined(self, bookings: DataFrame, members: DataFrame, name: str) -> DataFrame:
-        return lookup_join(bookings, members, [self.key], "left", small=self.is_small).fillna(0, [name])
+    def _joined(self, bookings: DataFrame, lookup: DataFrame, name: str, size: int) -> DataFrame:
+        small = size <= broadcast_limit(self.rows.sparkSession)
+        return lookup_join(bookings, lookup, [self.key], "left", small=small).fillna(0, [name])
 
 
 class Dimensions:

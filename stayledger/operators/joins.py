@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.skew import HotKeys
@@ -13,14 +13,22 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 _SALT = "_salt"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to copy to every executor.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be copied to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
-    They are measured as JSON plus a word per column, since the size of a compressed file proves little.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of ``rows`` and their bytes as JSON plus a word per column; a compressed file's size proves little."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count, size or 0
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` measure small enough to copy to every executor."""
+    _, size = measure(rows)
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def lookup_join(

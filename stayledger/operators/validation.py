@@ -76,13 +76,9 @@ def judge(typed: DataFrame, dimensions: Dimensions) -> DataFrame:
     matched = dimensions.properties.count_matches(typed, "property_matches")
     matched = dimensions.channels.count_matches(matched, "channel_matches")
     verdict = F.col("fate")
-    pairs = F.col("property_matches") * F.col("channel_matches")
-    return matched.withColumn("fate", fate()).withColumns(
-        {
-            "quarantine_entries": F.when(verdict.isin(ACCEPTED, DROPPED), 0).when(verdict == UNKNOWN_BOTH, 2).otherwise(1),
-            "fact_rows": F.when(verdict == ACCEPTED, pairs).otherwise(0),
-        }
-    )
+    entries = F.when(verdict.isin(ACCEPTED, DROPPED), 0).when(verdict == UNKNOWN_BOTH, 2).otherwise(1)
+    pairs = F.when(verdict == ACCEPTED, F.col("property_matches") * F.col("channel_matches")).otherwise(0)
+    return matched.withColumn("fate", fate()).withColumns({"quarantine_entries": entries, "fact_rows": pairs})
 
 
 def quarantine_entries(judged: DataFrame) -> DataFrame:

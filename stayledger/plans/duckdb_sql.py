@@ -38,7 +38,8 @@ def _refreshed(stored: str, delivered: str, key: str) -> str:
 
 _NEW_PROPERTIES = f"""new_properties AS (
     SELECT file_path, line_no, TRY_CAST(f[1] AS BIGINT) AS property_id, f[2] AS property_name, f[3] AS property_type,
-        TRY_CAST(f[4] AS INTEGER) AS star_rating, f[5] AS chain_name, f[6] AS city, f[7] AS country, f[8] AS country_code
+        TRY_CAST(f[4] AS INTEGER) AS star_rating, f[5] AS chain_name,
+        f[6] AS city, f[7] AS country, f[8] AS country_code
     FROM {_fields("property_file_lines")}
     WHERE len(f) = 8 AND {_is_whole("f[1]", "BIGINT")} AND {_is_whole("f[4]", "INTEGER")})"""
 

@@ -5,13 +5,17 @@ Each one writes a new commit, so a stop at any point leaves the earlier table re
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.measures import booking_date, booking_month, money_total_or_zero
+from stayledger.functions.measures import booking_date, booking_month, is_among, money_total_or_zero
 from stayledger.operators.bookings import latest_events
+from stayledger.operators.calendar import dates_in
+from stayledger.operators.joins import fits_broadcast, lookup_join
 from stayledger.schemas import CLOCK_TIME, FACT
+from stayledger.session import checkpointed
 from stayledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,17 +24,21 @@ UNKEYED_ROWS = "unkeyed_fact_rows"
 DISTINCT_ROWS = "daily_bookings_distinct"
 ROWS_BY_DATE = "daily_bookings_by_date"
 
+_MERGED = "merged"
+_ARCHIVED = "before"
+
 
 def merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Upsert fact rows: of the stored and the incoming events, each booking keeps only its latest.
 
-    Stored rows without a booking id belong to no booking, so they move to the table ``unkeyed_fact_rows``.
+    The first merge reduces the whole log of events. Merges that follow it rewrite only the months they touch.
     """
-    stored, label = warehouse.read_fact(), _state_label(warehouse)
-    unkeyed = warehouse.table(UNKEYED_ROWS, FACT)
-    if not unkeyed.find(label):
-        unkeyed.append(stored.where(F.isnull("booking_id")), label)
-    warehouse.replace_fact(latest_events(stored.unionByName(incoming.select(FACT.names))), "merged")
+    commits, incoming = warehouse.fact.commits(), incoming.select(FACT.names)
+    last_change = next((commit for commit in reversed(commits) if not commit.label.startswith(_ARCHIVED)), None)
+    if last_change and last_change.label == _MERGED:
+        _merge_into_bookings(warehouse, checkpointed(latest_events(incoming)))
+    else:
+        _merge_into_events(warehouse, incoming)
 
 
 def remove_repeats(fact: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
@@ -54,24 +62,24 @@ def store_by_date(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def archive_before(warehouse: Warehouse, cutoff: datetime) -> None:
-    """Move the fact rows booked before ``cutoff`` to the archive; rows without a time stay live.
+    """Move the fact rows booked before ``cutoff`` to the archive. Later months are neither read nor rewritten.
 
     Both writes carry the same label, and archived rows count only once the live table has that label too.
     A stop between the two therefore shows no row twice.
     """
-    live, label = warehouse.fact.read(), f"before{cutoff:%Y%m%d%H%M%S%f}_{_state_label(warehouse)}"
+    live, label = warehouse.fact.read(), f"{_ARCHIVED}{cutoff:%Y%m%d%H%M%S%f}_{_state_label(warehouse)}"
     is_old = F.col("booking_timestamp") < F.lit(cutoff.isoformat()).cast(CLOCK_TIME)
     month, cutoff_month = F.col("booking_month"), cutoff.date().replace(day=1)
     old = live.where((month <= cutoff_month) & is_old)
-    if old.isEmpty():
+    if not (months := dates_in(old, month)):
         return
     if not warehouse.archive.find(label):
         warehouse.archive.append(old, label)
-    warehouse.replace_fact(live.where(month.isNull() | ((month >= cutoff_month) & ~is_old)), label)
+    warehouse.replace_months(live.where((month == cutoff_month) & ~is_old), months | {cutoff_month}, label)
 
 
 def full_history(warehouse: Warehouse) -> DataFrame:
-    """Live and archived fact rows as one table, told apart by ``tier``. Filters on ``booking_month`` skip folders."""
+    """Live and archived fact rows as one table with a ``tier``. Filters on ``booking_month`` skip folders."""
     moves = {commit.label for commit in warehouse.fact.history()}
     archived = warehouse.archive.read([commit for commit in warehouse.archive.commits() if commit.label in moves])
     live = warehouse.fact.read()
@@ -87,6 +95,27 @@ def tier_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def _merge_into_events(warehouse: Warehouse, incoming: DataFrame) -> None:
+    """Stored rows without a booking id belong to no booking, so they move to a table of their own."""
+    stored, label = warehouse.read_fact(), _state_label(warehouse)
+    unkeyed = warehouse.table(UNKEYED_ROWS, FACT)
+    if not unkeyed.find(label):
+        unkeyed.append(stored.where(F.isnull("booking_id")), label)
+    warehouse.replace_fact(latest_events(stored.unionByName(incoming)), _MERGED)
+
+
+def _merge_into_bookings(warehouse: Warehouse, incoming: DataFrame) -> None:
+    """Both sides have one row per booking. Of the months without a touched booking, only the ids are read."""
+    stored, ids, month = warehouse.fact.read(), incoming.select("booking_id"), F.col("booking_month")
+    by_id = partial(lookup_join, lookup=ids, keys=["booking_id"], small=fits_broadcast(ids))
+    if not (months := dates_in(incoming, booking_month())):
+        return
+    months |= dates_in(by_id(stored, how="left_semi"), month)
+    nearby = stored.where(is_among(month, months)).select(FACT.names)
+    merged = latest_events(by_id(nearby, how="left_semi").unionByName(incoming))
+    warehouse.replace_months(by_id(nearby, how="left_anti").unionByName(merged), months, _MERGED)
+
+
 def _state_label(warehouse: Warehouse) -> str:
     """Names the fact table's present state, so that a job repeated on it finds its own earlier writes."""
     return f"of{max((commit.number for commit in warehouse.fact.commits()), default=0)}"

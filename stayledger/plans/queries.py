@@ -14,7 +14,8 @@ from stayledger import cli
 from stayledger.analytics.reports import channel_mix
 from stayledger.plans import dimension_loads, export_catalog, maintenance, recovery_drill
 from stayledger.plans.daily_summary import refresh_daily_summary
-from stayledger.plans.load import Loader, LoadHaltedError, LoadOutcome, finished_loads
+from stayledger.plans.ledger import LoadHaltedError, LoadOutcome, finished_loads
+from stayledger.plans.load import Loader
 from stayledger.plans.replay import replay_quarantine
 from stayledger.plans.reporting import save_reports
 from stayledger.schemas import EXPORT_COLUMNS
@@ -22,7 +23,8 @@ from stayledger.session import concurrently, scratch_path
 from stayledger.sources.dataset import Dataset
 from stayledger.sources.exports import export_lines, parse_exports
 from stayledger.sources.landing import ParquetLanding
-from stayledger.sources.warehouse import NO_LOAD, Warehouse
+from stayledger.sources.parquet import spread
+from stayledger.sources.warehouse import NO_LOAD, Warehouse, with_load_id
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +75,7 @@ def booking_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all raw events as one load and return the fact table, which a halt leaves empty."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     try:
-        Loader(warehouse, data.dimensions()).load_as_one(data.raw_bookings(), "all")
+        Loader(warehouse, data.dimensions()).load_as_one(spread(data.raw_bookings()), "all")
     except LoadHaltedError as halt:
         log.error("%s", halt)
     return warehouse.read_fact()
@@ -89,16 +91,17 @@ def landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every daily batch as its own load and return the ledger."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    Loader(warehouse, data.dimensions()).load_batches(data.raw_bookings())
-    ledger = warehouse.ledger.read().withColumnRenamed("load_id", "batch_date")
-    return ledger.select("batch_date", "total_rows", "bad_entries", "accepted_rows", "bad_ratio", "outcome", "loaded_rows")
+    Loader(warehouse, data.dimensions()).load_batches(spread(data.raw_bookings()))
+    figures = ["total_rows", "bad_entries", "accepted_rows", "bad_ratio", "outcome", "loaded_rows"]
+    return warehouse.ledger.read().select(F.col("load_id").alias("batch_date"), *figures)
 
 
 def newest_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run: append only the newest date folder to the stored fact table, and return that."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     landing = ParquetLanding(spark, scratch_path(spark, "landing"))
-    concurrently(spark, lambda: warehouse.append_fact(data.fact()), lambda: landing.deliver(data.raw_bookings()))
+    fact, raw = spread(data.fact()), spread(data.raw_bookings())
+    concurrently(spark, lambda: warehouse.append_fact(fact), lambda: landing.deliver(raw))
     Loader(warehouse, data.dimensions()).load_batches(landing.read_newest())
     return warehouse.read_fact()
 
@@ -122,14 +125,14 @@ def load_retry_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_then_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """From exports to an answer: load all batches onto the stored fact table and report the channel mix."""
     data, warehouse = _with_stored_fact(spark, data_dir)
-    Loader(warehouse, data.dimensions()).load_batches(data.raw_bookings())
-    return channel_mix(warehouse.fact.read(), F.count_if(F.col("load_id") != NO_LOAD).alias("new_rows"))
+    Loader(warehouse, data.dimensions()).load_batches(spread(data.raw_bookings()))
+    return channel_mix(with_load_id(warehouse.fact.read()), F.count_if(F.col("load_id") != NO_LOAD).alias("new_rows"))
 
 
 def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all batches into the stored fact table, leaving each booking's latest event, and return that."""
     data, warehouse = _with_stored_fact(spark, data_dir)
-    Loader(warehouse, data.dimensions(), merge=True).load_batches(data.raw_bookings())
+    Loader(warehouse, data.dimensions(), merge=True).load_batches(spread(data.raw_bookings()))
     return warehouse.read_fact()
 
 
@@ -137,7 +140,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored fact table by day, load all batches, and refresh just the days they touch."""
     data, warehouse = _with_stored_fact(spark, data_dir)
     refresh_daily_summary(warehouse)
-    Loader(warehouse, data.dimensions()).load_batches(data.raw_bookings())
+    Loader(warehouse, data.dimensions()).load_batches(spread(data.raw_bookings()))
     return refresh_daily_summary(warehouse)
 
 
@@ -172,7 +175,7 @@ def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_stored_fact(spark: SparkSession, data_dir: str) -> tuple[Dataset, Warehouse]:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.append_fact(data.fact())
+    warehouse.append_fact(spread(data.fact()))
     return data, warehouse
 
 

@@ -19,10 +19,8 @@ Result = TypeVar("Result")
 
 def get_session(app_name: str) -> SparkSession:
     """The running session, or a new one whose master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.getActiveSession()
-        or SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    )
+    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

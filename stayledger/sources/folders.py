@@ -1,7 +1,9 @@
-"""Folder names on any file system that Spark can read."""
+"""Folders and small files on any file system that Spark can read."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -9,9 +11,8 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    files, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
 def partition_value(folder: str) -> str:
@@ -22,8 +23,27 @@ def partition_value(folder: str) -> str:
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused name on the same file system."""
-    old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
-    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
     files.mkdirs(new.getParent())
     if files.exists(new) or not files.rename(old, new):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def write_note(spark: SparkSession, name: str, text: str) -> None:
+    """Create a small text file; an existing one is never overwritten."""
+    files, path = _locate(spark, name)
+    with closing(files.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, name: str) -> str:
+    """The text of a small file."""
+    files, path = _locate(spark, name)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for ``name``. PySpark has no API of its own for files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

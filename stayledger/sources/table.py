@@ -13,11 +13,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stayledger.schemas import TEXT, schema_of
 from stayledger.session import local_frame
-from stayledger.sources.folders import glob_paths, partition_value
+from stayledger.sources.folders import glob_paths, partition_value, read_note, write_note
 
 _APPEND = "append"
 _REPLACE = "replace"
+_PATCH = "patch"
+_PATCHED_ROWS = "_replaces.sql"
 
 
 @dataclass(frozen=True)
@@ -61,10 +64,15 @@ class Commit:
         """The value in the name of its ``commit=`` folder."""
         return f"{self.number:08d}-{self.kind}-{self.nonce}-{self.label}"
 
+    @property
+    def only_adds(self) -> bool:
+        """Whether it left all earlier rows in place."""
+        return self.kind == _APPEND
+
 
 @dataclass(frozen=True)
 class Table:
-    """The rows of the latest replacing commit under ``path`` and of all commits appended since."""
+    """The rows of the latest replacing commit under ``path``, with all that was appended and patched since."""
 
     spark: SparkSession
     path: str
@@ -74,8 +82,7 @@ class Table:
 
     def history(self) -> list[Commit]:
         """All finished commits, oldest first, including those that a later one replaced."""
-        markers = glob_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        return sorted(Commit.parse(partition_value(marker.split("/")[-2])) for marker in markers)
+        return sorted(Commit.parse(_commit_name(marker)) for marker in self._glob("_SUCCESS"))
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
@@ -87,19 +94,35 @@ class Table:
         """The finished commit with this label, if there is one."""
         return next((commit for commit in self.history() if commit.label == label), None)
 
-    def partition_values(self) -> set[str]:
-        """The values of the first partition column, taken from folder names without reading any rows."""
+    def written_partitions(self) -> set[str]:
+        """The values of the first partition column that any finished commit wrote, taken from folder names."""
+        finished = {commit.name for commit in self.history()}
+        folders = self._glob(f"{self.partition_by[0]}=*")
+        return {partition_value(folder) for folder in folders if _commit_name(folder) in finished}
+
+    def obsolete_paths(self) -> list[str]:
+        """The data of replaced and unfinished commits. Their markers are not listed, as the history needs them."""
         current = {commit.name for commit in self.commits()}
-        folders = glob_paths(self.spark, f"{self.path}/commit=*/{self.partition_by[0]}=*")
-        return {partition_value(folder) for folder in folders if partition_value(folder.split("/")[-2]) in current}
+        return [path for path in self._glob("{[^_.]*,_temporary}") if _commit_name(path) not in current]
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table as it is now, or just the given commits. Later writes do not change the result."""
-        folders = [self.folder(commit) for commit in (self.commits() if commits is None else commits)]
-        if not folders:
+        commits = self.commits() if commits is None else commits
+        if not commits:
             return local_frame(self.spark, [], self.schema)
-        reader = self.spark.read.format(self.file_format.name).schema(self.schema)
-        return reader.load(folders, basePath=self.path, **self.file_format.read_options).select(self.schema.names)
+        reader = self.spark.read.format(self.file_format.name).schema(schema_of(*self.schema, commit=TEXT))
+        rows = reader.load(list(map(self.folder, commits)), basePath=self.path, **self.file_format.read_options)
+        return rows.where(self.condition_for(commits)).select(self.schema.names)
+
+    def condition_for(self, commits: Sequence[Commit]) -> str:
+        """SQL on the partition columns that selects ``commits``, less what the patches among them replaced."""
+        listed = ", ".join(f"'{commit.name}'" for commit in commits)
+        unpatched = [
+            f"(commit >= '{patch.name}' OR ({read_note(self.spark, self._note(patch))}) IS NOT TRUE)"
+            for patch in commits
+            if patch.kind == _PATCH
+        ]
+        return " AND ".join([f"commit IN ({listed})", *unpatched])
 
     def create_if_missing(self) -> None:
         """Make an empty table unless one exists."""
@@ -108,25 +131,46 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "rows") -> Commit:
         """Add ``rows`` without touching the stored ones."""
-        return self._write(rows, _APPEND, label)
+        return self._write(rows, self._next(_APPEND, label))
 
-    def replace(self, rows: DataFrame, label: str = "rows") -> Commit:
-        """Make ``rows`` the whole table. Until the write has finished, readers see the earlier rows."""
-        return self._write(rows, _REPLACE, label)
+    def replace(self, rows: DataFrame, label: str = "rows", where: str | None = None) -> Commit:
+        """Put ``rows`` in place of the whole table, or of the partitions that the SQL in ``where`` selects.
+
+        Until the write has finished, readers see the earlier rows.
+        """
+        if where is None:
+            return self._write(rows, self._next(_REPLACE, label))
+        patch = self._next(_PATCH, label)
+        write_note(self.spark, self._note(patch), where)
+        return self._write(rows, patch)
 
     def folder(self, commit: Commit) -> str:
         """Where the files of ``commit`` are."""
         return f"{self.path}/commit={commit.name}"
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
+    def _note(self, patch: Commit) -> str:
+        return f"{self.folder(patch)}/{_PATCHED_ROWS}"
+
+    def _glob(self, pattern: str) -> list[str]:
+        return glob_paths(self.spark, f"{self.path}/commit=*/{pattern}")
+
+    def _next(self, kind: str, label: str) -> Commit:
         number = max((commit.number for commit in self.history()), default=0) + 1
-        commit = Commit(number, kind, uuid.uuid4().hex[:8], label)
+        return Commit(number, kind, uuid.uuid4().hex[:8], label)
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
         (
             rows.select(self.schema.names)
             .write.format(self.file_format.name)
+            .mode("append")
             .options(**self.file_format.write_options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
             .save(self.folder(commit))
         )
         return commit
+
+
+def _commit_name(entry: str) -> str:
+    """The name of the commit whose folder directly holds ``entry``."""
+    return partition_value(entry.split("/")[-2])

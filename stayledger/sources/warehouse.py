@@ -31,10 +31,6 @@ LEDGER = schema_of(
 NO_LOAD = "none"
 
 
-class UnfinishedLoadError(RuntimeError):
-    """A load has written rows but is not in the ledger yet; it has to be run again before any repair."""
-
-
 class Warehouse:
     """A star schema with its quarantine and its ledger of loads.
 
@@ -87,19 +83,17 @@ class Warehouse:
 
     def replace_fact(self, rows: DataFrame, label: str = "rows") -> Commit:
         """Make ``rows`` the live fact table. They may carry a ``load_id``."""
-        self.require_finished_loads(self.fact)
         return self.fact.replace(_with_folders(rows), label)
 
-    def require_finished_loads(self, table: Table) -> None:
-        """Refuse to go on while a retry still needs the folders of ``table`` to see what it has written."""
-        loads = table.partition_values() - {NO_LOAD}
-        if loads and (unfinished := loads - {row.load_id for row in self.ledger.read().select("load_id").collect()}):
-            raise UnfinishedLoadError(f"Run these stopped loads again first: {', '.join(sorted(unfinished))}")
+    def replace_months(self, rows: DataFrame, months: Collection[date | None], label: str) -> Commit:
+        """Put ``rows`` in place of the live fact rows of ``months``. The other months are not rewritten."""
+        matches = ["booking_month IS NULL" if month is None else f"booking_month = DATE '{month}'" for month in months]
+        return self.fact.replace(_with_folders(rows), label, where=" OR ".join(matches))
 
 
 def with_load_id(rows: DataFrame) -> DataFrame:
-    """``rows`` with their own ``load_id``, or marked as coming from no load."""
-    return rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(NO_LOAD))
+    """``rows`` with their own ``load_id``, or marked as coming from no load. Folders give null for an empty id."""
+    return rows.fillna("", ["load_id"]) if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(NO_LOAD))
 
 
 def _with_folders(rows: DataFrame) -> DataFrame:

@@ -21,5 +21,5 @@ def backfill(job: StreamJob, rows: DataFrame, deliveries: int = DEFAULT_DELIVERI
     dealt.write.partitionBy("delivery").parquet(f"{path}/waiting")
     for number, delivery in enumerate(glob_paths(spark, f"{path}/waiting/delivery=*")):
         move_folder(spark, delivery, f"{path}/arrived/{number}")
-        job.catch_up(spark.readStream.schema(rows.schema).parquet(f"{path}/arrived", recursiveFileLookup=True))
+        job.catch_up(job.arrivals_in(f"{path}/arrived"))
     return job.result()

@@ -43,5 +43,6 @@ FROM windowed GROUP BY window_start, channel_name"""
 STREAM_QUICK_CANCELLATIONS = f"""
 SELECT DISTINCT *, (epoch_us(cancelled_at) - epoch_us(confirmed_at)) // 1000000 AS seconds_between
 FROM (SELECT booking_id, booking_timestamp AS confirmed_at FROM daily_bookings_fact WHERE {CONFIRMED})
-JOIN (SELECT booking_id, booking_timestamp AS cancelled_at FROM daily_bookings_fact WHERE {CANCELLED}) USING (booking_id)
+JOIN (SELECT booking_id, booking_timestamp AS cancelled_at FROM daily_bookings_fact WHERE {CANCELLED})
+    USING (booking_id)
 WHERE cancelled_at BETWEEN confirmed_at AND confirmed_at + INTERVAL 24 HOUR"""

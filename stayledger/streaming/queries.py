@@ -11,6 +11,7 @@ from stayledger.plans.load import Loader
 from stayledger.session import scratch_path
 from stayledger.sources.dataset import Dataset
 from stayledger.sources.landing import ParquetLanding
+from stayledger.sources.parquet import spread
 from stayledger.sources.warehouse import Warehouse
 from stayledger.streaming.backfill import backfill
 from stayledger.streaming.fact_jobs import CancellationWindows, CurrentBookings, DailyKpis, QuickCancellations
@@ -25,8 +26,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = data.raw_bookings()
     batch_dates = sorted(batch_date for (batch_date,) in raw.select("batch_date").distinct().collect())
     is_older = F.col("batch_date").isin(batch_dates[: len(batch_dates) // 2])
-    for arrivals in (raw.where(is_older), raw.where(~is_older)):
-        landing.deliver(arrivals)
+    for has_arrived in (is_older, ~is_older):
+        landing.deliver(spread(raw).where(has_arrived))
         load_new_files(landing, loader)
     return warehouse.read_fact()
 
