@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,19 @@ def csv_lines(events: Iterable[Record], columns: Sequence[str] = schemas.EXPORT_
     return [",".join(columns), *(",".join(field(event.get(name)) for name in columns) for event in events)]
 
 
+def land_csv(
+    landing: Path,
+    events: Sequence[Record],
+    name: str = "export.csv",
+    columns: Sequence[str] = schemas.EXPORT_COLUMNS,
+    line_end: str = "\n",
+) -> None:
+    """Write the events of one batch as a CSV file into their date folder."""
+    file = landing / f"date={events[0]['batch_date']}" / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(line + line_end for line in csv_lines(events, columns)).encode())
+
+
 def raw_frame(spark: SparkSession, events: Iterable[Record]) -> DataFrame:
     """Raw events as a DataFrame."""
     return local_frame(spark, events, schemas.RAW_BOOKINGS)
