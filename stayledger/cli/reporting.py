@@ -14,7 +14,7 @@ from stayledger.models import cancellation, forecast, pricing, recommendations,
 from stayledger.operators.dimensions import Dimensions
 from stayledger.plans.maintenance import full_history
 from stayledger.plans.reporting import save_report, save_reports
-from stayledger.quality import load_audits, quarantine, raw_audits
+from stayledger.quality import fact_audits, load_audits, quarantine, raw_audits
 from stayledger.schemas import FACT
 from stayledger.sources.sql_catalog import publish_schema
 from stayledger.sources.warehouse import Warehouse
@@ -45,6 +45,8 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = STANDARD_REPORTS | {
     "booking_volume_outlook": forecast.outlook,
     "guest_segments": segments.segment_guests,
     "property_recommendations": recommendations.recommend,
+    "fact_rule_audit": fact_audits.stored_rule_failures,
+    "fact_day_coverage": fact_audits.day_coverage,
 }
 MODELS: dict[str, Callable[[DataFrame, date], DataFrame]] = {
     "cancellation_risk": cancellation.score_bookings,

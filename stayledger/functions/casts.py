@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 _SIGNED_DIGITS = r"^[+-]?\d++\z"
-_NUMBER = r"(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*+)(?:\.\d*+)?"
+_NUMBER = r"[+-]?+(?=\.?\d)\d*+\.?+\d*+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -21,9 +21,9 @@ def strict_integer(text: Column, data_type: IntegralType) -> Column:
 
 def lenient_integer(text: Column, data_type: IntegralType) -> Column:
     """An integer that may be padded and have a fraction, which is cut off: ``' 3.7'`` is 3, ``'1e3'`` null."""
-    padded = rf"^\s*+{_NUMBER}\s*+\z"
-    whole_part = F.regexp_replace(text, padded, "${sign}0${whole}")
-    return F.when(text.rlike(_SIGNED_DIGITS), text).when(text.rlike(padded), whole_part).try_cast(data_type)
+    has_whole_part = text.rlike(r"^\s*+[+-]?+\d++\.?+\d*+\s*+\z")
+    is_bare_fraction = text.rlike(r"^\s*+[+-]?+\.\d++\s*+\z")
+    return F.when(has_whole_part, F.substring_index(text, ".", 1)).when(is_bare_fraction, "0").try_cast(data_type)
 
 
 def lenient_decimal(text: Column, data_type: DecimalType) -> Column:

@@ -84,14 +84,10 @@ def lead_time_bucket(days: Column) -> Column:
     return F.coalesce(*within, F.lit(LONGEST_LEAD_TIME))
 
 
-def since_epoch(clock_time: Column) -> Column:
-    """The interval on the wall clock since 1970, free of daylight saving."""
-    return clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
-
-
 def clock_hour(clock_time: Column) -> Column:
-    """A number that grows by one with every hour on the wall clock."""
-    return F.floor(since_epoch(clock_time).cast("long") / 3600)
+    """A number that grows by one with every hour on the wall clock, free of daylight saving."""
+    since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.floor(since_epoch.cast("long") / 3600)
 
 
 def is_among(day: Column, days: Collection[date | None]) -> Column:

@@ -1,8 +1,6 @@
 """From the log of events to one row per booking.
 
-A booking's row is picked by an aggregate, not a window: every task reduces its share of a booking to one
-candidate before the shuffle, so a block booking with millions of events costs no more than any other.
-Ties in time go to the smallest remaining values, which makes the pick independent of row order.
+Ties in time go to the smallest remaining values, which makes every pick independent of row order.
 """
 
 from collections.abc import Sequence
@@ -10,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.measures import since_epoch
 from stayledger.functions.vocabulary import is_cancelled, is_confirmed, is_standing
 from stayledger.operators.joins import salted_join
+from stayledger.operators.ordered import top_per_group
 from stayledger.operators.skew import HotKeys
 from stayledger.schemas import FACT
 
@@ -27,18 +25,14 @@ def timed_events(fact: DataFrame) -> DataFrame:
     return fact.where(F.isnotnull("booking_id") & F.isnotnull("booking_timestamp"))
 
 
-def latest_events(
-    fact: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, *, per: Sequence[str] = (), totals: Sequence[Column] = ()
-) -> DataFrame:
-    """``columns`` of each booking's latest event. Events without a time are the oldest.
+def latest_events(fact: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, *, per: Sequence[str] = ()) -> DataFrame:
+    """``columns`` of each booking's latest event, or of its latest ``per`` further columns.
 
-    ``per`` takes the latest event within further grouping columns, and ``totals`` adds aggregates over all
-    of the booking's events in the same pass.
+    Events without a time are the oldest.
     """
-    age = -since_epoch(F.col("booking_timestamp"))
-    latest = _smallest_row([age.isNull(), age], _STATUS_FIRST, columns)
-    picked = fact.where(F.isnotnull("booking_id")).groupBy("booking_id", *per).agg(latest.alias("picked"), *totals)
-    return _unpacked(picked, columns)
+    keys = ["booking_id", *per]
+    latest_first = [F.desc_nulls_last("booking_timestamp"), *_tie_breakers(_STATUS_FIRST, columns)]
+    return top_per_group(fact.where(F.isnotnull("booking_id")), keys, latest_first).select(*keys, *columns)
 
 
 def standing_bookings(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,9 +42,9 @@ def standing_bookings(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def first_confirmations(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``booking_timestamp`` and ``columns`` of each booking's earliest confirmation."""
-    columns = ["booking_timestamp", *columns]
-    first = _smallest_row([F.col("booking_timestamp")], _TABLE_ORDER, columns)
-    return _unpacked(timed_events(fact).where(is_confirmed()).groupBy("booking_id").agg(first.alias("picked")), columns)
+    earliest_first = [F.asc("booking_timestamp"), *_tie_breakers(_TABLE_ORDER, columns)]
+    first = top_per_group(timed_events(fact).where(is_confirmed()), ["booking_id"], earliest_first)
+    return first.select("booking_id", "booking_timestamp", *columns)
 
 
 def booking_outcomes(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,19 +58,7 @@ def booking_outcomes(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
     return paired.groupBy(confirmations.columns).agg(F.min(in_time).alias("cancelled_at"))
 
 
-def _smallest_row(rank: Sequence[Column], tie_order: Sequence[str], columns: Sequence[str]) -> Column:
-    """The struct of the row that sorts first by ``rank``, then by ``tie_order`` with nulls last.
-
-    Tie-breakers after the last wanted column cannot change the answer, so they are not even read.
-    """
-    last_wanted = max((tie_order.index(name) for name in columns if name in tie_order), default=-1)
-    fields = [value.alias(f"rank_{position}") for position, value in enumerate(rank)]
-    for name in tie_order[: last_wanted + 1]:
-        fields += [F.isnull(name), name]
-    return F.min(F.struct(*fields, "booking_timestamp"))
-
-
-def _unpacked(picked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = picked.columns
-    position = names.index("picked")
-    return picked.select(*names[:position], *(f"picked.{name}" for name in columns), *names[position + 1 :])
+def _tie_breakers(tie_order: Sequence[str], wanted: Sequence[str]) -> list[Column]:
+    """Columns after the last ``wanted`` one cannot change the answer, so they are not even read."""
+    last_wanted = max((tie_order.index(name) for name in wanted if name in tie_order), default=-1)
+    return [F.asc_nulls_last(name) for name in tie_order[: last_wanted + 1]]

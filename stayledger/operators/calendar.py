@@ -11,6 +11,12 @@ def dates_in(rows: DataFrame, day: Column | str) -> set[date | None]:
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
+def calendar_of(rows: DataFrame, day: str) -> DataFrame:
+    """Every date from the first to the last in the column ``day``."""
+    span = rows.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    return span.select(F.explode(F.sequence("first_day", "last_day")).alias(day))
+
+
 def fill_calendar(daily: DataFrame, key: str, measure: str, first: Column, last: Column) -> DataFrame:
     """One row per ``key`` and ``booking_date`` from ``first`` to ``last``, with ``measure`` 0 on days without one."""
     spans = daily.select(key).distinct().withColumns({"first_day": first, "last_day": last})

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.joins import broadcast_limit, lookup_join, measure
+from stayledger.operators.joins import Size, broadcast_limit, lookup_join, measure
+from stayledger.session import checkpointed
 
 # What a key and its count take up in a broadcast hash table.
 _BYTES_PER_KEY = 48
@@ -24,25 +25,26 @@ class Dimension:
     def count_matches(self, bookings: DataFrame, name: str) -> DataFrame:
         """Add how many members carry each booking's id, 0 for an unknown id. Every booking stays one row.
 
-        This needs only the keys, which can be broadcast long after the whole dimension has outgrown that.
+        The bookings are hardly ever shuffled for this. The keys can be broadcast long after the whole
+        dimension has outgrown that, and beyond that so can the few ids that do not have exactly one member.
         """
-        keys = self.rows.groupBy(self.key).agg(F.count("*").alias(name))
-        members, _ = self._measured
-        return self._joined(bookings, keys, name, members * _BYTES_PER_KEY)
+        counts = self.rows.groupBy(self.key).agg(F.count("*").alias(name))
+        if self._size.rows * _BYTES_PER_KEY <= broadcast_limit(self.rows.sparkSession):
+            return lookup_join(bookings, counts, [self.key], "left", small=True).fillna(0, [name])
+        used_ids = bookings.select(self.key).distinct().join(counts, self.key, "left").fillna(0, [name])
+        matched = lookup_join(bookings, checkpointed(used_ids.where(F.col(name) != 1)), [self.key], "left")
+        return matched.withColumn(name, F.coalesce(name, F.isnotnull(self.key).cast("long")))
 
     def add_members(self, bookings: DataFrame, name: str) -> DataFrame:
         """Give each booking one row per member with its id, where ``name`` is 1, or else one row where it is 0."""
-        _, size = self._measured
-        return self._joined(bookings, self.rows.withColumn(name, F.lit(1)), name, size)
+        members = self.rows.withColumn(name, F.lit(1))
+        small = self._size.bytes <= broadcast_limit(self.rows.sparkSession)
+        return lookup_join(bookings, members, [self.key], "left", small=small).fillna(0, [name])
 
     @cached_property
-    def _measured(self) -> tuple[int, int]:
+    def _size(self) -> Size:
         return measure(self.rows)
 
-    def _joined(self, bookings: DataFrame, lookup: DataFrame, name: str, size: int) -> DataFrame:
-        small = size <= broadcast_limit(self.rows.sparkSession)
-        return lookup_join(bookings, lookup, [self.key], "left", small=small).fillna(0, [name])
-
 
 class Dimensions:
     """The properties and sales channels that one job validates and enriches with."""

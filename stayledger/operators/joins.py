@@ -1,6 +1,7 @@
 """Joins of many rows to a side with few rows per key, safe for any size of that side and any skew of the other."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,28 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 _SALT = "_salt"
 
 
+class Size(NamedTuple):
+    """How large a table is once it has been read; a compressed file's size proves little."""
+
+    rows: int
+    bytes: int
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be copied to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def measure(rows: DataFrame) -> tuple[int, int]:
-    """The number of ``rows`` and their bytes as JSON plus a word per column; a compressed file's size proves little."""
+def measure(rows: DataFrame) -> Size:
+    """Count ``rows``, and their bytes as JSON plus a word per column."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns)
     count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
-    return count, size or 0
+    return Size(count, size or 0)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` measure small enough to copy to every executor."""
-    _, size = measure(rows)
-    return size <= broadcast_limit(rows.sparkSession)
+    return measure(rows).bytes <= broadcast_limit(rows.sparkSession)
 
 
 def lookup_join(

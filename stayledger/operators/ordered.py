@@ -1,8 +1,9 @@
 """Window functions over groups that may be too large for one task.
 
-A window sorts each group in a single task. Here a large group is cut into consecutive *stretches*
-(the hours of a booking's history, say). The window runs inside each stretch, and a second window over
-one summary row per stretch carries over whatever came before. The result is exact.
+A window sorts each group in a single task. Where only a group's first rows are wanted, the others are
+dropped before they get there. Otherwise a large group is cut into consecutive *stretches* (the hours of a
+booking's history, say). The window runs inside each stretch, and a second window over one summary row per
+stretch carries over whatever came before. Either way the result is exact.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,18 @@ _STRETCH = "_stretch"
 _CARRIED = "_carried"
 
 
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, name: str = "rank"
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their position as ``name``.
+
+    Spark plans this with a partial ``WindowGroupLimit``: every task keeps just ``count`` candidates per group
+    before the shuffle, so a block booking with a third of all events costs no more than any other.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= count)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by non-null ``keys`` and sorted by ascending ``order`` within each group.

@@ -5,6 +5,7 @@ there. The input tables are never changed.
 """
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,9 @@ ARCHIVE_CUTOFF = datetime(2024, 7, 1)
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse from the dimension files and list the members it then holds."""
+    """Set up a warehouse from the dimension files, under an SQL schema of its own, and list its members."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    dimension_loads.bootstrap(warehouse, data.property_lines(), data.channel_lines())
+    dimension_loads.bootstrap(warehouse, data.property_lines(), data.channel_lines(), f"bookings_{uuid.uuid4().hex}")
     return dimension_loads.list_members(warehouse)
 
 
@@ -75,7 +76,7 @@ def booking_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all raw events as one load and return the fact table, which a halt leaves empty."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     try:
-        Loader(warehouse, data.dimensions()).load_as_one(spread(data.raw_bookings()), "all")
+        Loader(warehouse, data.dimensions()).load_as_one(spread(data.raw_bookings(), reused=True), "all")
     except LoadHaltedError as halt:
         log.error("%s", halt)
     return warehouse.read_fact()
@@ -91,7 +92,7 @@ def landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every daily batch as its own load and return the ledger."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    Loader(warehouse, data.dimensions()).load_batches(spread(data.raw_bookings()))
+    _load_batches(data, warehouse)
     figures = ["total_rows", "bad_entries", "accepted_rows", "bad_ratio", "outcome", "loaded_rows"]
     return warehouse.ledger.read().select(F.col("load_id").alias("batch_date"), *figures)
 
@@ -118,21 +119,22 @@ def load_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_retry_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch through two forced stops, then measure what each left in the outputs."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    recovery_drill.load_with_forced_stops(Loader(warehouse, data.dimensions()), data.raw_bookings())
+    raw = spread(data.raw_bookings(), reused=True)
+    recovery_drill.load_with_forced_stops(Loader(warehouse, data.dimensions()), raw)
     return recovery_drill.audit_outputs(warehouse).withColumnRenamed("load_id", "batch_date")
 
 
 def load_then_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """From exports to an answer: load all batches onto the stored fact table and report the channel mix."""
     data, warehouse = _with_stored_fact(spark, data_dir)
-    Loader(warehouse, data.dimensions()).load_batches(spread(data.raw_bookings()))
+    _load_batches(data, warehouse)
     return channel_mix(with_load_id(warehouse.fact.read()), F.count_if(F.col("load_id") != NO_LOAD).alias("new_rows"))
 
 
 def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all batches into the stored fact table, leaving each booking's latest event, and return that."""
     data, warehouse = _with_stored_fact(spark, data_dir)
-    Loader(warehouse, data.dimensions(), merge=True).load_batches(spread(data.raw_bookings()))
+    _load_batches(data, warehouse, merge=True)
     return warehouse.read_fact()
 
 
@@ -140,7 +142,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored fact table by day, load all batches, and refresh just the days they touch."""
     data, warehouse = _with_stored_fact(spark, data_dir)
     refresh_daily_summary(warehouse)
-    Loader(warehouse, data.dimensions()).load_batches(spread(data.raw_bookings()))
+    _load_batches(data, warehouse)
     return refresh_daily_summary(warehouse)
 
 
@@ -179,6 +181,10 @@ def _with_stored_fact(spark: SparkSession, data_dir: str) -> tuple[Dataset, Ware
     return data, warehouse
 
 
+def _load_batches(data: Dataset, warehouse: Warehouse, *, merge: bool = False) -> None:
+    Loader(warehouse, data.dimensions(), merge=merge).load_batches(spread(data.raw_bookings(), reused=True))
+
+
 def _command_line_load(data: Dataset, *options: str) -> DataFrame:
     """Run the ``load`` command into a new warehouse; one row with its verdict and what it left there."""
     warehouse = Warehouse.scratch(data.spark)

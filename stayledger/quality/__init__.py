@@ -1 +1 @@
-"""Reports on the health of raw exports, dimensions and the quarantine."""
+"""Reports on the health of raw exports, dimensions, the quarantine and the stored fact table."""

@@ -1,6 +1,7 @@
 """What the data-quality queries return, stated in DuckDB SQL for the tests to compare with."""
 
 from stayledger.operators.duckdb_sql import (
+    BOOKING_MONTH,
     CAUSES,
     EVENT_COLUMNS,
     JUDGED_RAW,
@@ -116,3 +117,30 @@ QUARANTINE_ROOT_CAUSES = f"""
 SELECT causes, count(*) AS entries, count(DISTINCT q) AS distinct_rows,
     min(batch_date) AS first_batch, max(batch_date) AS last_batch
 FROM ({QUARANTINE_WITH_CAUSES}) q GROUP BY causes"""
+
+FACT_RULE_AUDIT = f"""
+WITH checked AS (
+    SELECT {BOOKING_MONTH} AS booking_month, total_amount,
+        coalesce(booking_id, '') = '' AS missing_booking_id,
+        check_in_date IS NULL AS missing_checkin,
+        check_out_date IS NULL AS missing_checkout,
+        coalesce(total_amount, -1) < 0 AS bad_amount,
+        (check_out_date <= check_in_date) IS TRUE AS bad_stay,
+        (booking_status NOT IN {VALID_STATUSES}) IS TRUE AS bad_status
+    FROM daily_bookings_fact)
+SELECT booking_month, rule_name, count(*) FILTER (broken) AS failed_rows, count(*) AS total_rows,
+    {money("sum(total_amount) FILTER (broken)")} AS failed_amount
+FROM (UNPIVOT checked ON COLUMNS('^(missing|bad)_') INTO NAME rule_name VALUE broken)
+GROUP BY ALL"""
+
+FACT_DAY_COVERAGE = f"""
+WITH days AS (
+    SELECT booking_timestamp::DATE AS booking_date, count(*) AS stored, count(DISTINCT f) AS different
+    FROM daily_bookings_fact f GROUP BY ALL),
+calendar AS (
+    SELECT unnest(generate_series(min(booking_date), max(booking_date), INTERVAL 1 DAY))::DATE AS booking_date
+    FROM days)
+SELECT booking_date, coalesce(stored, 0) AS all_rows, coalesce(stored - different, 0) AS repeated_rows,
+    {percent("repeated_rows", "all_rows")} AS percent_repeated,
+    CASE WHEN all_rows = 0 THEN 'missing' WHEN percent_repeated >= 40 THEN 'loaded_twice' ELSE 'ok' END AS finding
+FROM calendar LEFT JOIN days USING (booking_date)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.operators.cleaning import type_bookings
-from stayledger.quality import load_audits, quarantine, raw_audits
+from stayledger.quality import fact_audits, load_audits, quarantine, raw_audits
 from stayledger.session import scratch_path
 from stayledger.sources.dataset import Dataset
 
@@ -95,3 +95,13 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty quarantined rows per combination of causes, for people to inspect."""
     data = Dataset(spark, data_dir)
     return quarantine.review_sample(data.quarantine(), data.dimensions())
+
+
+def fact_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact rows that would not pass today's rules, per month and rule."""
+    return fact_audits.stored_rule_failures(Dataset(spark, data_dir).fact())
+
+
+def fact_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the fact table's history, marked if it is missing or was loaded twice."""
+    return fact_audits.day_coverage(Dataset(spark, data_dir).fact())

@@ -14,13 +14,22 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Retries and micro-batches repeat their plans, and should find the generated code already compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 Result = TypeVar("Result")
 
 
 def get_session(app_name: str) -> SparkSession:
     """The running session, or a new one whose master and sizing come from ``spark-submit``."""
-    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

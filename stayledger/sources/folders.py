@@ -1,5 +1,6 @@
 """Folders and small files on any file system that Spark can read."""
 
+import re
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -9,9 +10,14 @@ from pyspark.sql import SparkSession
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob, sorted."""
-    files, path = _locate(spark, pattern)
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take brackets, braces and stars in a name for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a Hadoop glob, sorted."""
+    files, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 

@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.session import checkpointed
+
 # A shuffle pays for itself only if at least this many times more tasks then share the work.
 _LEAST_GAIN = 4
 _RUN_ROWS = 24_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *, reused: bool = False) -> DataFrame:
     """Deal the rows of a Parquet ``scan`` over all cores if few tasks would read them; large input stays as it is.
 
     Rows are dealt in runs of neighbours. That is even whatever their keys, comes out the same when a lost
-    task runs again, and keeps dates together, so that a partitioned write still makes few files.
+    task runs again, and keeps dates together, so that a partitioned write still makes few files. Rows that are
+    ``reused`` in several passes are dealt only once.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if _reading_tasks(scan, cores) * _LEAST_GAIN > cores:
         return scan
     run = F.floor(F.col("_metadata.row_index") / _RUN_ROWS) + F.hash("_metadata.file_path")
-    dealt = scan.withColumn("_core", F.pmod(run, F.lit(cores)).cast("int"))
-    return dealt.repartitionById(cores, "_core").drop("_core")
+    assigned = scan.withColumn("_core", F.pmod(run, F.lit(cores)).cast("int"))
+    dealt = assigned.repartitionById(cores, "_core").drop("_core")
+    return checkpointed(dealt) if reused else dealt
 
 
 def _reading_tasks(scan: DataFrame, cores: int) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stayledger.schemas import TEXT, schema_of
 from stayledger.session import local_frame
-from stayledger.sources.folders import glob_paths, partition_value, read_note, write_note
+from stayledger.sources.folders import glob_paths, literal_path, partition_value, read_note, write_note
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -111,7 +111,8 @@ class Table:
         if not commits:
             return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.format(self.file_format.name).schema(schema_of(*self.schema, commit=TEXT))
-        rows = reader.load(list(map(self.folder, commits)), basePath=self.path, **self.file_format.read_options)
+        folders = [literal_path(self.folder(commit)) for commit in commits]
+        rows = reader.load(folders, basePath=self.path, **self.file_format.read_options)
         return rows.where(self.condition_for(commits)).select(self.schema.names)
 
     def condition_for(self, commits: Sequence[Commit]) -> str:
@@ -152,7 +153,7 @@ class Table:
         return f"{self.folder(patch)}/{_PATCHED_ROWS}"
 
     def _glob(self, pattern: str) -> list[str]:
-        return glob_paths(self.spark, f"{self.path}/commit=*/{pattern}")
+        return glob_paths(self.spark, self.path, f"commit=*/{pattern}")
 
     def _next(self, kind: str, label: str) -> Commit:
         number = max((commit.number for commit in self.history()), default=0) + 1

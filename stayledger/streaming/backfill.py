@@ -19,7 +19,7 @@ def backfill(job: StreamJob, rows: DataFrame, deliveries: int = DEFAULT_DELIVERI
     spark, path = job.spark, scratch_path(job.spark, "deliveries")
     dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(f"{path}/waiting")
-    for number, delivery in enumerate(glob_paths(spark, f"{path}/waiting/delivery=*")):
+    for number, delivery in enumerate(glob_paths(spark, path, "waiting/delivery=*")):
         move_folder(spark, delivery, f"{path}/arrived/{number}")
         job.catch_up(job.arrivals_in(f"{path}/arrived"))
     return job.result()

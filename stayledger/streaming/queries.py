@@ -23,41 +23,42 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load the older half of the daily batches, restart for the rest, and return the fact table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     landing, loader = ParquetLanding(spark, scratch_path(spark, "landing")), Loader(warehouse, data.dimensions())
-    raw = data.raw_bookings()
+    raw = spread(data.raw_bookings(), reused=True)
     batch_dates = sorted(batch_date for (batch_date,) in raw.select("batch_date").distinct().collect())
     is_older = F.col("batch_date").isin(batch_dates[: len(batch_dates) // 2])
     for has_arrived in (is_older, ~is_older):
-        landing.deliver(spread(raw).where(has_arrived))
+        landing.deliver(raw.where(has_arrived))
         load_new_files(landing, loader)
     return warehouse.read_fact()
 
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw event, passed on once as it streams in."""
-    return backfill(DropResent(spark, scratch_path(spark, "stream")), Dataset(spark, data_dir).raw_bookings())
+    return backfill(DropResent(spark, scratch_path(spark, "stream")), spread(Dataset(spark, data_dir).raw_bookings()))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of bad entries per batch and sales channel, kept current as raw events stream in."""
     data = Dataset(spark, data_dir)
-    return backfill(QualityMonitor(spark, scratch_path(spark, "stream"), data.dimensions()), data.raw_bookings())
+    job = QualityMonitor(spark, scratch_path(spark, "stream"), data.dimensions())
+    return backfill(job, spread(data.raw_bookings()))
 
 
 def stream_current_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's present state, kept current as fact rows stream in."""
-    return backfill(CurrentBookings(spark, scratch_path(spark, "stream")), Dataset(spark, data_dir).fact())
+    return backfill(CurrentBookings(spark, scratch_path(spark, "stream")), spread(Dataset(spark, data_dir).fact()))
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, revenue and cancellations per day and channel, kept current as fact rows stream in."""
-    return backfill(DailyKpis(spark, scratch_path(spark, "stream")), Dataset(spark, data_dir).fact())
+    return backfill(DailyKpis(spark, scratch_path(spark, "stream")), spread(Dataset(spark, data_dir).fact()))
 
 
 def stream_cancellation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's cancellation rate in sliding 24-hour windows, kept current as fact rows stream in."""
-    return backfill(CancellationWindows(spark, scratch_path(spark, "stream")), Dataset(spark, data_dir).fact())
+    return backfill(CancellationWindows(spark, scratch_path(spark, "stream")), spread(Dataset(spark, data_dir).fact()))
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmations that were cancelled within 24 hours, matched as fact rows stream in."""
-    return backfill(QuickCancellations(spark, scratch_path(spark, "stream")), Dataset(spark, data_dir).fact())
+    return backfill(QuickCancellations(spark, scratch_path(spark, "stream")), spread(Dataset(spark, data_dir).fact()))

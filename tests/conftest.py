@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from stayledger.operators.dimensions import Dimensions
 from stayledger.operators.joins import BROADCAST_BYTES_SETTING
 from stayledger.operators.skew import MIN_HOT_ROWS_SETTING
+from stayledger.session import SESSION_SETTINGS
 from stayledger.sources.warehouse import Warehouse
 from tests import awkward_tables, rows
 
@@ -17,14 +18,13 @@ from tests import awkward_tables, rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Its time zone has daylight saving, which no result may depend on. The last three settings only save time."""
-    settings = {
-        "spark.ui.enabled": "false",
+    settings = SESSION_SETTINGS | {
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
@@ -40,6 +40,12 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Ten times as many events, for effects that the smaller tables can hardly tell from chance."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables full of nulls, ties, repeats and hot keys."""

@@ -6,7 +6,7 @@ import pytest
 
 from stayledger.analytics import dashboard, lifecycle, stays
 from stayledger.analytics.reports import STANDARD_REPORTS
-from stayledger.operators.bookings import latest_events
+from stayledger.operators.bookings import first_confirmations, latest_events, standing_bookings
 from stayledger.operators.cleaning import type_bookings
 from stayledger.operators.enrichment import to_fact_rows
 from stayledger.quality.quarantine import review_sample
@@ -42,12 +42,15 @@ def test_no_analysis_pairs_all_rows_or_leaves_the_jvm(data, analysis):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(analysis(data.fact())))
 
 
-def test_a_bookings_events_are_reduced_before_the_shuffle(data):
-    plan = plan_of(latest_events(data.fact()))
-    assert "partial_min" in plan
-    assert "Window" not in plan
-
-
 def test_ranked_groups_are_trimmed_before_the_shuffle(data):
-    for ranked in (dashboard.top_properties(data.fact()), review_sample(data.quarantine(), data.dimensions())):
-        assert re.search("WindowGroupLimit .*Partial", plan_of(ranked))
+    for ranked in (
+        latest_events(data.fact()),
+        first_confirmations(data.fact(), ["guest_id"]),
+        standing_bookings(data.fact(), ["guest_id"]),
+        lifecycle.net_revenue(data.fact()),
+        stays.pace(data.fact()),
+        stays.overlaps(data.fact()),
+        dashboard.top_properties(data.fact()),
+        review_sample(data.quarantine(), data.dimensions()),
+    ):
+        assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(ranked))

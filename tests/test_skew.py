@@ -1,12 +1,14 @@
 """Hot keys are found and spread over tasks, and results stay those of the plain operators."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.operators.dimensions import Dimension
 from stayledger.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join
-from stayledger.operators.ordered import OrderedGroups, magnitude
+from stayledger.operators.ordered import OrderedGroups, magnitude, top_per_group
 from stayledger.operators.skew import HotKeys
 from stayledger.sources.parquet import spread
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -58,6 +60,15 @@ def test_the_keys_of_a_large_dimension_are_still_broadcast(spark, events, config
     assert "BroadcastHashJoin" not in plan_of(dimension.add_members(events, "matches"))
 
 
+def test_beyond_that_only_the_unknown_and_repeated_ids_are_broadcast(spark, events, configure):
+    configure(BROADCAST_BYTES_SETTING, 10_000)
+    dimension = Dimension("long", "key", spark.range(2, 5_000).union(spark.range(2, 3)).toDF("key"))
+    matched = dimension.count_matches(events.withColumn("key", F.nullif("key", F.lit(4))), "matches")
+    assert "Exchange hashpartitioning" not in plan_of(matched)
+    assert matched.count() == ROWS
+    assert dict(rows_of(matched.where("matches != 1").select("key", "matches"))) == {0: 0, 1: 0, 2: 2, None: 0}
+
+
 @pytest.mark.parametrize("split", ["none", "hot", "all"])
 def test_ordered_groups_equal_plain_windows(events, split):
     stretch = F.floor(F.col("id") / 100)
@@ -79,9 +90,17 @@ def test_magnitude_never_decreases(spark):
     assert list(steps) == sorted(steps)
 
 
-def test_a_lone_row_group_is_dealt_over_the_cores_but_several_files_are_not(spark, tmp_path):
+def test_a_hot_group_is_trimmed_before_it_meets_in_one_task(events):
+    first = top_per_group(events, ["key"], [F.desc("id")], 2)
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .*Partial", plan_of(first))
+    assert sorted(rows_of(first.where("key = 0").select("rank", "id"))) == [(1, ROWS - 3), (2, ROWS - 6)]
+
+
+@pytest.mark.parametrize("reused", [False, True])
+def test_a_lone_row_group_is_dealt_over_the_cores_but_several_files_are_not(spark, tmp_path, reused):
     for files in (1, 4):
         spark.range(0, 96_000, 1, files).select(F.lit("copy").alias("text")).write.parquet(f"{tmp_path}/{files}")
-    lone, several = (spread(spark.read.parquet(f"{tmp_path}/{files}")) for files in (1, 4))
+    lone, several = (spread(spark.read.parquet(f"{tmp_path}/{files}"), reused=reused) for files in (1, 4))
     assert (lone.columns, lone.count(), largest_task(lone)) == (["text"], 96_000, 24_000)
+    assert "FileScan" in plan_of(several)
     assert "Exchange" not in plan_of(several)

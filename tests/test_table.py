@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, rows_of, values_of
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "numbers"), schema_of(id=BIGINT, tens=BIGINT), ["tens"])
+    return Table(spark, str(tmp_path / "numbers[1]"), schema_of(id=BIGINT, tens=BIGINT), ["tens"])
 
 
 def numbers(table: Table, *values: int) -> DataFrame:
