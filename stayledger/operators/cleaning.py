@@ -15,8 +15,8 @@ def typed_column(name: str) -> Column:
 
 
 def type_bookings(raw: DataFrame) -> DataFrame:
-    """Standardise the status and type every value; what cannot be read becomes null. Extra columns stay."""
-    return raw.withColumns({name: typed_column(name) for name in TYPED_BOOKINGS.names})
+    """Standardise the status and type every value; what cannot be read becomes null. Other columns stay."""
+    return raw.withColumns({name: typed_column(name) for name in TYPED_BOOKINGS.names if name in raw.columns})
 
 
 def event_digest() -> Column:

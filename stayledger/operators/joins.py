@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.skew import HotKeys
@@ -55,12 +55,19 @@ def lookup_join(
 def salted_join(many: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join on ``hot.keys``, spreading each hot key of ``many`` over several tasks.
 
-    Only the hot keys' rows of ``lookup`` are copied, once per salt; a right join shows those copies. The
-    salt is the number of the input partition. Unlike a hash of the row it separates exact copies, and
-    unlike a random number it comes out the same when a lost task runs again.
+    Only the hot keys' rows of ``lookup`` are copied, once per salt; a right join shows those copies.
     """
     if not hot:
         return many.join(lookup, list(hot.keys), how)
-    salted = many.withColumn(_SALT, F.pmod(F.spark_partition_id(), hot.pieces()))
+    salted = many.withColumn(_SALT, F.when(hot.is_hot(), F.pmod(_row_hash(many), hot.pieces())).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
     return salted.join(copied, [*hot.keys, _SALT], how).drop(_SALT)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Unlike a random number, this comes out the same when a lost task runs again.
+
+    The input partition sets exact copies apart. Floats are left out, as sums of them vary in their last digits.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.hash(*exact).cast("long") + F.spark_partition_id()

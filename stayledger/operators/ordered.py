@@ -8,8 +8,9 @@ stretch carries over whatever came before. Either way the result is exact.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.operators.skew import HotKeys
@@ -17,10 +18,10 @@ from stayledger.operators.skew import HotKeys
 _STRETCH = "_stretch"
 _CARRIED = "_carried"
 
+Order = Sequence[Column | str]
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, name: str = "rank"
-) -> DataFrame:
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int = 1, name: str = "rank") -> DataFrame:
     """The first ``count`` rows of each group, with their position as ``name``.
 
     Spark plans this with a partial ``WindowGroupLimit``: every task keeps just ``count`` candidates per group
@@ -40,13 +41,13 @@ class OrderedGroups:
 
     rows: DataFrame
     keys: Sequence[str]
-    order: Sequence[Column | str]
+    order: Order
     is_split: Column | None
 
     @classmethod
     def splitting_hot(
-        cls, rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], stretch: Column, *, distinct: bool = False
-    ) -> "OrderedGroups":
+        cls, rows: DataFrame, hot: HotKeys, order: Order, stretch: Column, *, distinct: bool = False
+    ) -> Self:
         """Group by ``hot.keys`` and cut only the hot groups; without any, all windows share one shuffle.
 
         ``distinct`` first drops repeated rows, within that same shuffle where no key is hot.
@@ -57,13 +58,11 @@ class OrderedGroups:
         return cls(rows.withColumn(_STRETCH, F.when(hot.is_hot(), stretch).otherwise(0)), hot.keys, order, hot.is_hot())
 
     @classmethod
-    def splitting_all(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], stretch: Column
-    ) -> "OrderedGroups":
+    def splitting_all(cls, rows: DataFrame, keys: Sequence[str], order: Order, stretch: Column) -> Self:
         """Cut every group, for inputs with few groups. Without ``keys`` the whole input is one group."""
         return cls(rows.withColumn(_STRETCH, stretch), keys, order, F.lit(True))
 
-    def previous(self, **values: Column) -> "OrderedGroups":
+    def previous(self, **values: Column) -> Self:
         """Add, under each name, the last non-null value among the group's earlier rows."""
         return self._extended(
             values,
@@ -73,7 +72,7 @@ class OrderedGroups:
             combine=F.coalesce,
         )
 
-    def running_totals(self, **values: Column) -> "OrderedGroups":
+    def running_totals(self, **values: Column) -> Self:
         """Add, under each name, the sum of a non-null value over the group's rows up to and including this one."""
         return self._extended(
             values,
@@ -94,7 +93,7 @@ class OrderedGroups:
         accumulate: Callable[[Column], Column],
         summarise: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
+    ) -> Self:
         """Accumulate inside each stretch, and combine that with the accumulated summaries of earlier stretches."""
         stretch_keys = [*self.keys] if self.is_split is None else [*self.keys, _STRETCH]
         inside = Window.partitionBy(stretch_keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)

@@ -15,6 +15,8 @@ from stayledger.operators.dimensions import Dimensions
 
 # The share of bad entries above which the circuit breaker halts a load.
 DEFAULT_THRESHOLD = 0.05
+# The columns that the rules look at. All others reach the fact table unchecked.
+CHECKED_COLUMNS = ["booking_id", "property_id", "channel_id", "status", "checkin", "checkout", "amount"]
 
 ACCEPTED = "accepted"
 RULE_BROKEN = "rule_broken"

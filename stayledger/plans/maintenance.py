@@ -1,10 +1,10 @@
-"""Jobs that rewrite the fact table: merging, removing repeats, partitioning by date and archiving.
+"""Jobs that rewrite the fact table: merging, removing repeats, compacting, partitioning by date and archiving.
 
 Each one writes a new commit, so a stop at any point leaves the earlier table readable and whole.
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,8 +24,11 @@ UNKEYED_ROWS = "unkeyed_fact_rows"
 DISTINCT_ROWS = "daily_bookings_distinct"
 ROWS_BY_DATE = "daily_bookings_by_date"
 
+SMALL_FILE_BYTES = 8 << 20
+
 _MERGED = "merged"
 _ARCHIVED = "before"
+_COMPACTED = "compacted"
 
 
 def merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
@@ -33,9 +36,9 @@ def merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
 
     The first merge reduces the whole log of events. Merges that follow it rewrite only the months they touch.
     """
-    commits, incoming = warehouse.fact.commits(), incoming.select(FACT.names)
-    last_change = next((commit for commit in reversed(commits) if not commit.label.startswith(_ARCHIVED)), None)
-    if last_change and last_change.label == _MERGED:
+    incoming = incoming.select(FACT.names)
+    additions = [commit for commit in warehouse.fact.commits() if not commit.label.startswith((_ARCHIVED, _COMPACTED))]
+    if additions and additions[-1].label == _MERGED:
         _merge_into_bookings(warehouse, checkpointed(latest_events(incoming)))
     else:
         _merge_into_events(warehouse, incoming)
@@ -52,6 +55,21 @@ def remove_repeats(fact: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, in
     return cleaned, removed
 
 
+def compact(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> set[date | None]:
+    """Rewrite the months in which most files are small into few files in time order, and return those months.
+
+    Every load leaves such files behind, as each of its tasks has a few late events for earlier months.
+    """
+    stored, month = warehouse.fact.read(), F.col("booking_month")
+    files = stored.select(month, "_metadata.file_path", "_metadata.file_size").distinct()
+    small_files = F.count_if(F.col("file_size") < small_bytes)
+    verdicts = files.groupBy(month).agg(((small_files > 1) & (small_files * 2 > F.count("*"))).alias("scattered"))
+    if months := dates_in(verdicts.where("scattered"), month):
+        gathered = stored.where(is_among(month, months)).hint("rebalance", "booking_month")
+        warehouse.replace_months(gathered.sortWithinPartitions(month, "booking_timestamp"), months, _COMPACTED)
+    return months
+
+
 def store_by_date(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store ``fact`` in one folder per ``booking_date``, each file in time order, and return it as stored.
 

@@ -25,7 +25,7 @@ from stayledger.sources.dataset import Dataset
 from stayledger.sources.exports import export_lines, parse_exports
 from stayledger.sources.landing import ParquetLanding
 from stayledger.sources.parquet import spread
-from stayledger.sources.warehouse import NO_LOAD, Warehouse, with_load_id
+from stayledger.sources.warehouse import NO_LOAD, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,8 @@ def booking_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV exports, one load per date folder, and return the fact table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    Loader(warehouse, data.dimensions()).load_batches(parse_exports(export_lines(data.booking_lines())))
+    lines = export_lines(spread(data.booking_lines(), reused=True))
+    Loader(warehouse, data.dimensions()).load_batches(parse_exports(lines))
     return warehouse.read_fact()
 
 
@@ -128,7 +129,7 @@ def load_then_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """From exports to an answer: load all batches onto the stored fact table and report the channel mix."""
     data, warehouse = _with_stored_fact(spark, data_dir)
     _load_batches(data, warehouse)
-    return channel_mix(with_load_id(warehouse.fact.read()), F.count_if(F.col("load_id") != NO_LOAD).alias("new_rows"))
+    return channel_mix(warehouse.fact.read(), F.count_if(F.col("load_id") != NO_LOAD).alias("new_rows"))
 
 
 def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

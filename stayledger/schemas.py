@@ -30,6 +30,11 @@ def schema_of(*fields: StructField, **types: DataType) -> StructType:
     return StructType([*fields, *(StructField(name, data_type) for name, data_type in types.items())])
 
 
+def columns_of(schema: StructType, *names: str) -> StructType:
+    """The part of ``schema`` that has these ``names``."""
+    return StructType([schema[name] for name in names])
+
+
 # A booking event of an export, in the exporter's column order, with the type each value is read as.
 TYPED_BOOKINGS = schema_of(
     booking_id=TEXT,

@@ -1,13 +1,15 @@
 """Keeping all cores busy on Parquet input that has only a few row groups, such as a single daily file."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.session import checkpointed
 
-# A shuffle pays for itself only if at least this many times more tasks then share the work.
+# A shuffle pays for itself only if it makes the largest task at least this many times smaller.
 _LEAST_GAIN = 4
-_RUN_ROWS = 24_000
+_LEAST_TASK_ROWS = 20_000
 
 
 def spread(scan: DataFrame, *, reused: bool = False) -> DataFrame:
@@ -18,15 +20,14 @@ def spread(scan: DataFrame, *, reused: bool = False) -> DataFrame:
     ``reused`` in several passes are dealt only once.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _reading_tasks(scan, cores) * _LEAST_GAIN > cores:
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
+    tasks = scan.groupBy(F.spark_partition_id()).count()
+    total_rows, largest_task = tasks.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    run_rows = max(math.ceil(total_rows / cores), _LEAST_TASK_ROWS)
+    if largest_task < _LEAST_GAIN * run_rows:
         return scan
-    run = F.floor(F.col("_metadata.row_index") / _RUN_ROWS) + F.hash("_metadata.file_path")
+    run = F.floor(F.col("_metadata.row_index") / run_rows) + F.hash("_metadata.file_path")
     assigned = scan.withColumn("_core", F.pmod(run, F.lit(cores)).cast("int"))
     dealt = assigned.repartitionById(cores, "_core").drop("_core")
     return checkpointed(dealt) if reused else dealt
-
-
-def _reading_tasks(scan: DataFrame, cores: int) -> int:
-    """Spark cuts even a small file into one split per core, but only splits that hold a row group get rows."""
-    splits = scan.rdd.getNumPartitions()
-    return scan.select(F.spark_partition_id()).distinct().count() if 1 < splits <= cores else splits

@@ -7,8 +7,9 @@ A table expects one writing job at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ _APPEND = "append"
 _REPLACE = "replace"
 _PATCH = "patch"
 _PATCHED_ROWS = "_replaces.sql"
+_TAG = ".tag="
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,6 @@ class Commit:
         """The value in the name of its ``commit=`` folder."""
         return f"{self.number:08d}-{self.kind}-{self.nonce}-{self.label}"
 
-    @property
-    def only_adds(self) -> bool:
-        """Whether it left all earlier rows in place."""
-        return self.kind == _APPEND
-
 
 @dataclass(frozen=True)
 class Table:
@@ -94,11 +91,10 @@ class Table:
         """The finished commit with this label, if there is one."""
         return next((commit for commit in self.history() if commit.label == label), None)
 
-    def written_partitions(self) -> set[str]:
-        """The values of the first partition column that any finished commit wrote, taken from folder names."""
+    def written_tags(self) -> set[str]:
+        """The tags of all finished commits, also of those that a later one replaced."""
         finished = {commit.name for commit in self.history()}
-        folders = self._glob(f"{self.partition_by[0]}=*")
-        return {partition_value(folder) for folder in folders if _commit_name(folder) in finished}
+        return {partition_value(marker) for marker in self._glob(f"{_TAG}*") if _commit_name(marker) in finished}
 
     def obsolete_paths(self) -> list[str]:
         """The data of replaced and unfinished commits. Their markers are not listed, as the history needs them."""
@@ -118,40 +114,41 @@ class Table:
     def condition_for(self, commits: Sequence[Commit]) -> str:
         """SQL on the partition columns that selects ``commits``, less what the patches among them replaced."""
         listed = ", ".join(f"'{commit.name}'" for commit in commits)
-        unpatched = [
-            f"(commit >= '{patch.name}' OR ({read_note(self.spark, self._note(patch))}) IS NOT TRUE)"
-            for patch in commits
-            if patch.kind == _PATCH
-        ]
+        patches = [commit for commit in commits if commit.kind == _PATCH]
+        unpatched = [f"(commit >= '{patch.name}' OR ({self.replaced_by(patch)}) IS NOT TRUE)" for patch in patches]
         return " AND ".join([f"commit IN ({listed})", *unpatched])
 
+    def replaced_by(self, commit: Commit) -> str:
+        """SQL on the partition columns that selects the earlier rows whose place ``commit`` took."""
+        if commit.kind == _PATCH:
+            return read_note(self.spark, f"{self.folder(commit)}/{_PATCHED_ROWS}")
+        return "TRUE" if commit.kind == _REPLACE else "FALSE"
+
     def create_if_missing(self) -> None:
         """Make an empty table unless one exists."""
         if not self.history():
             self.append(self.read(), "created")
 
-    def append(self, rows: DataFrame, label: str = "rows") -> Commit:
-        """Add ``rows`` without touching the stored ones."""
-        return self._write(rows, self._next(_APPEND, label))
+    def append(self, rows: DataFrame, label: str = "rows", *, tags: Collection[str] = ()) -> Commit:
+        """Add ``rows`` without touching the stored ones. ``tags`` name the pieces of work that they complete."""
+        return self._write(rows, self._next(_APPEND, label), tags)
 
-    def replace(self, rows: DataFrame, label: str = "rows", where: str | None = None) -> Commit:
+    def replace(
+        self, rows: DataFrame, label: str = "rows", *, where: str | None = None, tags: Collection[str] = ()
+    ) -> Commit:
         """Put ``rows`` in place of the whole table, or of the partitions that the SQL in ``where`` selects.
 
         Until the write has finished, readers see the earlier rows.
         """
-        if where is None:
-            return self._write(rows, self._next(_REPLACE, label))
-        patch = self._next(_PATCH, label)
-        write_note(self.spark, self._note(patch), where)
-        return self._write(rows, patch)
+        commit = self._next(_REPLACE if where is None else _PATCH, label)
+        if where is not None:
+            write_note(self.spark, f"{self.folder(commit)}/{_PATCHED_ROWS}", where)
+        return self._write(rows, commit, tags)
 
     def folder(self, commit: Commit) -> str:
         """Where the files of ``commit`` are."""
         return f"{self.path}/commit={commit.name}"
 
-    def _note(self, patch: Commit) -> str:
-        return f"{self.folder(patch)}/{_PATCHED_ROWS}"
-
     def _glob(self, pattern: str) -> list[str]:
         return glob_paths(self.spark, self.path, f"commit=*/{pattern}")
 
@@ -159,7 +156,9 @@ class Table:
         number = max((commit.number for commit in self.history()), default=0) + 1
         return Commit(number, kind, uuid.uuid4().hex[:8], label)
 
-    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
+    def _write(self, rows: DataFrame, commit: Commit, tags: Collection[str]) -> Commit:
+        for tag in tags:
+            write_note(self.spark, f"{self.folder(commit)}/{_TAG}{quote(tag, safe='')}", "")
         (
             rows.select(self.schema.names)
             .write.format(self.file_format.name)

@@ -34,9 +34,8 @@ NO_LOAD = "none"
 class Warehouse:
     """A star schema with its quarantine and its ledger of loads.
 
-    Fact and quarantine rows lie in a folder per ``load_id``, which traces them to their load and tells a
-    retry what is already written. Below that, fact rows lie in a folder per booking month, so that jobs
-    about a few dates skip the rest of the history.
+    Fact and quarantine rows carry the ``load_id`` that traces them to their load. Fact rows lie in a folder
+    per booking month, so that jobs about a few dates skip the rest of the history.
     """
 
     def __init__(self, spark: SparkSession, root: str, quarantine_path: str | None = None) -> None:
@@ -46,11 +45,11 @@ class Warehouse:
         self.channels = self.table("booking_channels_dim", schemas.CHANNELS)
         self.rejected_lines = self.table("rejected_dimension_lines", schema_of(*schemas.FILE_LINES, reason=TEXT))
         stored_fact = schema_of(*FACT, load_id=TEXT, booking_month=DATE)
-        self.fact = self.table("daily_bookings_fact", stored_fact, "load_id", "booking_month")
+        self.fact = self.table("daily_bookings_fact", stored_fact, "booking_month")
         self.archive = self.table("daily_bookings_archive", stored_fact, "booking_month")
         self.ledger = self.table("load_ledger", LEDGER)
         stored_entries = schema_of(*schemas.TYPED_BOOKINGS, load_id=TEXT)
-        self.quarantine = Table(spark, quarantine_path or f"{root}/quarantine", stored_entries, ["load_id"], CSV)
+        self.quarantine = Table(spark, quarantine_path or f"{root}/quarantine", stored_entries, file_format=CSV)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -77,24 +76,25 @@ class Warehouse:
             rows = rows.where(is_among(F.col("booking_month"), months_of(days)) & is_among(booking_date(), days))
         return rows.select(FACT.names)
 
-    def append_fact(self, rows: DataFrame, label: str = "rows") -> Commit:
-        """Add fact rows, creating the table if it is missing. They may carry a ``load_id``."""
-        return self.fact.append(_with_folders(rows), label)
+    def append_fact(self, rows: DataFrame, label: str = "rows", load_ids: Collection[str] = ()) -> Commit:
+        """Add fact rows, creating the table if it is missing. They may each carry one of ``load_ids``."""
+        return self.fact.append(_as_stored(rows), label, tags=load_ids)
 
     def replace_fact(self, rows: DataFrame, label: str = "rows") -> Commit:
         """Make ``rows`` the live fact table. They may carry a ``load_id``."""
-        return self.fact.replace(_with_folders(rows), label)
+        return self.fact.replace(_as_stored(rows), label)
 
     def replace_months(self, rows: DataFrame, months: Collection[date | None], label: str) -> Commit:
         """Put ``rows`` in place of the live fact rows of ``months``. The other months are not rewritten."""
         matches = ["booking_month IS NULL" if month is None else f"booking_month = DATE '{month}'" for month in months]
-        return self.fact.replace(_with_folders(rows), label, where=" OR ".join(matches))
+        return self.fact.replace(_as_stored(rows), label, where=" OR ".join(matches))
 
 
 def with_load_id(rows: DataFrame) -> DataFrame:
-    """``rows`` with their own ``load_id``, or marked as coming from no load. Folders give null for an empty id."""
-    return rows.fillna("", ["load_id"]) if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(NO_LOAD))
+    """``rows`` with their own ``load_id``, or marked as coming from no load."""
+    return rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(NO_LOAD))
 
 
-def _with_folders(rows: DataFrame) -> DataFrame:
-    return with_load_id(rows).withColumn("booking_month", booking_month())
+def _as_stored(rows: DataFrame) -> DataFrame:
+    """Rows read from the table keep their ``booking_month``, and so any order that starts with it."""
+    return with_load_id(rows if "booking_month" in rows.columns else rows.withColumn("booking_month", booking_month()))

@@ -17,8 +17,8 @@ def backfill(job: StreamJob, rows: DataFrame, deliveries: int = DEFAULT_DELIVERI
     single write, so deliveries are even under any skew, and related rows arrive apart and out of order.
     """
     spark, path = job.spark, scratch_path(job.spark, "deliveries")
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(f"{path}/waiting")
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)).alias("delivery")
+    rows.select(*job.input_schema.names, turn).write.partitionBy("delivery").parquet(f"{path}/waiting")
     for number, delivery in enumerate(glob_paths(spark, path, "waiting/delivery=*")):
         move_folder(spark, delivery, f"{path}/arrived/{number}")
         job.catch_up(job.arrivals_in(f"{path}/arrived"))

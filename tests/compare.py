@@ -46,10 +46,10 @@ def evaluated(spark: SparkSession, expression: Callable[[Column], Column], texts
     return dict(rows_of(frame.withColumn("result", expression(F.col("text")))))
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The text of the physical plan."""
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The text of the physical plan, in one of the modes of ``explain``."""
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 

@@ -9,9 +9,16 @@ from stayledger.analytics.reports import STANDARD_REPORTS
 from stayledger.operators.bookings import first_confirmations, latest_events, standing_bookings
 from stayledger.operators.cleaning import type_bookings
 from stayledger.operators.enrichment import to_fact_rows
+from stayledger.operators.validation import judge
 from stayledger.quality.quarantine import review_sample
 from stayledger.sources.dataset import Dataset
+from stayledger.sources.exports import export_lines, parse_exports
+from stayledger.sources.landing import CsvLanding
 from tests.compare import plan_of
+from tests.rows import land_csv, raw_event
+
+# The JVM only ever interprets a method with more bytes than this, which is several times slower.
+LARGEST_COMPILED_METHOD = 8_000
 
 
 @pytest.fixture
@@ -28,6 +35,16 @@ def test_enrichment_does_not_shuffle_the_events(data):
     assert not re.search(r"\bExchange", plan)
 
 
+def test_the_generated_code_of_a_load_is_small_enough_to_be_compiled(spark, data, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", False)
+    land_csv(tmp_path, [raw_event()])
+    from_lines = parse_exports(export_lines(data.booking_lines()))
+    for raw in (data.raw_bookings(), from_lines, CsvLanding(spark, str(tmp_path)).read_all()):
+        for step in (judge, to_fact_rows):
+            code = plan_of(step(type_bookings(raw), data.dimensions()), "codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
 def test_a_standard_report_reads_only_its_few_columns(data, name):
     for columns in re.findall(r"ReadSchema: struct<(.*)>", plan_of(STANDARD_REPORTS[name](data.fact()))):

@@ -43,8 +43,9 @@ def test_salted_joins_equal_plain_joins(spark, events, how):
     assert_same_rows(rows_of(lookup_join(many, lookup, ["key"], how)), rows_of(many.join(lookup, "key", how)))
 
 
-def test_salting_spreads_the_hot_key(spark, events):
-    assert largest_task(lookup_join(events, spark.range(500).toDF("key"), ["key"])) < ROWS / 5
+def test_salting_spreads_a_hot_key_also_if_its_rows_lie_together_or_are_copies(spark, events):
+    for many in (events, events.coalesce(1), events.select("key")):
+        assert largest_task(lookup_join(many, spark.range(500).toDF("key"), ["key"])) < ROWS / 5
 
 
 def test_a_side_is_broadcast_only_while_it_measures_small(spark, configure):

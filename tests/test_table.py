@@ -54,8 +54,17 @@ def test_a_failed_write_changes_nothing(spark, table, where):
     table.append(numbers(table, 11))
     failing = spark.range(40).withColumn("tens", F.when(F.col("id") < 39, 5).otherwise(F.raise_error("stop")))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.replace(failing, where=where)
+        table.replace(failing, where=where, tags=["failed"])
     assert values_of(table.read(), "id") == [11]
+    assert not table.written_tags()
+
+
+def test_tags_of_any_text_outlive_the_rows_that_came_with_them(table):
+    tags = {"20250301", "", "a/b: 100%=*é"}
+    table.append(numbers(table, 11), tags=tags)
+    assert values_of(table.read(), "id") == [11]
+    table.replace(numbers(table, 21), tags=["later"])
+    assert table.written_tags() == tags | {"later"}
 
 
 def test_files_of_unfinished_and_replaced_commits_are_obsolete(table, tmp_path):
@@ -64,13 +73,12 @@ def test_files_of_unfinished_and_replaced_commits_are_obsolete(table, tmp_path):
     unfinished = f"{table.path}/commit=00000003-append-0-rows"
     numbers(table, 31).drop("tens").write.parquet(f"{unfinished}/tens=3")
     assert values_of(table.read(), "id") == [21]
-    assert table.written_partitions() == {"1", "2"}
     assert table.obsolete_paths() == [f"file:{table.folder(replaced)}/tens=1", f"file:{unfinished}/tens=3"]
 
 
 def test_any_text_survives_csv(spark, table):
-    texts = [None, "", " ", " padded\t", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "a\nb", "\r", "a\r\nb\n", "#", "\\N"]
-    texts += ["NULL", "😀", "x" * 100_000]
+    texts = [None, "", " ", " padded\t", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "a\nb", "\r", "a\r\nb\n"]
+    texts += ["#", "\\N", "NULL", "😀", "x" * 100_000]
     table = replace(table, schema=schema_of(first=TEXT, id=BIGINT, last=TEXT), partition_by=(), file_format=CSV)
     records = [{"first": text, "id": number, "last": text} for number, text in enumerate(texts)]
     table.append(local_frame(spark, records, table.schema))
