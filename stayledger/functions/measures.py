@@ -1,8 +1,5 @@
 """Measures and calendar attributes of fact rows. None depends on the session's time zone."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,14 +85,3 @@ def clock_hour(clock_time: Column) -> Column:
     """A number that grows by one with every hour on the wall clock, free of daylight saving."""
     since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
     return F.floor(since_epoch.cast("long") / 3600)
-
-
-def is_among(day: Column, days: Collection[date | None]) -> Column:
-    """Whether ``day`` is one of ``days``, where ``None`` stands for a missing date."""
-    listed = day.isin([known for known in days if known is not None])
-    return listed | day.isNull() if None in days else listed
-
-
-def months_of(days: Collection[date | None]) -> set[date | None]:
-    """The first days of the months that ``days`` fall in; a missing date stays missing."""
-    return {day and day.replace(day=1) for day in days}

@@ -1,16 +1,37 @@
-"""The dates that rows fall on, and daily series without gaps."""
+"""The dates that rows fall on, filters for them, and daily series without gaps."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Among these, None stands for a missing date.
+Days = Collection[date | None]
+
 
 def dates_in(rows: DataFrame, day: Column | str) -> set[date | None]:
     """The distinct values of a date column, to prune folders with. The calendar bounds them, not the rows."""
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
+def months_of(days: Days) -> set[date | None]:
+    """The first days of the months that ``days`` fall in; a missing date stays missing."""
+    return {day and day.replace(day=1) for day in days}
+
+
+def is_among(column: str, days: Days) -> Column:
+    """Whether a date column holds one of ``days``. The answer is never null."""
+    return F.expr(among_sql(column, days))
+
+
+def among_sql(column: str, days: Days) -> str:
+    """:func:`is_among` as SQL, which can be stored and takes years of dates to the JVM in a single call."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
+    listed = f"{column} IN ({literals})" if literals else "FALSE"
+    return f"({column} IS NULL OR {listed})" if None in days else f"({column} IS NOT NULL AND {listed})"
+
+
 def calendar_of(rows: DataFrame, day: str) -> DataFrame:
     """Every date from the first to the last in the column ``day``."""
     span = rows.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.measures import booking_date, booking_month, is_among, money_total_or_zero
+from stayledger.functions.measures import booking_date, booking_month, money_total_or_zero
 from stayledger.operators.bookings import latest_events
-from stayledger.operators.calendar import dates_in
+from stayledger.operators.calendar import dates_in, is_among
 from stayledger.operators.joins import fits_broadcast, lookup_join
 from stayledger.schemas import CLOCK_TIME, FACT
 from stayledger.session import checkpointed
@@ -65,7 +65,7 @@ def compact(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> set[da
     small_files = F.count_if(F.col("file_size") < small_bytes)
     verdicts = files.groupBy(month).agg(((small_files > 1) & (small_files * 2 > F.count("*"))).alias("scattered"))
     if months := dates_in(verdicts.where("scattered"), month):
-        gathered = stored.where(is_among(month, months)).hint("rebalance", "booking_month")
+        gathered = stored.where(is_among("booking_month", months)).hint("rebalance", "booking_month")
         warehouse.replace_months(gathered.sortWithinPartitions(month, "booking_timestamp"), months, _COMPACTED)
     return months
 
@@ -129,7 +129,7 @@ def _merge_into_bookings(warehouse: Warehouse, incoming: DataFrame) -> None:
     if not (months := dates_in(incoming, booking_month())):
         return
     months |= dates_in(by_id(stored, how="left_semi"), month)
-    nearby = stored.where(is_among(month, months)).select(FACT.names)
+    nearby = stored.where(is_among("booking_month", months)).select(FACT.names)
     merged = latest_events(by_id(nearby, how="left_semi").unionByName(incoming))
     warehouse.replace_months(by_id(nearby, how="left_anti").unionByName(merged), months, _MERGED)
 

@@ -1,14 +1,14 @@
 """The tables of one booking warehouse and their layout under its root folder."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayledger import schemas
-from stayledger.functions.measures import booking_date, booking_month, is_among, months_of
+from stayledger.functions.measures import booking_date, booking_month
+from stayledger.operators.calendar import Days, among_sql, is_among, months_of
 from stayledger.operators.dimensions import Dimensions
 from stayledger.schemas import BIGINT, DATE, DOUBLE, FACT, INT, TEXT, schema_of
 from stayledger.session import scratch_path
@@ -69,11 +69,12 @@ class Warehouse:
         """Both dimensions as they are now."""
         return Dimensions(self.properties.read(), self.channels.read())
 
-    def read_fact(self, days: Collection[date | None] | None = None) -> DataFrame:
+    def read_fact(self, days: Days | None = None) -> DataFrame:
         """The live fact rows, or only those booked on ``days``; other months are then not opened."""
         rows = self.fact.read()
         if days is not None:
-            rows = rows.where(is_among(F.col("booking_month"), months_of(days)) & is_among(booking_date(), days))
+            months = rows.where(is_among("booking_month", months_of(days)))
+            rows = months.withColumn("day", booking_date()).where(is_among("day", days))
         return rows.select(FACT.names)
 
     def append_fact(self, rows: DataFrame, label: str = "rows", load_ids: Collection[str] = ()) -> Commit:
@@ -84,10 +85,9 @@ class Warehouse:
         """Make ``rows`` the live fact table. They may carry a ``load_id``."""
         return self.fact.replace(_as_stored(rows), label)
 
-    def replace_months(self, rows: DataFrame, months: Collection[date | None], label: str) -> Commit:
+    def replace_months(self, rows: DataFrame, months: Days, label: str) -> Commit:
         """Put ``rows`` in place of the live fact rows of ``months``. The other months are not rewritten."""
-        matches = ["booking_month IS NULL" if month is None else f"booking_month = DATE '{month}'" for month in months]
-        return self.fact.replace(_as_stored(rows), label, where=" OR ".join(matches))
+        return self.fact.replace(_as_stored(rows), label, where=among_sql("booking_month", months))
 
 
 def with_load_id(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tests import awkward_tables, rows
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Its time zone has daylight saving, which no result may depend on. The last three settings only save time."""
+    """Its time zone has daylight saving, which no result may depend on. The last five settings only save time."""
     settings = SESSION_SETTINGS | {
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
@@ -26,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
