@@ -35,6 +35,7 @@ def merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Upsert fact rows: of the stored and the incoming events, each booking keeps only its latest.
 
     The first merge reduces the whole log of events. Merges that follow it rewrite only the months they touch.
+    Archived rows take no part.
     """
     incoming = incoming.select(FACT.names)
     additions = [commit for commit in warehouse.fact.commits() if not commit.label.startswith((_ARCHIVED, _COMPACTED))]

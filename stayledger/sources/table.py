@@ -7,7 +7,7 @@ A table expects one writing job at a time.
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
@@ -96,10 +96,18 @@ class Table:
         finished = {commit.name for commit in self.history()}
         return {partition_value(marker) for marker in self._glob(f"{_TAG}*") if _commit_name(marker) in finished}
 
-    def obsolete_paths(self) -> list[str]:
-        """The data of replaced and unfinished commits. Their markers are not listed, as the history needs them."""
-        current = {commit.name for commit in self.commits()}
-        return [path for path in self._glob("{[^_.]*,_temporary}") if _commit_name(path) not in current]
+    def obsolete_paths(self) -> Iterator[str]:
+        """The data of replaced and unfinished commits, and of replaced partitions.
+
+        The markers of commits are not listed, as the history needs them.
+        """
+        commits = self.commits()
+        current = {commit.name for commit in commits}
+        yield from (path for path in self._glob("{[^_.]*,_temporary}") if _commit_name(path) not in current)
+        if any(commit.kind == _PATCH for commit in commits):
+            files = self.spark.read.format("binaryFile").load(self._folders(commits), basePath=self.path)
+            replaced = files if files.isEmpty() else files.where(f"NOT ({self.condition_for(commits)})")
+            yield from (file.path for file in replaced.select("path").toLocalIterator())
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table as it is now, or just the given commits. Later writes do not change the result."""
@@ -107,8 +115,7 @@ class Table:
         if not commits:
             return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.format(self.file_format.name).schema(schema_of(*self.schema, commit=TEXT))
-        folders = [literal_path(self.folder(commit)) for commit in commits]
-        rows = reader.load(folders, basePath=self.path, **self.file_format.read_options)
+        rows = reader.load(self._folders(commits), basePath=self.path, **self.file_format.read_options)
         return rows.where(self.condition_for(commits)).select(self.schema.names)
 
     def condition_for(self, commits: Sequence[Commit]) -> str:
@@ -149,6 +156,9 @@ class Table:
         """Where the files of ``commit`` are."""
         return f"{self.path}/commit={commit.name}"
 
+    def _folders(self, commits: Sequence[Commit]) -> list[str]:
+        return [literal_path(self.folder(commit)) for commit in commits]
+
     def _glob(self, pattern: str) -> list[str]:
         return glob_paths(self.spark, self.path, f"commit=*/{pattern}")
 

@@ -1,6 +1,7 @@
 """Tables show a write whole or not at all."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -73,7 +74,19 @@ def test_files_of_unfinished_and_replaced_commits_are_obsolete(table, tmp_path):
     unfinished = f"{table.path}/commit=00000003-append-0-rows"
     numbers(table, 31).drop("tens").write.parquet(f"{unfinished}/tens=3")
     assert values_of(table.read(), "id") == [21]
-    assert table.obsolete_paths() == [f"file:{table.folder(replaced)}/tens=1", f"file:{unfinished}/tens=3"]
+    assert list(table.obsolete_paths()) == [f"file:{table.folder(replaced)}/tens=1", f"file:{unfinished}/tens=3"]
+
+
+@pytest.mark.parametrize(("where", "kept"), [("tens IS NULL OR tens = 1", [21]), ("TRUE", [])])
+def test_the_files_of_replaced_partitions_can_be_deleted(table, where, kept):
+    table.append(numbers(table, 1, 11, 21))
+    table.replace(numbers(table), where=where)
+    obsolete = list(table.obsolete_paths())
+    assert len(obsolete) == 3 - len(kept)
+    for path in obsolete:
+        Path(path.removeprefix("file:")).unlink()
+    assert values_of(table.read(), "id") == kept
+    assert not list(table.obsolete_paths())
 
 
 def test_any_text_survives_csv(spark, table):
