@@ -97,6 +97,7 @@ def register(add: options.AddCommand) -> None:
     streams = add(stream)
     streams.add_argument("name", choices=STREAM_JOBS)
     streams.add_argument("--source", required=True, help="folder in which Parquet files of raw or fact rows arrive")
+    streams.add_argument("--files-per-batch", type=int, help="work through a backlog in steps of so many files")
     streams.add_argument("--follow", metavar="INTERVAL", help="keep looking for new files, such as every '1 minute'")
 
     statements = add(sql)
@@ -146,7 +147,7 @@ def stream(warehouse: Warehouse, arguments: Namespace) -> None:
     job_type, spark = STREAM_JOBS[arguments.name], warehouse.spark
     lookups = [warehouse.dimensions()] if job_type is raw_jobs.QualityMonitor else []
     job = job_type(spark, f"{warehouse.root}/streams/{arguments.name}", *lookups)
-    arrivals = job.arrivals_in(arguments.source)
+    arrivals = job.arrivals_in(arguments.source, arguments.files_per_batch)
     if arguments.follow:
         job.follow(arrivals, arguments.follow).awaitTermination()
     else:

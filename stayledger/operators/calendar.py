@@ -20,6 +20,12 @@ def months_of(days: Days) -> set[date | None]:
     return {day and day.replace(day=1) for day in days}
 
 
+def with_neighbours(days: Collection[date]) -> set[date]:
+    """``days`` and, as far as the calendar goes, the day before and the day after each."""
+    numbers = {day.toordinal() + shift for day in days for shift in (-1, 0, 1)}
+    return {date.fromordinal(number) for number in numbers if date.min.toordinal() <= number <= date.max.toordinal()}
+
+
 def is_among(column: str, days: Days) -> Column:
     """Whether a date column holds one of ``days``. The answer is never null."""
     return F.expr(among_sql(column, days))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayledger.session import checkpointed
 
 # A shuffle pays for itself only if it makes the largest task at least this many times smaller.
-_LEAST_GAIN = 4
+_LEAST_GAIN = 3
 _LEAST_TASK_ROWS = 20_000
 
 
