@@ -14,6 +14,7 @@ from stayledger.cli import loading, reporting, upkeep
 from stayledger.cli.options import Command
 from stayledger.plans.ledger import LoadHaltedError
 from stayledger.session import get_session
+from stayledger.sources.folders import require_folder
 from stayledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run one parsed command in ``spark`` and return the exit status."""
+    if not arguments.may_create:
+        require_folder(spark, arguments.warehouse)
     try:
         arguments.command(Warehouse(spark, arguments.warehouse, arguments.quarantine), arguments)
     except LoadHaltedError as halt:
@@ -47,7 +50,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     def add(command: Command) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
+        options.set_defaults(command=command, may_create=False)
         options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
         options.add_argument("--quarantine", help="folder of the quarantine, if it is not in the warehouse")
         options.add_argument("--job-name", default="stayledger", help="name of the Spark application")

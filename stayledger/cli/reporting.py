@@ -103,6 +103,7 @@ def register(add: options.AddCommand) -> None:
     statements = add(sql)
     statements.add_argument("statements", nargs="*", help="Spark SQL statements, whose first rows are shown")
     options.add_schema(statements)
+    options.allow_new_warehouse(audits, streams)
 
 
 def report(warehouse: Warehouse, arguments: Namespace) -> None:

@@ -21,6 +21,13 @@ def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
+def require_folder(spark: SparkSession, folder: str) -> None:
+    """Fail unless ``folder`` exists, so that a mistyped name is not taken for an empty folder."""
+    files, path = _locate(spark, folder)
+    if not files.exists(path):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+
+
 def partition_value(folder: str) -> str:
     """The text that a ``column=value`` folder stands for."""
     value = folder.rpartition("=")[2]

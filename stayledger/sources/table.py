@@ -9,6 +9,7 @@ A table expects one writing job at a time.
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ class Commit:
     label: str
 
     @classmethod
-    def parse(cls, name: str) -> "Commit":
+    def parse(cls, name: str) -> Self:
         """The commit called ``name``."""
         number, kind, nonce, label = name.split("-", 3)
         return cls(int(number), kind, nonce, label)
