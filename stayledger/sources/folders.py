@@ -42,11 +42,11 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def write_note(spark: SparkSession, name: str, text: str) -> None:
-    """Create a small text file; an existing one is never overwritten."""
+def write_note(spark: SparkSession, name: str, content: str | bytes) -> None:
+    """Create a small file; an existing one is never overwritten."""
     files, path = _locate(spark, name)
     with closing(files.create(path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 def read_note(spark: SparkSession, name: str) -> str:
