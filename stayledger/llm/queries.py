@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.bpe import read_vocabulary, round_trip
 from stayledger.llm.bpe_vocabulary import Vocabulary
+from stayledger.llm.chat import ChatFormatter
+from stayledger.llm.decontamination import Decontaminator
+from stayledger.llm.embedding_dedup import EmbeddingDedup
+from stayledger.llm.html_extraction import extract_main_text
+from stayledger.llm.jaccard_join import JaccardJoin
 from stayledger.llm.language_id import identify_languages, train_language_model
 from stayledger.llm.quality import score_quality, train_quality_model
+from stayledger.llm.url_filter import ALLOW, BLOCK, UrlFilter
+from stayledger.llm.warc import WarcWriter, read_archives, resolve_revisits
 from stayledger.operators.joins import lookup_join
+from stayledger.session import scratch_path
 from stayledger.sources.dataset import Dataset
 
 GOOD_QUALITY = 0.7
 VOCABULARY_FILE = "byte_bpe_50k.json"
+URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
 
 
 def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -59,6 +68,52 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's links and component, where 85% or more of two documents' four-word shingles are common."""
+    return JaccardJoin(width=4, threshold=0.85).classes(read_table(spark, sf_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and component at a cosine of 0.9 or more, and whether it is the one to keep."""
+    return EmbeddingDedup(threshold=0.9).classes(read_table(spark, sf_dir, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, and which."""
+    return Decontaminator().judge(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as training text, with the edits that its order of roles needed."""
+    return ChatFormatter().format(read_table(spark, sf_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and report each page's payload and record as read back from them."""
+    folder = scratch_path(spark, "archives")
+    WarcWriter().write(read_table(spark, sf_dir, "pages"), folder)
+    records = resolve_revisits(
+        read_archives(spark, folder),
+        payload_bytes=F.octet_length("payload").cast("long"),
+        payload_digest=F.sha2("payload", 256),
+        response_page_id=F.col("page_id"),
+    )
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("response_page_id")).alias("refers_to")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the rules allow or block each page's URL, and which rule decided."""
+    rules = UrlFilter.build(spark.createDataFrame(URL_RULES, "verdict string, host string, path string"))
+    return rules.judge(read_table(spark, sf_dir, "pages")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     """Documents fall into folds by a checksum of their id; one without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
