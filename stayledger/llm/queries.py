@@ -15,15 +15,20 @@ from stayledger.llm.html_extraction import extract_main_text
 from stayledger.llm.jaccard_join import JaccardJoin
 from stayledger.llm.language_id import identify_languages, train_language_model
 from stayledger.llm.quality import score_quality, train_quality_model
-from stayledger.llm.url_filter import ALLOW, BLOCK, UrlFilter
+from stayledger.llm.url_filter import ALLOW, BLOCK, RULES, UrlFilter
 from stayledger.llm.warc import WarcWriter, read_archives, resolve_revisits
 from stayledger.operators.joins import lookup_join
-from stayledger.session import scratch_path
+from stayledger.session import local_frame, scratch_path
 from stayledger.sources.dataset import Dataset
 
 GOOD_QUALITY = 0.7
 VOCABULARY_FILE = "byte_bpe_50k.json"
-URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
+URL_RULES = [
+    {"verdict": BLOCK, "host": "net", "path": "/"},
+    {"verdict": ALLOW, "host": "example.net", "path": "/en/"},
+    {"verdict": BLOCK, "host": "example.com", "path": "/de/"},
+    {"verdict": ALLOW, "host": "org", "path": "/fr/"},
+]
 
 
 def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -104,7 +109,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the rules allow or block each page's URL, and which rule decided."""
-    rules = UrlFilter.build(spark.createDataFrame(URL_RULES, "verdict string, host string, path string"))
+    rules = UrlFilter.build(local_frame(spark, URL_RULES, RULES))
     return rules.judge(read_table(spark, sf_dir, "pages")).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -22,9 +22,11 @@ from stayledger.llm.arrays import changes, owners_of
 from stayledger.llm.blobs import write_blobs
 from stayledger.llm.tasks import ship_library, text_function, whole_text
 from stayledger.llm.urls import ascii_lower, host_of, path_of
+from stayledger.schemas import TEXT, schema_of
 from stayledger.session import scratch_path
 
 ALLOW, BLOCK = "allow", "block"
+RULES = schema_of(verdict=TEXT, host=TEXT, path=TEXT)
 
 # The seed of Spark's own xxhash64, with which the rules are hashed.
 _SEED = 42
