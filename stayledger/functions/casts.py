@@ -29,11 +29,15 @@ def lenient_integer(text: Column, data_type: IntegralType) -> Column:
 def lenient_decimal(text: Column, data_type: DecimalType) -> Column:
     """A number that may be padded and have an exponent, rounded with halves away from zero.
 
-    Exponents of two or more digits go through a double, as rescaling ``1e-99999999`` exactly would stall a task.
+    Rescaling ``1e-99999999`` digit by digit would stall a task. An exponent that outweighs all the digits of the
+    text settles the result without that, as zero or as an overflow; everything else is cast exactly.
     """
-    exact = text.rlike(rf"^\s*+{_NUMBER}(?:[eE][+-]?0*\d)?\s*+\z")
-    extreme = text.rlike(rf"^\s*+{_NUMBER}[eE][+-]?\d++\s*+\z")
-    return F.when(exact, text.try_cast(data_type)).when(extreme, text.try_cast("double").try_cast(data_type))
+    plain = text.rlike(rf"^\s*+{_NUMBER}\s*+\z")
+    exponent = F.regexp_extract(text, rf"^\s*+{_NUMBER}[eE]([+-]?\d++)\s*+\z", 1).try_cast("double")
+    reach = F.length(text) + data_type.precision
+    is_zero = (exponent < -reach) | exponent.isNotNull() & text.rlike("^[^1-9]*[eE]")
+    exact = F.when(plain, text).when(is_zero, "0").when(exponent <= reach, text)
+    return exact.try_cast(data_type)
 
 
 def strict_date(text: Column) -> Column:

@@ -21,7 +21,9 @@ READINGS = {
     AMOUNT: {
         **{"10.005": Decimal("10.01"), "-10.005": Decimal("-10.01"), "-0.004": 0, " 5. ": 5, ".5": Decimal("0.5")},
         **{"1.5E2": 150, "1005e-3": Decimal("1.01"), "1e-99999999": 0, "0.004" + "9" * 60: 0},
-        **{"99999999.994": Decimal("99999999.99")},
+        **{"99999999.994": Decimal("99999999.99"), "100499999999999999e-17": 1, "0.0e99999999999": 0},
+        **{"0." + "0" * 49 + "1005e50": Decimal("1.01"), "5" + "0" * 57 + "e-60": Decimal("0.01")},
+        **dict.fromkeys(["1e2147483647", "1e10"]),
         **dict.fromkeys(["99999999.995", "1e8", "1e99999999999", "$5", "1,000.00", "NaN", "Infinity", "1d", "1e"]),
     },
     DATE: {
