@@ -16,6 +16,11 @@ def _calendar(column: str, layout: str, sql_type: str) -> str:
     return f"CASE WHEN strftime({parsed}, '{layout}') = {column} AND year({parsed}) > 0 THEN {parsed}::{sql_type} END"
 
 
+def _listed(faults: dict[str, str]) -> str:
+    names = ", ".join(f"CASE WHEN {faults[name]} THEN '{name}' END" for name in sorted(faults))
+    return f"coalesce(nullif(concat_ws(',', {names}), ''), 'none')"
+
+
 EVENT_COLUMNS = """booking_id, guest_id, property_id, channel_id, status, rooms, adults, children, room_type,
     checkin, checkout, amount, currency, payment_method, created_at"""
 VALID_STATUSES = "('CONFIRMED', 'CANCELLED', 'MODIFIED', 'NO_SHOW')"
@@ -48,8 +53,8 @@ _FAULTS = RULES | {
     "unknown_property": "property_id IS NOT NULL AND properties = 0",
     "unknown_channel": "channel_id IS NOT NULL AND channels = 0",
 }
-_FAULT_NAMES = ", ".join(f"CASE WHEN {_FAULTS[name]} THEN '{name}' END" for name in sorted(_FAULTS))
-CAUSES = f"coalesce(nullif(concat_ws(',', {_FAULT_NAMES}), ''), 'none')"
+CAUSES = _listed(_FAULTS)
+REJECTION_CAUSES = _listed(_FAULTS | {"missing_status": "status IS NULL"})
 
 _OTHER_FACT_COLUMNS = """guest_id, property_name, property_type, star_rating, chain_name, city, country, country_code,
     channel_name, channel_type, booking_status, num_rooms, num_adults, num_children, room_type,

@@ -24,6 +24,7 @@ DROPPED = "dropped"
 UNKNOWN_PROPERTY = "unknown_property"
 UNKNOWN_CHANNEL = "unknown_channel"
 UNKNOWN_BOTH = "unknown_both"
+MISSING_STATUS = "missing_status"
 
 
 def broken_rules() -> dict[str, Column]:
@@ -59,11 +60,15 @@ def fate() -> Column:
     )
 
 
-def causes() -> Column:
-    """Everything that is wrong with a judged row, in alphabetical order and joined by commas, or ``none``."""
+def causes(*, with_missing_status: bool = False) -> Column:
+    """Everything that is wrong with a judged row, in alphabetical order and joined by commas, or ``none``.
+
+    A missing status never brings a row into the quarantine, so it is named only on request.
+    """
     faults = broken_rules() | {
         UNKNOWN_PROPERTY: F.isnotnull("property_id") & (F.col("property_matches") == 0),
         UNKNOWN_CHANNEL: F.isnotnull("channel_id") & (F.col("channel_matches") == 0),
+        MISSING_STATUS: F.isnull("status") & F.lit(with_missing_status),
     }
     listed = F.concat_ws(",", *(F.when(faults[name], name) for name in sorted(faults)))
     return F.when(listed == "", "none").otherwise(listed)

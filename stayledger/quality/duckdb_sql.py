@@ -6,6 +6,7 @@ from stayledger.operators.duckdb_sql import (
     EVENT_COLUMNS,
     JUDGED_RAW,
     PAYMENT_NAME,
+    REJECTION_CAUSES,
     RULES,
     STANDARD_STATUS,
     TYPED_VALUES,
@@ -22,7 +23,7 @@ ACCEPTED_BOOKINGS = f"WITH {JUDGED_RAW} SELECT {EVENT_COLUMNS}, batch_date FROM
 
 REJECTED_BOOKINGS = f"""
 WITH {typed("(SELECT *, r AS exported FROM raw_bookings r)")}, {judged("typed")}
-SELECT exported.*, fate, {CAUSES} AS causes FROM judged WHERE fate <> 'accepted'"""
+SELECT exported.*, fate, {REJECTION_CAUSES} AS causes FROM judged WHERE fate <> 'accepted'"""
 
 QUARANTINE_BAD_ROWS = f"""
 WITH {JUDGED_RAW}
@@ -126,8 +127,9 @@ WITH checked AS (
         check_out_date IS NULL AS missing_checkout,
         coalesce(total_amount, -1) < 0 AS bad_amount,
         (check_out_date <= check_in_date) IS TRUE AS bad_stay,
-        (booking_status NOT IN {VALID_STATUSES}) IS TRUE AS bad_status
-    FROM daily_bookings_fact)
+        ({STANDARD_STATUS} NOT IN {VALID_STATUSES}) IS TRUE AS bad_status,
+        status IS NULL AS missing_status
+    FROM (SELECT *, booking_status AS status FROM daily_bookings_fact))
 SELECT booking_month, rule_name, count(*) FILTER (broken) AS failed_rows, count(*) AS total_rows,
     {money("sum(total_amount) FILTER (broken)")} AS failed_amount
 FROM (UNPIVOT checked ON COLUMNS('^(missing|bad)_') INTO NAME rule_name VALUE broken)
