@@ -42,7 +42,6 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = STANDARD_REPORTS | {
     "approx_booking_reach": sketches.booking_reach,
     "approx_value_quantiles": sketches.value_quantiles,
     "booking_volume_forecast": forecast.backtest,
-    "booking_volume_outlook": forecast.outlook,
     "guest_segments": segments.segment_guests,
     "property_recommendations": recommendations.recommend,
     "fact_rule_audit": fact_audits.stored_rule_failures,
@@ -84,7 +83,9 @@ def register(add: options.AddCommand) -> None:
     chosen.add_argument("names", nargs="+", choices=ANALYSES, metavar="NAME", help="any of %(choices)s")
     modelled.add_argument("name", choices=MODELS)
     modelled.add_argument("--test-from", required=True, type=date.fromisoformat, help="first day not learned from")
-    for command in (standard, chosen, modelled):
+    ahead = add(outlook)
+    ahead.add_argument("--as-of", type=date.fromisoformat, help="last day to learn from")
+    for command in (standard, chosen, modelled, ahead):
         command.add_argument("--with-archive", action="store_true", help="read archived fact rows too")
     add(rolling_guests).add_argument("--days", nargs="+", type=date.fromisoformat, help="sketch only these days anew")
 
@@ -123,6 +124,11 @@ def score(warehouse: Warehouse, arguments: Namespace) -> None:
     _publish(warehouse, arguments.name, MODELS[arguments.name](_fact(warehouse, arguments), arguments.test_from))
 
 
+def outlook(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Save each channel's expected daily bookings for the next four weeks."""
+    _publish(warehouse, "booking_volume_outlook", forecast.outlook(_fact(warehouse, arguments), arguments.as_of))
+
+
 def rolling_guests(warehouse: Warehouse, arguments: Namespace) -> None:
     """Update the daily sketches of guests, and save each channel's estimated guests over 28 days."""
     stored = sketches.store_guest_sketches(warehouse.read_fact(arguments.days), warehouse, arguments.days)
