@@ -22,8 +22,13 @@ _STANDING_BOOKINGS = f"(SELECT *, check_out_date - check_in_date AS nights FROM
 _REVENUE = money("sum(total_amount)")
 _REVENUE_AMONG_ALL = f"sum(if({CONFIRMED}, total_amount, 0))::DECIMAL(38, 2)"
 _PERCENT_CANCELLED = percent(f"count(*) FILTER ({CANCELLED})", "count(*)")
-_BUCKETS = "['checkin_before_booking_date', '0_to_7_days', '8_to_30_days', '31_to_90_days', 'over_90_days']"
-_LIMITS_PASSED = "len([d FOR d IN [-1, 7, 30, 90] IF coalesce(check_in_date - booking_timestamp::DATE > d, true)])"
+_LEAD_DAYS = "check_in_date - booking_timestamp::DATE"
+_LEAD_TIME_BUCKET = f"""
+    CASE WHEN {_LEAD_DAYS} < 0 THEN 'checkin_before_booking_date'
+        WHEN {_LEAD_DAYS} <= 7 THEN '0_to_7_days'
+        WHEN {_LEAD_DAYS} <= 30 THEN '8_to_30_days'
+        WHEN {_LEAD_DAYS} <= 90 THEN '31_to_90_days'
+        ELSE 'over_90_days' END AS lead_time_bucket"""
 _STATUS_EVENTS = f"""
 events AS (
     SELECT DISTINCT booking_id, booking_timestamp AS moment, if({CANCELLED}, 'CANCELLED', {FACT_STATUS}) AS status
@@ -88,8 +93,9 @@ SELECT room_type, {ratio("sum(nights)", "count(nights)")} AS average_stay_nights
 FROM {_CONFIRMATIONS} GROUP BY room_type ORDER BY 2 DESC"""
 
 LEAD_TIME_BUCKETS = f"""
-SELECT {_BUCKETS}[passed + 1] AS lead_time_bucket, count(*) AS confirmed_booking_rows
-FROM (SELECT {_LIMITS_PASSED} AS passed FROM {_CONFIRMATIONS}) GROUP BY passed ORDER BY passed = 0, passed"""
+SELECT {_LEAD_TIME_BUCKET}, count(*) AS confirmed_booking_rows
+FROM {_CONFIRMATIONS} GROUP BY lead_time_bucket
+ORDER BY lead_time_bucket = 'checkin_before_booking_date', min({_LEAD_DAYS})"""
 
 PAYMENT_SHARE = f"""
 SELECT payment_method, revenue AS confirmed_total_revenue,
@@ -190,7 +196,7 @@ FROM steps WHERE step > 1 GROUP BY status_before, status"""
 
 CANCELLATION_BY_LEAD_TIME = f"""
 WITH {OUTCOMES},
-bucketed AS (SELECT *, {_BUCKETS}[{_LIMITS_PASSED} + 1] AS lead_time_bucket FROM outcomes WHERE check_in_date NOTNULL)
+bucketed AS (SELECT *, {_LEAD_TIME_BUCKET} FROM outcomes WHERE check_in_date NOTNULL)
 SELECT channel_name, lead_time_bucket, count(*) AS bookings, count(cancelled_at) AS cancelled_bookings,
     {percent("cancelled_bookings", "bookings")} AS percent_cancelled,
     avg(check_in_date - cancelled_at::DATE) AS average_notice_days

@@ -1,4 +1,4 @@
-"""Joins of many rows to a side with few rows per key, safe for any size of that side and any skew of the other."""
+"""Joins that are safe for any size and any skew of their sides."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.skew import HotKeys
+from stayledger.session import checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.stayledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_TILE_ROWS = 512
 
 _SALT = "_salt"
 
@@ -64,6 +66,30 @@ def salted_join(many: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return salted.join(copied, [*hot.keys, _SALT], how).drop(_SALT)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides, so that it is their pairs that are too many.
+
+    Each side of such a key is cut into slices of about ``tile_rows``, and every two slices meet in a task of their
+    own. The number of tasks is fixed, as Spark would otherwise merge them for their small input.
+    """
+
+    def slices(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    sizes = slices(left, "_left").join(slices(right, "_right"), list(keys))
+    crowded = checkpointed(sizes.where(F.col("_left") * F.col("_right") > 1))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    tile, tasks = [*keys, "_left", "_right"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(rows, crowded, keys, "left").fillna(1, [own, other])
+        sliced = sized.withColumn(own, F.pmod(_row_hash(rows), F.col(own)))
+        return sliced.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *tile)
+
+    return in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """Unlike a random number, this comes out the same when a lost task runs again.
 

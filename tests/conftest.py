@@ -37,15 +37,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def tables_root() -> str:
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_root: str) -> str:
     """Realistic tables of some twenty thousand events."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{tables_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
+def large_sample_dir(tables_root: str) -> str:
     """Ten times as many events, for effects that the smaller tables can hardly tell from chance."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{tables_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

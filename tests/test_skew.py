@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayledger.analytics.lifecycle import rebookings
 from stayledger.operators.dimensions import Dimension
-from stayledger.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join
+from stayledger.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join, tiled_join
 from stayledger.operators.ordered import OrderedGroups, magnitude, top_per_group
 from stayledger.operators.skew import HotKeys
 from stayledger.sources.parquet import spread
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.rows import fact_event, fact_frame
 
 ROWS = 3_000
 
@@ -48,6 +50,30 @@ def test_salting_spreads_a_hot_key_also_if_its_rows_lie_together_or_are_copies(s
         assert largest_task(lookup_join(many, spark.range(500).toDF("key"), ["key"])) < ROWS / 5
 
 
+def test_the_pairs_of_a_key_that_is_crowded_on_both_sides_are_made_in_many_tasks(events):
+    left, right = events.select("key", "id"), events.where("id < 600").select("key", "value")
+    pairs = tiled_join(left, right, ["key"], tile_rows=50)
+    totals = [F.count("*"), F.sum(F.hash("key", "id", "value"))]
+    count, checksum = left.join(right, "key").agg(*totals).first()
+    assert tuple(pairs.agg(*totals).first()) == (count, checksum)
+    assert largest_task(pairs) < count / 5
+
+
+def test_an_agencys_bulk_bookings_within_one_hour_are_not_sorted_in_one_task(spark, as_if_huge, monkeypatch):
+    sorted_rows, previous = [], OrderedGroups.previous
+
+    def counting(groups, **values):
+        sorted_rows.append(groups.rows.count())
+        return previous(groups, **values)
+
+    monkeypatch.setattr(OrderedGroups, "previous", counting)
+    bulk = [fact_event(f"B{number}", f"2024-05-01 10:0{number % 3}") for number in range(900)]
+    cancelled = [fact_event("A", "2024-05-01 09:00"), fact_event("A", "2024-05-01 10:00", "CANCELLED")]
+    chains = rebookings(fact_frame(spark, bulk + cancelled)).groupBy("parent_booking_id").count()
+    assert dict(rows_of(chains)) == {None: 301, "A": 600}
+    assert sorted_rows == [5]
+
+
 def test_a_side_is_broadcast_only_while_it_measures_small(spark, configure):
     configure(BROADCAST_BYTES_SETTING, 10_000)
     assert fits_broadcast(spark.range(100))
