@@ -59,6 +59,10 @@ def booking_outcomes(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _tie_breakers(tie_order: Sequence[str], wanted: Sequence[str]) -> list[Column]:
-    """Columns after the last ``wanted`` one cannot change the answer, so they are not even read."""
+    """Columns after the last ``wanted`` one cannot change the answer, so they are not even read.
+
+    Wanted columns that the fact table lacks decide last.
+    """
+    tie_order = [*tie_order, *(name for name in wanted if name not in FACT.names)]
     last_wanted = max((tie_order.index(name) for name in wanted if name in tie_order), default=-1)
     return [F.asc_nulls_last(name) for name in tie_order[: last_wanted + 1]]

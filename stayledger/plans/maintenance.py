@@ -4,6 +4,8 @@ Each one writes a new commit, so a stop at any point leaves the earlier table re
 """
 
 import logging
+import uuid
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 
@@ -11,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.measures import booking_date, booking_month, money_total_or_zero
-from stayledger.operators.bookings import latest_events
-from stayledger.operators.calendar import dates_in, is_among
+from stayledger.operators.bookings import EVENT_COLUMNS, latest_events
+from stayledger.operators.calendar import Days, among_sql, dates_in, is_among
 from stayledger.operators.joins import fits_broadcast, lookup_join
-from stayledger.schemas import CLOCK_TIME, FACT
-from stayledger.session import checkpointed
-from stayledger.sources.warehouse import Warehouse
+from stayledger.schemas import CLOCK_TIME, DATE, FACT, INT, schema_of
+from stayledger.session import checkpointed, local_frame
+from stayledger.sources.warehouse import Warehouse, with_load_id
 
 log = logging.getLogger(__name__)
 
@@ -24,27 +26,52 @@ UNKEYED_ROWS = "unkeyed_fact_rows"
 DISTINCT_ROWS = "daily_bookings_distinct"
 ROWS_BY_DATE = "daily_bookings_by_date"
 
-SMALL_FILE_BYTES = 8 << 20
+LIVE, ARCHIVE = "live", "archive"
+
+# A month is scattered if it has several files that average less than this.
+SMALL_FILE_BYTES = 32 << 20
+# Compaction aims at files of this many times that size, as small files shrink when they are gathered.
+_FILE_SIZE_FACTOR = 8
 
 _MERGED = "merged"
-_ARCHIVED = "before"
+_ARCHIVED = "archived"
 _COMPACTED = "compacted"
+_RELOADED = "reloaded"
+# After commits with these labels, fact rows can no longer be traced to their loads.
+_UNTRACEABLE = (_MERGED, "distinct", "replayed")
 
 
 def merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
-    """Upsert fact rows: of the stored and the incoming events, each booking keeps only its latest.
+    """Upsert fact rows: of the live, the archived and the incoming events, each booking keeps only its latest.
 
     The first merge reduces the whole log of events. Merges that follow it rewrite only the months they touch.
-    Archived rows take no part.
+    A stored event that remains stays in its tier.
     """
-    incoming = incoming.select(FACT.names)
-    additions = [commit for commit in warehouse.fact.commits() if not commit.label.startswith((_ARCHIVED, _COMPACTED))]
-    if additions and additions[-1].label == _MERGED:
-        _merge_into_bookings(warehouse, checkpointed(latest_events(incoming)))
+    incoming = incoming.select(*FACT.names, F.lit(LIVE).alias("tier"))
+    additions = [commit for commit in warehouse.fact.history() if not commit.label.startswith((_ARCHIVED, _COMPACTED))]
+    if additions and additions[-1].label.startswith(_MERGED):
+        _merge_into_bookings(warehouse, checkpointed(_latest_with_tier(incoming)))
     else:
         _merge_into_events(warehouse, incoming)
 
 
+def require_traceable(warehouse: Warehouse, load_ids: Collection[str]) -> None:
+    """Fail unless the fact rows of these stored loads still carry their ids, as a reload would double them."""
+    history = warehouse.fact.history()
+    blurred = max((commit.number for commit in history if commit.label.startswith(_UNTRACEABLE)), default=0)
+    if lost := set(load_ids) - warehouse.fact.written_tags([commit for commit in history if commit.number > blurred]):
+        raise ValueError(f"The rows of {', '.join(sorted(lost))} were merged or repaired and cannot be reloaded.")
+
+
+def replace_loads(warehouse: Warehouse, load_ids: Collection[str], rows: DataFrame, stored: Collection[str]) -> None:
+    """Put ``rows``, which belong to the loads ``stored``, in place of all fact rows of ``load_ids`` in one step."""
+    history, is_replaced = full_history(warehouse), F.col("load_id").isin(sorted(load_ids))
+    rows = rows.withColumns({"booking_month": booking_month(), "tier": F.lit(LIVE)})
+    months = dates_in(history.where(is_replaced).unionByName(rows), "booking_month")
+    others = history.where(is_among("booking_month", months) & ~is_replaced)
+    _replace_in_both_tiers(warehouse, others.unionByName(rows), months, _RELOADED, stored)
+
+
 def remove_repeats(fact: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
     """Store each distinct row of ``fact`` once, with its number of ``copies``.
 
@@ -56,19 +83,27 @@ def remove_repeats(fact: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, in
     return cleaned, removed
 
 
+def files_per_month(stored: DataFrame) -> DataFrame:
+    """The number of ``files`` and their ``bytes`` for each ``booking_month`` of a fact table as read."""
+    files = stored.select("booking_month", "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy("booking_month").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
 def compact(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> set[date | None]:
-    """Rewrite the months in which most files are small into few files in time order, and return those months.
+    """Rewrite the scattered months into few files in time order, and return those months.
 
-    Every load leaves such files behind, as each of its tasks has a few late events for earlier months.
+    Every load leaves small files behind, as each of its tasks has a few late events for earlier months. A month
+    ends in one file, or in files that average ``small_bytes`` or more; one that shrank too far is rewritten again.
     """
-    stored, month = warehouse.fact.read(), F.col("booking_month")
-    files = stored.select(month, "_metadata.file_path", "_metadata.file_size").distinct()
-    small_files = F.count_if(F.col("file_size") < small_bytes)
-    verdicts = files.groupBy(month).agg(((small_files > 1) & (small_files * 2 > F.count("*"))).alias("scattered"))
-    if months := dates_in(verdicts.where("scattered"), month):
-        gathered = stored.where(is_among("booking_month", months)).hint("rebalance", "booking_month")
-        warehouse.replace_months(gathered.sortWithinPartitions(month, "booking_timestamp"), months, _COMPACTED)
-    return months
+    compacted: set[date | None] = set()
+    while True:
+        stored = warehouse.fact.read()
+        scattered = files_per_month(stored).where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < small_bytes))
+        pieces = {month: size // (_FILE_SIZE_FACTOR * small_bytes) + 1 for month, _, size in scattered.collect()}
+        if not pieces:
+            return compacted
+        warehouse.replace_months(_gathered(stored, pieces), pieces, _COMPACTED)
+        compacted |= pieces.keys()
 
 
 def store_by_date(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -83,26 +118,21 @@ def store_by_date(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
 def archive_before(warehouse: Warehouse, cutoff: datetime) -> None:
     """Move the fact rows booked before ``cutoff`` to the archive. Later months are neither read nor rewritten.
 
-    Both writes carry the same label, and archived rows count only once the live table has that label too.
-    A stop between the two therefore shows no row twice.
+    The archive follows the live table, so a stop between the two writes shows no row twice.
     """
-    live, label = warehouse.fact.read(), f"{_ARCHIVED}{cutoff:%Y%m%d%H%M%S%f}_{_state_label(warehouse)}"
+    live, label = warehouse.fact.read(), _unique(_ARCHIVED)
     is_old = F.col("booking_timestamp") < F.lit(cutoff.isoformat()).cast(CLOCK_TIME)
     month, cutoff_month = F.col("booking_month"), cutoff.date().replace(day=1)
     old = live.where((month <= cutoff_month) & is_old)
-    if not (months := dates_in(old, month)):
-        return
-    if not warehouse.archive.find(label):
+    if months := dates_in(old, month):
         warehouse.archive.append(old, label)
-    warehouse.replace_months(live.where((month == cutoff_month) & ~is_old), months | {cutoff_month}, label)
+        warehouse.replace_months(live.where((month == cutoff_month) & ~is_old), months | {cutoff_month}, label)
 
 
 def full_history(warehouse: Warehouse) -> DataFrame:
     """Live and archived fact rows as one table with a ``tier``. Filters on ``booking_month`` skip folders."""
-    moves = {commit.label for commit in warehouse.fact.history()}
-    archived = warehouse.archive.read([commit for commit in warehouse.archive.commits() if commit.label in moves])
-    live = warehouse.fact.read()
-    return live.withColumn("tier", F.lit("live")).unionByName(archived.withColumn("tier", F.lit("archive")))
+    live, archived = warehouse.fact.read(), warehouse.archive.read()
+    return live.withColumn("tier", F.lit(LIVE)).unionByName(archived.withColumn("tier", F.lit(ARCHIVE)))
 
 
 def tier_summary(history: DataFrame) -> DataFrame:
@@ -114,27 +144,65 @@ def tier_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def _gathered(stored: DataFrame, pieces: dict[date | None, int]) -> DataFrame:
+    """The rows of some months, each month dealt evenly over its number of ``pieces`` and sorted by time."""
+    counts = ({"month": month, "pieces": count} for month, count in pieces.items())
+    wanted = F.broadcast(local_frame(stored.sparkSession, counts, schema_of(month=DATE, pieces=INT)))
+    place = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
+    return (
+        stored.where(is_among("booking_month", pieces))
+        .withColumn("place", place)
+        .join(wanted, F.col("booking_month").eqNullSafe(F.col("month")))
+        .repartition(2 * sum(pieces.values()), "booking_month", F.pmod("place", "pieces"))
+        .sortWithinPartitions("booking_month", "booking_timestamp")
+    )
+
+
 def _merge_into_events(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Stored rows without a booking id belong to no booking, so they move to a table of their own."""
-    stored, label = warehouse.read_fact(), _state_label(warehouse)
-    unkeyed = warehouse.table(UNKEYED_ROWS, FACT)
-    if not unkeyed.find(label):
-        unkeyed.append(stored.where(F.isnull("booking_id")), label)
-    warehouse.replace_fact(latest_events(stored.unionByName(incoming)), _MERGED)
+    stored, unkeyed = full_history(warehouse).select(incoming.columns), warehouse.table(UNKEYED_ROWS, FACT)
+    # Named after the state of the fact table, so that a merge repeated on it finds this write.
+    state = f"of{len(warehouse.fact.history())}"
+    if not unkeyed.find(state):
+        unkeyed.append(stored.where(F.isnull("booking_id")), state)
+    merged, label = _latest_with_tier(stored.unionByName(incoming)), _unique(_MERGED)
+    if warehouse.archive.commits():
+        merged = checkpointed(merged)
+        warehouse.archive.replace(_of_tier(merged, ARCHIVE), label)
+    warehouse.replace_fact(_of_tier(merged, LIVE), label)
 
 
 def _merge_into_bookings(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Both sides have one row per booking. Of the months without a touched booking, only the ids are read."""
-    stored, ids, month = warehouse.fact.read(), incoming.select("booking_id"), F.col("booking_month")
+    stored, ids = full_history(warehouse), incoming.select("booking_id")
     by_id = partial(lookup_join, lookup=ids, keys=["booking_id"], small=fits_broadcast(ids))
     if not (months := dates_in(incoming, booking_month())):
         return
-    months |= dates_in(by_id(stored, how="left_semi"), month)
-    nearby = stored.where(is_among("booking_month", months)).select(FACT.names)
-    merged = latest_events(by_id(nearby, how="left_semi").unionByName(incoming))
-    warehouse.replace_months(by_id(nearby, how="left_anti").unionByName(merged), months, _MERGED)
+    months |= dates_in(by_id(stored, how="left_semi"), "booking_month")
+    nearby = stored.where(is_among("booking_month", months)).select(incoming.columns)
+    merged = _latest_with_tier(by_id(nearby, how="left_semi").unionByName(incoming))
+    _replace_in_both_tiers(warehouse, by_id(nearby, how="left_anti").unionByName(merged), months, _MERGED)
+
+
+def _latest_with_tier(events: DataFrame) -> DataFrame:
+    """Of equal events the archived one wins, so that merging an event again does not bring it back to life."""
+    return latest_events(events, [*EVENT_COLUMNS, "tier"])
+
+
+def _replace_in_both_tiers(
+    warehouse: Warehouse, rows: DataFrame, months: Days, purpose: str, load_ids: Collection[str] = ()
+) -> None:
+    """The archive is written first, and only if it has one of the ``months``. Both writes count from the second."""
+    label, chosen = _unique(purpose), among_sql("booking_month", months)
+    if not warehouse.archive.read().where(chosen).isEmpty():
+        warehouse.archive.replace(_of_tier(rows, ARCHIVE), label, where=chosen)
+    warehouse.replace_months(_of_tier(rows, LIVE), months, label, load_ids)
+
+
+def _of_tier(rows: DataFrame, tier: str) -> DataFrame:
+    return with_load_id(rows.where(F.col("tier") == tier).withColumn("booking_month", booking_month()))
 
 
-def _state_label(warehouse: Warehouse) -> str:
-    """Names the fact table's present state, so that a job repeated on it finds its own earlier writes."""
-    return f"of{max((commit.number for commit in warehouse.fact.commits()), default=0)}"
+def _unique(purpose: str) -> str:
+    """A label that no other attempt has, so that the archive write of an abandoned one never comes to count."""
+    return f"{purpose}_{uuid.uuid4().hex}"

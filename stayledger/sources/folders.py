@@ -8,6 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PATH_SEPARATOR = "\0\n"
 
 
 def literal_path(path: str) -> str:
@@ -18,7 +19,12 @@ def literal_path(path: str) -> str:
 def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob, sorted."""
     files, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
+    if not (matches := files.globStatus(path)):
+        return []
+    # Joined in the JVM, the paths come over in one call instead of two each.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(matches))
+    return sorted(hadoop.util.StringUtils.join(_PATH_SEPARATOR, paths).split(_PATH_SEPARATOR))
 
 
 def require_folder(spark: SparkSession, folder: str) -> None:
@@ -56,6 +62,17 @@ def read_note(spark: SparkSession, name: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def first_line(spark: SparkSession, name: str) -> str:
+    """The first line of a text file that is not blank. Only the head of the file is read, also if it is compressed."""
+    (files, path), jvm = _locate(spark, name), spark._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(files.getConf()).getCodec(path)
+    with closing(files.open(path)) as stream:
+        lines = jvm.java.io.BufferedReader(
+            jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        )
+        return next((line for line in iter(lines.readLine, None) if line.strip()), "").removeprefix("\ufeff")
+
+
 def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path for ``name``. PySpark has no API of its own for files."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)

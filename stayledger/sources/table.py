@@ -6,6 +6,7 @@ write whole or not at all, also on object stores, and a job may replace the very
 A table expects one writing job at a time.
 """
 
+import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,9 +23,12 @@ from stayledger.sources.folders import glob_paths, literal_path, partition_value
 _APPEND = "append"
 _REPLACE = "replace"
 _PATCH = "patch"
-_PATCHED_ROWS = "_replaces.sql"
+_PATCH_NOTE = "_patch.json"
 _TAG = ".tag="
 
+# By the name of a commit, those of its partition folders that count; an empty list stands for all of them.
+Partitions = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -70,66 +74,76 @@ class Commit:
 
 @dataclass(frozen=True)
 class Table:
-    """The rows of the latest replacing commit under ``path``, with all that was appended and patched since."""
+    """The rows of the latest replacing commit under ``path``, with all that was appended and patched since.
+
+    A patch notes all earlier partition folders that it leaves in place, so a read needs only the latest note. A
+    commit of a table that ``follows`` another counts only once that table has a commit of the same label, which
+    lets a job change both at one stroke.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
     file_format: FileFormat = PARQUET
+    follows: "Table | None" = None
 
     def history(self) -> list[Commit]:
         """All finished commits, oldest first, including those that a later one replaced."""
-        return sorted(Commit.parse(_commit_name(marker)) for marker in self._glob("_SUCCESS"))
+        finished = sorted(Commit.parse(_commit_name(marker)) for marker in self._glob("_SUCCESS"))
+        if not (finished and self.follows):
+            return finished
+        confirmed = {commit.label for commit in self.follows.history()}
+        return [commit for commit in finished if commit.label in confirmed]
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
         history = self.history()
-        start = max((position for position, commit in enumerate(history) if commit.kind == _REPLACE), default=0)
-        return history[start:]
+        start = max((position for position, commit in enumerate(history) if commit.kind != _APPEND), default=0)
+        kept = self._kept_by(history[start]) if history else {}
+        return [commit for commit in history[:start] if commit.name in kept] + history[start:]
 
     def find(self, label: str) -> Commit | None:
         """The finished commit with this label, if there is one."""
         return next((commit for commit in self.history() if commit.label == label), None)
 
-    def written_tags(self) -> set[str]:
-        """The tags of all finished commits, also of those that a later one replaced."""
-        finished = {commit.name for commit in self.history()}
+    def written_tags(self, commits: Sequence[Commit] | None = None) -> set[str]:
+        """The tags of the given commits, or of all finished ones, also of those that a later one replaced."""
+        finished = {commit.name for commit in (self.history() if commits is None else commits)}
         return {partition_value(marker) for marker in self._glob(f"{_TAG}*") if _commit_name(marker) in finished}
 
     def obsolete_paths(self) -> Iterator[str]:
         """The data of replaced and unfinished commits, and of replaced partitions.
 
-        The markers of commits are not listed, as the history needs them.
+        The markers and notes of commits are not listed, as the history needs them.
         """
-        commits = self.commits()
-        current = {commit.name for commit in commits}
-        yield from (path for path in self._glob("{[^_.]*,_temporary}") if _commit_name(path) not in current)
-        if any(commit.kind == _PATCH for commit in commits):
-            files = self.spark.read.format("binaryFile").load(self._folders(commits), basePath=self.path)
-            replaced = files if files.isEmpty() else files.where(f"NOT ({self.condition_for(commits)})")
-            yield from (file.path for file in replaced.select("path").toLocalIterator())
+        current = self._partitions(self.commits())
+        for path in self._glob("{[^_.]*,_temporary}"):
+            if not _is_among(path, current):
+                yield path
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table as it is now, or just the given commits. Later writes do not change the result."""
-        commits = self.commits() if commits is None else commits
-        if not commits:
+        current = self._partitions(self.commits() if commits is None else commits)
+        if not current:
             return local_frame(self.spark, [], self.schema)
+        folders = [f"{self.path}/commit={name}/{folder}" for name in current for folder in current[name] or [""]]
         reader = self.spark.read.format(self.file_format.name).schema(schema_of(*self.schema, commit=TEXT))
-        rows = reader.load(self._folders(commits), basePath=self.path, **self.file_format.read_options)
-        return rows.where(self.condition_for(commits)).select(self.schema.names)
+        rows = reader.load(list(map(literal_path, folders)), basePath=self.path, **self.file_format.read_options)
+        return rows.select(self.schema.names)
 
-    def condition_for(self, commits: Sequence[Commit]) -> str:
-        """SQL on the partition columns that selects ``commits``, less what the patches among them replaced."""
-        listed = ", ".join(f"'{commit.name}'" for commit in commits)
-        patches = [commit for commit in commits if commit.kind == _PATCH]
-        unpatched = [f"(commit >= '{patch.name}' OR ({self.replaced_by(patch)}) IS NOT TRUE)" for patch in patches]
-        return " AND ".join([f"commit IN ({listed})", *unpatched])
+    def current_rows_sql(self) -> str:
+        """A condition on the partition columns that selects the current rows among those of all commits."""
+        current = self._partitions(self.commits())
+        whole = [name for name, folders in current.items() if not folders]
+        parts = [f"{name}/{partition_value(folder)}".rstrip("/") for name in current for folder in current[name]]
+        partition = f"concat_ws('/', {', '.join(['commit', *self.partition_by])})"
+        return f"commit IN ({_listed(whole)}) OR {partition} IN ({_listed(parts)})"
 
     def replaced_by(self, commit: Commit) -> str:
-        """SQL on the partition columns that selects the earlier rows whose place ``commit`` took."""
+        """SQL on the partition column that selects the earlier rows whose place ``commit`` took."""
         if commit.kind == _PATCH:
-            return read_note(self.spark, f"{self.folder(commit)}/{_PATCHED_ROWS}")
+            return self._note(commit)["where"]
         return "TRUE" if commit.kind == _REPLACE else "FALSE"
 
     def create_if_missing(self) -> None:
@@ -150,15 +164,37 @@ class Table:
         """
         commit = self._next(_REPLACE if where is None else _PATCH, label)
         if where is not None:
-            write_note(self.spark, f"{self.folder(commit)}/{_PATCHED_ROWS}", where)
+            note = {"where": where, "kept": self._partitions_outside(where)}
+            write_note(self.spark, f"{self.folder(commit)}/{_PATCH_NOTE}", json.dumps(note))
         return self._write(rows, commit, tags)
 
     def folder(self, commit: Commit) -> str:
         """Where the files of ``commit`` are."""
         return f"{self.path}/commit={commit.name}"
 
-    def _folders(self, commits: Sequence[Commit]) -> list[str]:
-        return [literal_path(self.folder(commit)) for commit in commits]
+    def _note(self, patch: Commit) -> dict:
+        return json.loads(read_note(self.spark, f"{self.folder(patch)}/{_PATCH_NOTE}"))
+
+    def _kept_by(self, commit: Commit) -> Partitions:
+        return self._note(commit)["kept"] if commit.kind == _PATCH else {}
+
+    def _partitions(self, commits: Sequence[Commit]) -> Partitions:
+        """What is left of ``commits`` after the latest patch among them."""
+        patches = [commit for commit in commits if commit.kind == _PATCH]
+        kept = self._kept_by(patches[-1]) if patches else {}
+        left = (commit for commit in commits if not patches or commit >= patches[-1] or commit.name in kept)
+        return {commit.name: kept.get(commit.name, []) for commit in left}
+
+    def _partitions_outside(self, where: str) -> Partitions:
+        (column,), current = self.partition_by, self._partitions(self.commits())
+        paths = [path for path in self._glob(f"{column}=*") if _is_among(path, current)]
+        records = ({"path": path, column: partition_value(path) or None} for path in paths)
+        folders = local_frame(self.spark, records, schema_of(path=TEXT, **{column: TEXT}))
+        typed = folders.withColumn(column, folders[column].cast(self.schema[column].dataType))
+        kept: Partitions = {}
+        for path, _ in typed.where(f"({where}) IS NOT TRUE").collect():
+            kept.setdefault(_commit_name(path), []).append(path.rpartition("/")[2])
+        return kept
 
     def _glob(self, pattern: str) -> list[str]:
         return glob_paths(self.spark, self.path, f"commit=*/{pattern}")
@@ -185,3 +221,12 @@ class Table:
 def _commit_name(entry: str) -> str:
     """The name of the commit whose folder directly holds ``entry``."""
     return partition_value(entry.split("/")[-2])
+
+
+def _is_among(entry: str, partitions: Partitions) -> bool:
+    folders = partitions.get(_commit_name(entry))
+    return folders is not None and (not folders or entry.rpartition("/")[2] in folders)
+
+
+def _listed(texts: Sequence[str]) -> str:
+    return ", ".join(map(repr, texts)) or "NULL"

@@ -1,6 +1,7 @@
 """The tables of one booking warehouse and their layout under its root folder."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class Warehouse:
         self.rejected_lines = self.table("rejected_dimension_lines", schema_of(*schemas.FILE_LINES, reason=TEXT))
         stored_fact = schema_of(*FACT, load_id=TEXT, booking_month=DATE)
         self.fact = self.table("daily_bookings_fact", stored_fact, "booking_month")
-        self.archive = self.table("daily_bookings_archive", stored_fact, "booking_month")
+        self.archive = replace(self.fact, path=f"{root}/daily_bookings_archive", follows=self.fact)
         self.ledger = self.table("load_ledger", LEDGER)
         stored_entries = schema_of(*schemas.TYPED_BOOKINGS, load_id=TEXT)
         self.quarantine = Table(spark, quarantine_path or f"{root}/quarantine", stored_entries, file_format=CSV)
@@ -85,9 +86,9 @@ class Warehouse:
         """Make ``rows`` the live fact table. They may carry a ``load_id``."""
         return self.fact.replace(_as_stored(rows), label)
 
-    def replace_months(self, rows: DataFrame, months: Days, label: str) -> Commit:
+    def replace_months(self, rows: DataFrame, months: Days, label: str, load_ids: Collection[str] = ()) -> Commit:
         """Put ``rows`` in place of the live fact rows of ``months``. The other months are not rewritten."""
-        return self.fact.replace(_as_stored(rows), label, where=among_sql("booking_month", months))
+        return self.fact.replace(_as_stored(rows), label, where=among_sql("booking_month", months), tags=load_ids)
 
 
 def with_load_id(rows: DataFrame) -> DataFrame:

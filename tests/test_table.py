@@ -1,7 +1,7 @@
 """Tables show a write whole or not at all."""
 
+import shutil
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayledger.schemas import BIGINT, TEXT, schema_of
 from stayledger.session import local_frame
+from stayledger.sources import table as tables
 from stayledger.sources.table import CSV, Table
 from tests.compare import assert_same_rows, rows_of, values_of
 
@@ -50,6 +51,24 @@ def test_a_patch_replaces_only_earlier_rows_of_its_partitions(table):
     assert values_of(table.read(), "id") == [22, 31]
 
 
+def test_a_read_opens_only_the_latest_note_and_no_superseded_commit(table, monkeypatch):
+    first = table.append(numbers(table, 11, 21))
+    patches = [table.replace(numbers(table, number), where="tens = 1") for number in range(10, 20)]
+    opened, read_note = set(), tables.read_note
+    monkeypatch.setattr(tables, "read_note", lambda spark, name: opened.add(name) or read_note(spark, name))
+    assert values_of(table.read(), "id") == [19, 21]
+    assert (len(opened), table.commits()) == (1, [first, patches[-1]])
+
+
+def test_a_commit_of_a_following_table_counts_once_the_leading_one_has_its_label(table):
+    follower = replace(table, path=f"{table.path}-follower", follows=table)
+    follower.append(numbers(table, 11), "abandoned")
+    follower.append(numbers(table, 12), "confirmed")
+    assert not follower.commits()
+    table.append(numbers(table), "confirmed")
+    assert values_of(follower.read(), "id") == [12]
+
+
 @pytest.mark.parametrize("where", [None, "tens = 1"])
 def test_a_failed_write_changes_nothing(spark, table, where):
     table.append(numbers(table, 11))
@@ -84,7 +103,7 @@ def test_the_files_of_replaced_partitions_can_be_deleted(table, where, kept):
     obsolete = list(table.obsolete_paths())
     assert len(obsolete) == 3 - len(kept)
     for path in obsolete:
-        Path(path.removeprefix("file:")).unlink()
+        shutil.rmtree(path.removeprefix("file:"))
     assert values_of(table.read(), "id") == kept
     assert not list(table.obsolete_paths())
 
