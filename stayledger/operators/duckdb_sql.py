@@ -111,22 +111,22 @@ def judged(source: str) -> str:
         FROM matched)"""
 
 
-def fact_rows(source: str) -> str:
-    """A query for the fact rows of the accepted events among the judged ones in ``source``."""
+def fact_rows(source: str, kept: str = "") -> str:
+    """A query for the fact rows of the accepted events among the judged ones in ``source``, and ``kept``."""
     return f"""
     SELECT booking_id, guest_id, p.* EXCLUDE (property_id), c.* EXCLUDE (channel_id), status AS booking_status,
         rooms AS num_rooms, adults AS num_adults, children AS num_children, room_type,
         checkin AS check_in_date, checkout AS check_out_date, amount AS total_amount, currency,
-        {PAYMENT_NAME} AS payment_method, created_at AS booking_timestamp
+        {PAYMENT_NAME} AS payment_method, created_at AS booking_timestamp, {kept}
     FROM {source} JOIN properties_dim p USING (property_id) JOIN booking_channels_dim c USING (channel_id)
     WHERE fate = 'accepted'"""
 
 
-def loaded(source: str, per: str = "PARTITION BY batch_date") -> str:
+def loaded(source: str, per: str = "PARTITION BY batch_date", kept: str = "") -> str:
     """``loaded``: the fact rows of the raw events in ``source``, with the circuit breaker applied to each window."""
     return f"""{typed(source)}, {judged("typed")},
     passing AS (FROM judged QUALIFY 20 * sum(entries) OVER ({per}) <= count(*) OVER ({per})),
-    loaded AS ({fact_rows("passing")})"""
+    loaded AS ({fact_rows("passing", kept)})"""
 
 
 def latest(source: str) -> str:

@@ -146,6 +146,26 @@ SELECT if(booking_timestamp < TIMESTAMP '2024-07-01', 'archive', 'live') AS tier
     count(*) AS row_count, count(DISTINCT booking_id) AS distinct_bookings, {money("sum(total_amount)")} AS amount_sum
 FROM daily_bookings_fact GROUP BY ALL"""
 
+FULL_HISTORY_BY_MONTH = f"""
+SELECT stage, {BOOKING_MONTH} AS booking_month, count(*) AS row_count, count(DISTINCT booking_id) AS distinct_bookings,
+    {money(f"sum(total_amount) FILTER ({CONFIRMED})")} AS confirmed_revenue
+FROM (SELECT 'archived' AS stage, * FROM daily_bookings_fact UNION ALL SELECT 'merged', * FROM ({FACT_UPSERT_LATEST}))
+GROUP BY ALL"""
+
+_REFRESHED_DIMENSIONS = """
+    WITH properties_dim AS (FROM refreshed_properties), booking_channels_dim AS (FROM refreshed_channels)"""
+_ROWS_PER_BATCH = f"WITH {loaded('raw_bookings', kept='batch_date')} FROM loaded"
+
+RELOAD_AFTER_DIMENSION_REFRESH = f"""
+WITH refreshed_properties AS (SELECT * EXCLUDE (merge_action) FROM ({PROPERTIES_REFRESH})),
+refreshed_channels AS (SELECT * EXCLUDE (merge_action) FROM ({CHANNELS_REFRESH})),
+unchanged AS (({_ROWS_PER_BATCH}) INTERSECT ALL ({_REFRESHED_DIMENSIONS} FROM ({_ROWS_PER_BATCH})))
+SELECT batch_date, b.outcome AS outcome_before, a.outcome AS outcome_after,
+    b.quarantine_rows AS quarantine_before, a.quarantine_rows AS quarantine_after,
+    b.fact_rows AS fact_rows_before, a.fact_rows AS fact_rows_after,
+    (SELECT count(*) FROM unchanged u WHERE u.batch_date = b.batch_date) AS unchanged_rows
+FROM ({OUTPUTS_PER_BATCH}) b JOIN ({_REFRESHED_DIMENSIONS} FROM ({OUTPUTS_PER_BATCH})) a USING (batch_date)"""
+
 FACT_PARTITION_BY_DATE = "SELECT *, booking_timestamp::DATE AS booking_date FROM daily_bookings_fact"
 
 FACT_REMOVE_REPEATS = "SELECT *, count(*) AS copies FROM daily_bookings_fact GROUP BY ALL"

@@ -1,15 +1,21 @@
-"""The circuit breaker's verdict on each load, and the ledger that keeps one row per verdict."""
+"""What became of each load, and the ledger that keeps one row for every time that a load ran."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayledger.operators.ordered import top_per_group
 from stayledger.session import local_frame
 from stayledger.sources.warehouse import LEDGER, Warehouse
 
+LOADED, HALTED, FAILED = "loaded", "halted", "failed"
+
 
 @dataclass(frozen=True)
 class LoadOutcome:
-    """The counts of one load and the circuit breaker's verdict on them."""
+    """The counts of one load and the circuit breaker's verdict on them, or the ``error`` that it failed with."""
 
     load_id: str
     threshold: float
@@ -18,6 +24,7 @@ class LoadOutcome:
     bad_entries: int = 0
     accepted_rows: int = 0
     enriched_rows: int = 0
+    error: str | None = None
 
     @property
     def bad_ratio(self) -> float | None:
@@ -31,8 +38,10 @@ class LoadOutcome:
 
     @property
     def outcome(self) -> str:
-        """``halted`` or ``loaded``."""
-        return "halted" if self.halted else "loaded"
+        """``loaded``, ``halted`` or ``failed``. Only a failed load is run again unasked."""
+        if self.error:
+            return FAILED
+        return HALTED if self.halted else LOADED
 
     @property
     def loaded_rows(self) -> int:
@@ -42,6 +51,8 @@ class LoadOutcome:
     @property
     def message(self) -> str:
         """One line for an operator's alert."""
+        if self.error:
+            return f"Load {self.load_id} failed after {self.attempts} attempts: {self.error}"
         return (
             f"Load {self.load_id} {self.outcome}: {self.bad_entries} bad entries in {self.total_rows} rows, "
             f"ratio {self.bad_ratio or 0:.4f} against threshold {self.threshold:g}; "
@@ -63,17 +74,28 @@ def raise_if_halted(outcomes: Iterable[LoadOutcome]) -> None:
         raise LoadHaltedError(halted)
 
 
-def finished_loads(warehouse: Warehouse) -> dict[str, LoadOutcome]:
-    """The ledger by load id. A load that halted and was let through later counts as loaded."""
-    if not (commits := warehouse.ledger.commits()):
+def verdicts(warehouse: Warehouse) -> DataFrame:
+    """The latest row of the ledger for each finished load. Failures finish nothing."""
+    return top_per_group(warehouse.ledger.read().where(F.col("outcome") != FAILED), ["load_id"], [F.desc("entry")])
+
+
+def finished_loads(warehouse: Warehouse, among: Collection[str] | None = None) -> dict[str, LoadOutcome]:
+    """The :func:`verdicts` by load id, of all loads or of those ``among`` the given ones."""
+    if not warehouse.ledger.commits():
         return {}
-    ledger = warehouse.ledger.read(commits).select([field.name for field in fields(LoadOutcome)])
-    outcomes = [LoadOutcome(*row) for row in ledger.collect()]
-    return {outcome.load_id: outcome for outcome in sorted(outcomes, key=lambda outcome: not outcome.halted)}
+    chosen = verdicts(warehouse).where(F.lit(True) if among is None else F.col("load_id").isin(sorted(among)))
+    return {outcome.load_id: outcome for outcome in outcomes_in(chosen)}
+
+
+def outcomes_in(ledger: DataFrame) -> Iterator[LoadOutcome]:
+    """Rows of the ledger in the order in which they were recorded."""
+    rows = ledger.select("entry", *(field.name for field in fields(LoadOutcome))).collect()
+    return (LoadOutcome(*values) for _, *values in sorted(rows, key=lambda row: (row.entry or 0, row.load_id)))
 
 
 def record_loads(warehouse: Warehouse, outcomes: Sequence[LoadOutcome]) -> None:
-    """Add ``outcomes`` to the ledger in one write, which finishes their loads."""
+    """Add ``outcomes`` to the ledger in one write. Earlier rows, and so earlier failures, stay on record."""
     if outcomes:
-        records = [{name: getattr(outcome, name) for name in LEDGER.names} for outcome in outcomes]
+        entry = {"entry": len(warehouse.ledger.history()) + 1}
+        records = [{name: getattr(one, name) for name in LEDGER.names if name not in entry} | entry for one in outcomes]
         warehouse.ledger.append(local_frame(warehouse.spark, records, LEDGER).coalesce(1))

@@ -8,14 +8,16 @@ import logging
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger import cli
 from stayledger.analytics.reports import channel_mix
+from stayledger.operators.dimensions import Dimension
 from stayledger.plans import dimension_loads, export_catalog, maintenance, recovery_drill
 from stayledger.plans.daily_summary import refresh_daily_summary
-from stayledger.plans.ledger import LoadHaltedError, LoadOutcome, finished_loads
+from stayledger.plans.file_loads import load_dates
+from stayledger.plans.ledger import LOADED, LoadHaltedError, finished_loads, verdicts
 from stayledger.plans.load import Loader
 from stayledger.plans.replay import replay_quarantine
 from stayledger.plans.reporting import save_reports
@@ -25,12 +27,22 @@ from stayledger.sources.dataset import Dataset
 from stayledger.sources.exports import export_lines, parse_exports
 from stayledger.sources.landing import ParquetLanding
 from stayledger.sources.parquet import spread
+from stayledger.sources.sql_catalog import HISTORY_VIEW, publish_schema
+from stayledger.sources.table import Table
 from stayledger.sources.warehouse import NO_LOAD, Warehouse
 
 log = logging.getLogger(__name__)
 
 STRICT_THRESHOLD = 0.01
 ARCHIVE_CUTOFF = datetime(2024, 7, 1)
+RECENT_CUTOFF = datetime(2025, 2, 1)
+
+_MONTHLY_FIGURES = """
+    SELECT :stage AS stage, trunc(CAST(booking_timestamp AS DATE), 'month') AS booking_month,
+        count(*) AS row_count, count(DISTINCT booking_id) AS distinct_bookings,
+        CAST(coalesce(sum(total_amount) FILTER (WHERE upper(trim(booking_status)) = 'CONFIRMED'), 0) AS DECIMAL(38, 2))
+            AS confirmed_revenue
+    FROM IDENTIFIER(:history) GROUP BY booking_month"""
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +107,7 @@ def daily_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     _load_batches(data, warehouse)
     figures = ["total_rows", "bad_entries", "accepted_rows", "bad_ratio", "outcome", "loaded_rows"]
-    return warehouse.ledger.read().select(F.col("load_id").alias("batch_date"), *figures)
+    return warehouse.ledger.read().select(_batch_date(), *figures)
 
 
 def newest_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +116,7 @@ def newest_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = ParquetLanding(spark, scratch_path(spark, "landing"))
     fact, raw = spread(data.fact()), spread(data.raw_bookings())
     concurrently(spark, lambda: warehouse.append_fact(fact), lambda: landing.deliver(raw))
-    Loader(warehouse, data.dimensions()).load_batches(landing.read_newest())
+    load_dates(Loader(warehouse, data.dimensions()), landing, landing.batch_dates()[-1:])
     return warehouse.read_fact()
 
 
@@ -122,7 +134,46 @@ def load_retry_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     raw = spread(data.raw_bookings(), reused=True)
     recovery_drill.load_with_forced_stops(Loader(warehouse, data.dimensions()), raw)
-    return recovery_drill.audit_outputs(warehouse).withColumnRenamed("load_id", "batch_date")
+    figures = ["outcome", "quarantine_rows", "fact_rows", "fact_amount", "attempts"]
+    return recovery_drill.audit_outputs(warehouse, verdicts(warehouse)).select(_batch_date(), *figures)
+
+
+def failed_load_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the load twice, the first time with a lasting fault in one batch, and show what each start recorded."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    raw, loader = spread(data.raw_bookings(), reused=True), Loader(warehouse, data.dimensions())
+    recovery_drill.load_with_lasting_fault(loader, raw)
+    recorded = warehouse.ledger.commits()
+    first = recovery_drill.audit_outputs(warehouse, warehouse.ledger.read(recorded))
+    loader.load_batches(raw)
+    second = recovery_drill.audit_outputs(warehouse, warehouse.ledger.read(warehouse.ledger.commits()[len(recorded) :]))
+    starts = first.withColumn("start_no", F.lit(1)).union(second.withColumn("start_no", F.lit(2)))
+    error = F.when(F.col("outcome") != LOADED, F.col("message")).alias("error_message")
+    return starts.select("start_no", _batch_date(), "outcome", "attempts", "quarantine_rows", "fact_rows", error)
+
+
+def reload_after_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches, refresh both dimensions, reload the batches, and compare each one's outputs."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    raw = spread(data.raw_bookings(), reused=True)
+
+    def outputs(when: str) -> DataFrame:
+        measured = recovery_drill.audit_outputs(warehouse, verdicts(warehouse).select("load_id", "outcome"))
+        return measured.drop("fact_amount").toDF("load_id", f"outcome_{when}", f"quarantine_{when}", f"fact_rows_{when}")
+
+    def refresh(table: Table, stored: Dimension, lines: DataFrame) -> None:
+        table.replace(stored.rows)
+        dimension_loads.refresh_dimension(warehouse, table, lines)
+
+    Loader(warehouse, data.dimensions()).load_batches(raw)
+    before, earlier_rows = outputs("before"), warehouse.fact.read()
+    refresh(warehouse.properties, data.dimensions().properties, data.property_lines())
+    refresh(warehouse.channels, data.dimensions().channels, data.channel_lines())
+    Loader(warehouse, warehouse.dimensions(), reload=True).load_batches(raw)
+    unchanged = earlier_rows.intersectAll(warehouse.fact.read()).groupBy("load_id").count()
+    figures = [f"{name}_{when}" for name in ("outcome", "quarantine", "fact_rows") for when in ("before", "after")]
+    compared = before.join(outputs("after"), "load_id").join(unchanged, "load_id", "left")
+    return compared.select(_batch_date(), *figures, F.coalesce("count", F.lit(0)).alias("unchanged_rows"))
 
 
 def load_then_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +211,21 @@ def fact_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.tier_summary(maintenance.full_history(warehouse))
 
 
+def full_history_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures as SQL users get them from the whole history, after archiving and again after a merge."""
+    data, warehouse = _with_stored_fact(spark, data_dir)
+    schema_name = f"bookings_{uuid.uuid4().hex}"
+
+    def monthly_figures(stage: str) -> DataFrame:
+        publish_schema(warehouse, schema_name)
+        return checkpointed(spark.sql(_MONTHLY_FIGURES, {"stage": stage, "history": f"{schema_name}.{HISTORY_VIEW}"}))
+
+    maintenance.archive_before(warehouse, RECENT_CUTOFF)
+    archived = monthly_figures("archived")
+    _load_batches(data, warehouse, merge=True)
+    return archived.union(monthly_figures("merged"))
+
+
 def fact_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table in one sorted folder per booking date, and read it back."""
     return maintenance.store_by_date(Dataset(spark, data_dir).fact(), Warehouse.scratch(spark))
@@ -176,6 +242,10 @@ def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_reports(Dataset(spark, data_dir).fact(), Warehouse.scratch(spark))
 
 
+def _batch_date() -> Column:
+    return F.col("load_id").alias("batch_date")
+
+
 def _with_stored_fact(spark: SparkSession, data_dir: str) -> tuple[Dataset, Warehouse]:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     warehouse.append_fact(spread(data.fact()))
@@ -201,7 +271,7 @@ def _command_line_load(data: Dataset, *options: str) -> DataFrame:
     ]
     arguments = cli.parse_arguments(command_line)
     exit_status = cli.run(data.spark, arguments)
-    outcome = next(iter(finished_loads(warehouse).values()), LoadOutcome(arguments.job_name, arguments.threshold))
+    (outcome,) = finished_loads(warehouse).values()
     quarantine_rows = F.count("*")
     return warehouse.quarantine.read().agg(
         F.lit(outcome.threshold).cast("decimal(3,2)").alias("threshold"),

@@ -7,8 +7,7 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PATH_SEPARATOR = "\0\n"
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def literal_path(path: str) -> str:
@@ -19,12 +18,7 @@ def literal_path(path: str) -> str:
 def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob, sorted."""
     files, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    if not (matches := files.globStatus(path)):
-        return []
-    # Joined in the JVM, the paths come over in one call instead of two each.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(matches))
-    return sorted(hadoop.util.StringUtils.join(_PATH_SEPARATOR, paths).split(_PATH_SEPARATOR))
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
 def require_folder(spark: SparkSession, folder: str) -> None:
@@ -37,7 +31,7 @@ def require_folder(spark: SparkSession, folder: str) -> None:
 def partition_value(folder: str) -> str:
     """The text that a ``column=value`` folder stands for."""
     value = folder.rpartition("=")[2]
-    return "" if value == _EMPTY_PARTITION else unquote(value)
+    return "" if value == EMPTY_PARTITION else unquote(value)
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:

@@ -26,14 +26,18 @@ LEDGER = schema_of(
     outcome=TEXT,
     loaded_rows=BIGINT,
     attempts=INT,
+    error=TEXT,
+    message=TEXT,
+    entry=BIGINT,
 )
+LOAD_FILES = schema_of(file=TEXT, batch_date=TEXT, delivery=INT, load_id=TEXT)
 
 # The load_id of rows that were imported from elsewhere or rewritten by a repair.
 NO_LOAD = "none"
 
 
 class Warehouse:
-    """A star schema with its quarantine and its ledger of loads.
+    """A star schema with its quarantine, its ledger of loads and the list of the files that each load covers.
 
     Fact and quarantine rows carry the ``load_id`` that traces them to their load. Fact rows lie in a folder
     per booking month, so that jobs about a few dates skip the rest of the history.
@@ -49,6 +53,7 @@ class Warehouse:
         self.fact = self.table("daily_bookings_fact", stored_fact, "booking_month")
         self.archive = replace(self.fact, path=f"{root}/daily_bookings_archive", follows=self.fact)
         self.ledger = self.table("load_ledger", LEDGER)
+        self.load_files = self.table("load_files", LOAD_FILES)
         stored_entries = schema_of(*schemas.TYPED_BOOKINGS, load_id=TEXT)
         self.quarantine = Table(spark, quarantine_path or f"{root}/quarantine", stored_entries, file_format=CSV)
 
