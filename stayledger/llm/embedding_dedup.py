@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stayledger.llm.arrays import nest, owners_of, unnest
 from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, with_classes
 from stayledger.llm.multi_index import MultiIndex
-from stayledger.llm.tasks import collect_sample, ship_library
+from stayledger.llm.tasks import fit_on_sample, ship_library
 from stayledger.operators.joins import lookup_join
 from stayledger.session import checkpointed
 
@@ -64,10 +64,13 @@ class EmbeddingDedup:
         if commonest is None:
             return MultiIndex(np.zeros((2, 1, 1)))
         length, count = commonest
-        usual = nodes.where(F.size("embedding") == length)
-        sample = collect_sample(usual, self.max_sample, "embedding", "embedding", population=F.lit(count))
         centroids = math.ceil(math.sqrt(count / self.cell_vectors))
-        return MultiIndex.fit(_matrix(sample["embedding"]), centroids, self.threshold, self.target_recall)
+
+        def fit(sample: pa.Table) -> MultiIndex:
+            return MultiIndex.fit(_matrix(sample["embedding"]), centroids, self.threshold, self.target_recall)
+
+        usual = nodes.where(F.size("embedding") == length)
+        return fit_on_sample(fit, usual, self.max_sample, "embedding", "embedding", population=F.lit(count))
 
     def _tiles(self, indexed: DataFrame) -> DataFrame:
         """Each vector as a resident of one block and a visitor of several. A tile pairs a slice of each kind."""

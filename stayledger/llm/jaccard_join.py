@@ -25,10 +25,9 @@ from stayledger.llm.arrays import nest, offsets_of, spans, unnest
 from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, with_classes
 from stayledger.llm.prefix_tree import PrefixTree
 from stayledger.llm.shingles import HASH_BITS, shingle_sets
-from stayledger.llm.tasks import text_function, whole_text
+from stayledger.llm.tasks import settled, text_function, whole_text
 from stayledger.operators.joins import fits_broadcast, lookup_join, salted_join
 from stayledger.operators.skew import HotKeys
-from stayledger.session import checkpointed
 
 # Step 1 counts this many times the share of shingles that a text must have to itself to be set aside.
 _SCREENING_MARGIN = 1.7
@@ -81,7 +80,7 @@ class JaccardJoin:
     def _join(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         texts = documents.select("doc_id", _node(), "text")
         count = text_function(texts.sparkSession, lambda batch: pa.array(shingle_sets(batch, self.width)[1]), "long")
-        members = checkpointed(texts.select("doc_id", "node", count("text").alias("n_shingles")))
+        members = settled(texts.select("doc_id", "node", count("text").alias("n_shingles")))
         nodes = (
             members.where(F.col("n_shingles") > 0)
             .groupBy("node")
@@ -112,7 +111,7 @@ class JaccardJoin:
             .count()
         )
         undecided = nodes.join(private, "node", "left").where(F.coalesce("count", F.lit(0)) < self._prefix_length)
-        return checkpointed(undecided.select("node", "copies", "n_shingles"))
+        return settled(undecided.select("node", "copies", "n_shingles"))
 
     def _ordered_sets(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
         """Per node its shared shingles as ``tokens``, rarest first, and the ``blocks`` of those in its prefix.
@@ -121,12 +120,12 @@ class JaccardJoin:
         before all of them, so they only shorten the prefix.
         """
         distinct = lookup_join(texts.select("node", "text"), nodes.select("node"), ["node"]).dropDuplicates(["node"])
-        sets = checkpointed(distinct.select("node", self._shingles(distinct).alias("shingles")))
+        sets = settled(distinct.select("node", self._shingles(distinct).alias("shingles")))
         postings = sets.select("node", F.explode("shingles").alias("shingle"))
         frequencies = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("block"))
         token = F.shiftleft(F.floor(3 * F.log2("holders")), HASH_BITS) + F.col("shingle")
         shared_prefix = (self._prefix_length - F.col("n_shingles") + F.size("shared")).cast("int")
-        return checkpointed(
+        return settled(
             salted_join(postings, frequencies.where(F.col("holders") > 1), HotKeys.find(postings, ["shingle"]))
             .groupBy("node")
             .agg(F.sort_array(F.collect_list(F.struct(token.alias("token"), "block"))).alias("shared"))
@@ -143,7 +142,7 @@ class JaccardJoin:
         slices = F.least(F.ceil(weight / self.tile_tokens), F.count("*"))
         blocks = placed.groupBy("block").agg(slices.alias("slices"), F.count("*").alias("sets"))
         return (
-            lookup_join(placed, checkpointed(blocks.where(F.col("sets") > 1).drop("sets")), ["block"])
+            lookup_join(placed, settled(blocks.where(F.col("sets") > 1).drop("sets")), ["block"])
             .withColumn("slice", F.pmod("node", "slices"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
             .withColumns({"stored_slice": F.least("slice", "other"), "probing_slice": F.greatest("slice", "other")})

@@ -6,6 +6,7 @@ texts are scored where they lie, without a shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stayledger.llm.arrays import changes, distinct_counts, nest, owners_of, unnest
 from stayledger.llm.characters import Kind, code_points, kinds
 from stayledger.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
-from stayledger.llm.tasks import collect_sample, ship_library, text_function, text_slices, whole_text
+from stayledger.llm.tasks import fit_on_sample, ship_library, text_function, text_slices, whole_text
 
 UNDETERMINED = "und"
 
@@ -66,18 +67,11 @@ def train_language_model(documents: DataFrame, *, max_examples: int = 6000, lear
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values.")
     if not sizes:
         return LanguageModel((), np.ones(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32), 1.0)
-    languages = tuple(sizes)
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled)))).astype(np.float32)
-    counts, labels, held_back = _examples(labelled, sizes, max_examples)
-    rows = _tf_idf(counts, idf)
-    usable = rows.lengths > 0
-
-    def fit(chosen: np.ndarray) -> np.ndarray:
-        return learner.fit(rows.take(np.flatnonzero(chosen)), labels[chosen], len(languages), FEATURES)
-
-    unseen = np.flatnonzero(usable & held_back)
-    temperature = fit_temperature(rows.take(unseen).scores(fit(usable & ~held_back)), labels[unseen])
-    return LanguageModel(languages, idf, fit(usable), temperature)
+    label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
+    population = F.lit([size * len(sizes) for size in sizes.values()])[label]
+    fit, columns = partial(_fit, tuple(sizes), idf, learner), [label.alias("label"), *_counted_views(labelled)]
+    return fit_on_sample(fit, labelled, max_examples, "doc_id", *columns, population=population)
 
 
 def predicted_language(documents: DataFrame, model: LanguageModel) -> Column:
@@ -142,8 +136,8 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"feature": seen, "texts": totals[seen]})
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], limit: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The n-gram counts of sampled texts and their excerpts, their labels, and whether they are held back."""
+def _counted_views(labelled: DataFrame) -> list[Column]:
+    """The n-gram counts of a text, and of each of its excerpts."""
 
     def as_lists(texts: pa.Array) -> pa.StructArray:
         features, counts, lengths = ngram_counts(texts)
@@ -155,13 +149,19 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], limit: int) -> tuple[S
 
     count = text_function(labelled.sparkSession, as_lists, "features array<int>, counts array<float>")
     views = [F.col("text"), *map(excerpt, _EXCERPT_CHARACTERS)]
-    label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-    population = F.lit([size * len(sizes) for size in sizes.values()])[label]
-    counted = [count(view).alias(f"view_{number}") for number, view in enumerate(views)]
-    sample = collect_sample(labelled, limit, "doc_id", label.alias("label"), *counted, population=population)
+    return [count(view).alias(f"view_{number}") for number, view in enumerate(views)]
+
 
-    stacked = pa.concat_arrays([column.combine_chunks() for column in sample.columns[1:]])
+def _fit(languages: tuple[str, ...], idf: np.ndarray, learner: Ftrl, sample: pa.Table) -> LanguageModel:
+    views = sample.drop_columns("label").columns
+    stacked = pa.concat_arrays([view.combine_chunks() for view in views])
     (features, lengths), (counts, _) = unnest(stacked.field("features")), unnest(stacked.field("counts"))
-    held_back = np.arange(1, len(sample) + 1) % _CALIBRATION_EVERY == 0
-    labels = sample["label"].to_numpy()
-    return SparseRows(features, counts, lengths), np.tile(labels, len(views)), np.tile(held_back, len(views))
+    rows, labels = _tf_idf(SparseRows(features, counts, lengths), idf), np.tile(sample["label"].to_numpy(), len(views))
+    usable, held_back = lengths > 0, np.tile(np.arange(1, len(sample) + 1) % _CALIBRATION_EVERY == 0, len(views))
+
+    def weights(chosen: np.ndarray) -> np.ndarray:
+        return learner.fit(rows.take(np.flatnonzero(chosen)), labels[chosen], len(languages), FEATURES)
+
+    unseen = np.flatnonzero(usable & held_back)
+    temperature = fit_temperature(rows.take(unseen).scores(weights(usable & ~held_back)), labels[unseen])
+    return LanguageModel(languages, idf, weights(usable), temperature)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.llm.tasks import settled
 from stayledger.operators.graphs import find_roots
 from stayledger.operators.joins import fits_broadcast, lookup_join
 from stayledger.session import checkpointed
@@ -65,7 +66,7 @@ def link_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     ``nodes`` gives each node's number of ``copies`` and their smallest id, ``first_id``. A component is named
     after the smallest of those ids, and exactly one of its nodes, which holds that id, leads it.
     """
-    tallies = checkpointed(tallies.hint("rebalance", "node"))
+    tallies = settled(tallies.hint("rebalance", "node"))
     linked = checkpointed(
         nodes.join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stayledger.llm.arrays import distinct_counts, nest, owners_of, unnest
 from stayledger.llm.boosting import Booster, Forest
 from stayledger.llm.characters import Kind, code_points, kinds
-from stayledger.llm.tasks import collect_sample, text_function
+from stayledger.llm.tasks import fit_on_sample, text_function
 
 _SENTENCE_ENDS = list(".!?\"'”»。！？")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -26,11 +26,13 @@ def train_quality_model(examples: DataFrame, *, max_examples: int = 40_000, boos
         rows = _feature_rows(texts)
         return nest(rows.ravel(), np.full(*rows.shape))
 
+    def fit(sample: pa.Table) -> Forest:
+        width = len(text_statistics(pa.array([], pa.string())))
+        return booster.fit(unnest(sample["statistics"])[0].reshape(-1, width), sample["quality"].to_numpy())
+
     statistics = text_function(examples.sparkSession, as_lists, "array<double>")("text").alias("statistics")
     labelled = examples.where(F.col("quality").isNotNull())
-    sample = collect_sample(labelled, max_examples, "doc_id", F.col("quality").cast("double"), statistics)
-    width = len(text_statistics(pa.array([], pa.string())))
-    return booster.fit(unnest(sample["statistics"])[0].reshape(-1, width), sample["quality"].to_numpy())
+    return fit_on_sample(fit, labelled, max_examples, "doc_id", F.col("quality").cast("double"), statistics)
 
 
 def quality_score(documents: DataFrame, model: Forest) -> Column:

@@ -1,10 +1,12 @@
 """What the corpus operators need to run Python on executors and to fit models on bounded samples."""
 
 import io
+import pickle
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -13,19 +15,30 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from stayledger.session import scratch_path
+from stayledger.session import checkpointed, scratch_path
 from stayledger.sources.folders import write_note
 
 SLICE_ROWS = 1 << 12
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 _DRAWS = 1 << 52
 _supplied: WeakSet[SparkContext] = WeakSet()
 
+Model = TypeVar("Model")
+
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, including those that join later."""
+    """Make this library importable on the executors, including those that join later.
+
+    Spark's usual batches of 10,000 rows are large where rows are whole documents, so unless the session says
+    otherwise, they are bounded in bytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, packed = Path(__file__).parents[1], io.BytesIO()
@@ -68,15 +81,35 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def collect_sample(
-    rows: DataFrame, limit: int, key: Column | str, *columns: Column | str, population: Column | None = None
-) -> pa.Table:
-    """``columns`` of at most ``limit`` rows, drawn and ordered by a hash of ``key``, so every run draws the same.
+def fit_on_sample(
+    fit: Callable[[pa.Table], Model],
+    rows: DataFrame,
+    limit: int,
+    key: Column | str,
+    *columns: Column | str,
+    population: Column | None = None,
+) -> Model:
+    """``fit`` on the ``columns`` of at most ``limit`` rows. It runs in a task, so only the model is collected.
 
-    The columns are computed for the drawn rows only. A row's chance is ``limit / population``, which by default
-    is the number of rows.
+    Rows are drawn and ordered by a hash of ``key``, so every run draws the same, and the columns are computed for
+    the drawn rows only. A row's chance is ``limit / population``, which by default is the number of rows.
     """
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(received)))]})
+
+    ship_library(rows.sparkSession)
     population = F.lit(rows.count()) if population is None else population
     place = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS * population
     drawn = rows.where(place < limit).select(place.alias("_place"), *columns)
-    return drawn.orderBy("_place").limit(limit).toArrow().drop_columns("_place")
+    sample = drawn.orderBy("_place").limit(limit).drop("_place").coalesce(1)
+    fitted = sample.mapInArrow(fit_in_task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(to_arrow_schema(sample.schema).empty_table())
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and give back at once the disk space of the shuffles that made them."""
+    stored = checkpointed(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored

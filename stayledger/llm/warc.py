@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayledger.llm import warc_format
 from stayledger.llm.blobs import write_blobs
-from stayledger.llm.tasks import SLICE_BYTES, collect_sample, ship_library, whole_text
+from stayledger.llm.tasks import SLICE_BYTES, fit_on_sample, ship_library, whole_text
 from stayledger.operators.joins import lookup_join
 from stayledger.session import checkpointed
 from stayledger.sources.folders import literal_path, move_folder
@@ -63,7 +63,8 @@ class WarcWriter:
         spark = pages.sparkSession
         ship_library(spark)
         responses = _as_responses(pages, captured_at or datetime.now(UTC))
-        dictionary = self._train_dictionary(responses)
+        starts = responses.withColumn("payload", F.substring("payload", 1, _SAMPLED_PAYLOAD_BYTES))
+        dictionary = fit_on_sample(self._train_dictionary, starts, self.max_sample, F.struct("page_id", "url"), "*")
         archives = self._with_revisits(responses).mapInArrow(lambda rows: self._pack(rows, dictionary), "content binary")
         written = write_blobs(archives, folder, warc_format.skippable_frame(warc_format.PADDING_MAGIC))
         named = {path: path.removesuffix(".txt") + SUFFIX for path in written}
@@ -71,9 +72,7 @@ class WarcWriter:
             move_folder(spark, path, name)
         return list(named.values())
 
-    def _train_dictionary(self, responses: DataFrame) -> bytes:
-        starts = responses.withColumn("payload", F.substring("payload", 1, _SAMPLED_PAYLOAD_BYTES))
-        sample = collect_sample(starts, self.max_sample, F.struct("page_id", "url"), *starts.columns)
+    def _train_dictionary(self, sample: pa.Table) -> bytes:
         records = [warc_format.render_record(record) for record in sample.to_pylist()] or [b"WARC/1.1\r\nWARC-Type: "]
         # The trainer refuses a handful of records, but takes them repeated.
         repeated = records * (_LEAST_TRAINING_RECORDS // len(records) + 1)
