@@ -27,7 +27,7 @@ _REMEMBERED_PAIRS = 1 << 18
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens`` holds the bytes of each id, ``merges`` pairs of ids by priority, ``added`` the ids of fixed strings."""
+    """``tokens`` holds the bytes of each id, ``merges`` pairs of ids by priority, ``added`` the special strings."""
 
     tokens: list[bytes]
     merges: list[tuple[int, int]]

@@ -81,12 +81,13 @@ class Decontaminator:
     def _forms(self, benchmark: DataFrame) -> DataFrame:
         """Each item as literal words, as a template, and as the template of a copy whose case shows no names."""
         words, upper = F.col("written"), F.col("words")
+        variants = F.array(upper, template(words, upper), template(upper, upper))
         return checkpointed(
             benchmark.select("item_id", words_of(whole_text("text")).alias("written"))
             .distinct()
             .where(F.size(words) >= self.least_fixed_words)
             .withColumn("words", folded(words))
-            .withColumn("marks", F.explode(F.array_distinct(F.array(upper, template(words, upper), template(upper, upper)))))
+            .withColumn("marks", F.explode(F.array_distinct(variants)))
             .select(
                 F.xxhash64("item_id", "written", "marks").alias("form"),
                 F.least(F.size(upper), F.lit(self.window)).alias("width"),
@@ -106,7 +107,8 @@ class Decontaminator:
         widths = [row.width for row in forms.select(width).distinct().collect()] or [self.window]
 
         def slot_at(position: Column) -> Column:
-            return F.struct(position.alias("position"), marks[position].alias("kind"), F.col("words")[position].alias("value"))
+            kind, value = marks[position].alias("kind"), F.col("words")[position].alias("value")
+            return F.struct(position.alias("position"), kind, value)
 
         covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + width - 1))))
         slots = F.transform(F.filter("covered", lambda position: marks[position].isin(NUMBER, NAME, UNIT)), slot_at)

@@ -12,11 +12,11 @@ WITH rules (verdict, host, path) AS (
     VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
         ('allow', 'org', '/fr/')),
 urls AS (
-    SELECT row_number() OVER () AS position, page_id,
+    SELECT row_number() OVER () AS url_no, page_id,
         translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
     FROM pages)
 SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
 FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY position ORDER BY length(r.host || r.path) DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY url_no ORDER BY length(r.host || r.path) DESC) = 1"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import nest, owners_of, unnest
-from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, with_classes
+from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, nodes_of, with_classes
 from stayledger.llm.multi_index import MultiIndex
 from stayledger.llm.tasks import fit_on_sample, ship_library
 from stayledger.operators.joins import lookup_join
@@ -45,14 +45,10 @@ class EmbeddingDedup:
     tile_numbers: int = 1 << 20
 
     def classes(self, embeddings: DataFrame) -> DataFrame:
-        """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and whether it is ``kept``."""
+        """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``."""
         node = F.when(_has_direction(F.col("embedding")), F.xxhash64("embedding"))
         members = embeddings.select("vec_id", "embedding", node.alias("node"))
-        nodes = checkpointed(
-            members.where(F.col("node").isNotNull())
-            .groupBy("node")
-            .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"))
-        )
+        nodes = checkpointed(nodes_of(members.where(F.col("node").isNotNull()), "vec_id", "embedding"))
         tiles = self._tiles(_with_cells(nodes, self.fit_index(nodes))).groupBy("length", "block", "tile")
         tallies = tiles.applyInArrow(lambda tile: _verify_tile(tile, self.threshold), TALLY_SCHEMA)
         found = with_classes(members.drop("embedding"), link_classes(nodes, tallies), "vec_id")
@@ -60,8 +56,8 @@ class EmbeddingDedup:
 
     def fit_index(self, nodes: DataFrame) -> MultiIndex:
         """An index for the distinct ``embedding`` values of ``nodes``, fitted on those of the commonest length."""
-        commonest = nodes.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-        if commonest is None:
+        lengths = nodes.groupBy(F.size("embedding").alias("length")).count()
+        if (commonest := lengths.orderBy(F.desc("count"), "length").first()) is None:
             return MultiIndex(np.zeros((2, 1, 1)))
         length, count = commonest
         centroids = math.ceil(math.sqrt(count / self.cell_vectors))

@@ -19,13 +19,9 @@ from stayledger.llm.urls import host_of
 from stayledger.operators.joins import lookup_join
 from stayledger.session import checkpointed
 
-_OUTLINE = pa.struct(
-    {
-        "layout": pa.int64(),
-        "nodes": pa.list_(pa.struct({"node": pa.int64(), "parent": pa.int32(), "role": pa.int8(), "style": pa.int64()})),
-        "blocks": pa.list_(pa.struct({"node": pa.int64(), "text": pa.string(), "linked": pa.int32()})),
-    }
-)
+_NODE = pa.struct({"node": pa.int64(), "parent": pa.int32(), "role": pa.int8(), "style": pa.int64()})
+_BLOCK = pa.struct({"node": pa.int64(), "text": pa.string(), "linked": pa.int32()})
+_OUTLINE = pa.struct({"layout": pa.int64(), "nodes": pa.list_(_NODE), "blocks": pa.list_(_BLOCK)})
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -55,7 +51,10 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def site_style_trees(outlines: DataFrame) -> DataFrame:
-    """One row per ``site`` and ``node``, with the figures of a :class:`stayledger.llm.style_tree.StyleNode`."""
+    """One row per ``site`` and ``node``, with the figures of a :class:`stayledger.llm.style_tree.StyleNode`.
+
+    Entropies are to the base of the node's number of pages. A block on ``n`` of them has the entropy ``log n``.
+    """
     pages, uses, length = F.col("pages"), F.col("uses"), F.col("length")
     presentations = (
         outlines.select("site", F.inline("nodes"))
@@ -71,17 +70,22 @@ def site_style_trees(outlines: DataFrame) -> DataFrame:
         .groupBy("site", "node", "text")
         .agg(F.count("*").alias("uses"), F.sum(length).alias("length"), F.sum("linked").alias("linked"))
         .groupBy("site", "node")
-        .agg(F.sum(length).alias("length"), F.sum(plain).alias("plain"), F.sum(plain * F.ln(uses)).alias("text_sameness"))
+        .agg(
+            F.sum(length).alias("length"),
+            F.sum(plain).alias("plain"),
+            F.sum(plain * F.ln(uses)).alias("text_sameness"),
+        )
     )
 
     def to_base_pages(sameness: str) -> Column:
         return F.coalesce(F.try_divide(sameness, F.ln(pages)), F.lit(0))
 
+    content = (F.col("plain") - to_base_pages("text_sameness")) / length
     return checkpointed(
         presentations.join(contents, ["site", "node"], "left").select(
             *("site", "node", "styles"),
             (1 - to_base_pages("style_sameness") / pages).alias("presentation"),
-            F.greatest(F.round((F.col("plain") - to_base_pages("text_sameness")) / length, 6), F.lit(0)).alias("content"),
+            F.greatest(F.round(content, 6), F.lit(0)).alias("content"),
             F.coalesce(F.col("plain") / pages, F.lit(0)).alias("characters"),
         )
     )

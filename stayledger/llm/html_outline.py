@@ -115,10 +115,14 @@ class _Page:
         return Outline(_hash(str([*self._nodes])), nodes, self._blocks)
 
     def _start_inline(self, tag: str, attributes: str) -> None:
-        """Inline furniture, such as a button, loses its text without breaking the sentence around it."""
-        if tag in ("img", "input", "link", "meta", "source", "wbr") or attributes.endswith("/"):
+        """Inline furniture, such as a button, loses its text without breaking the sentence around it.
+
+        A telling name is not enough for a link, or in a listing, where "comment" names a part of the code.
+        """
+        if tag in ("img", "input", "link", "meta", "source", "wbr", "html", "body") or attributes.endswith("/"):
             return
-        if tag in self._muting[:1] or not self._muting and describe_element(tag, attributes)[1] >= Role.SUSPECT:
+        least_role = Role.FURNITURE if tag == "a" or self._open_tags["pre"] else Role.SUSPECT
+        if tag in self._muting[:1] or not self._muting and describe_element(tag, attributes)[1] >= least_role:
             self._muting.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes

@@ -19,7 +19,8 @@ class Role(IntEnum):
 
 
 # The HTML elements that hold running text, those that make up a table, and all that start a new block of text.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre figcaption caption summary".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("p li dd dt blockquote pre figcaption caption summary".split())
 TABLE_TAGS = frozenset("thead tbody tfoot tr th td".split())
 BLOCK_TAGS = PROSE_TAGS | TABLE_TAGS | frozenset(
     """address article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol
@@ -50,8 +51,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 def describe_element(tag: str, attribute_text: str) -> tuple[str, Role]:
     """A signature that is the same for this element on all pages of its site, and its role."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    names = f"{attributes.get('class', '')} {'' if tag.startswith('h') and tag in PROSE_TAGS else attributes.get('id', '')}"
-    telling = " ".join(name for name in names.split() if not _DESCRIPTIVE.match(name))
+    # The id of a heading repeats its text, and says nothing about its role.
+    names = attributes.get("class", "").split() + ([] if tag in HEADING_TAGS else [attributes.get("id", "")])
+    telling = " ".join(name for name in names if not _DESCRIPTIVE.match(name))
     words = [word.lower() for word in _NAME_WORD.findall(telling)]
     role = _role(tag, attributes, words)
     return " ".join([tag, role.name, *words]), role

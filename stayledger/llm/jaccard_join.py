@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import nest, offsets_of, spans, unnest
-from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, with_classes
+from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, nodes_of, with_classes
 from stayledger.llm.prefix_tree import PrefixTree
 from stayledger.llm.shingles import HASH_BITS, shingle_sets
 from stayledger.llm.tasks import settled, text_function, whole_text
@@ -81,14 +81,11 @@ class JaccardJoin:
         texts = documents.select("doc_id", _node(), "text")
         count = text_function(texts.sparkSession, lambda batch: pa.array(shingle_sets(batch, self.width)[1]), "long")
         members = settled(texts.select("doc_id", "node", count("text").alias("n_shingles")))
-        nodes = (
-            members.where(F.col("n_shingles") > 0)
-            .groupBy("node")
-            .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
-        )
+        nodes = nodes_of(members.where(F.col("n_shingles") > 0), "doc_id", "n_shingles")
         ordered = self._ordered_sets(texts, self._screened(texts, nodes))
         tiles = self._tiles(ordered).groupBy("block", "stored_slice", "probing_slice")
-        return members, link_classes(nodes, tiles.applyInArrow(lambda tile: _join_tile(tile, self._ratio), TALLY_SCHEMA))
+        tallies = tiles.applyInArrow(lambda tile: _join_tile(tile, self._ratio), TALLY_SCHEMA)
+        return members, link_classes(nodes, tallies)
 
     def _shingles(self, texts: DataFrame, share: float = 1.0) -> Column:
         def as_lists(batch: pa.Array) -> pa.Array:

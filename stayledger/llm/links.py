@@ -60,11 +60,17 @@ class LinkTally:
                 self._roots = onward
 
 
+def nodes_of(members: DataFrame, id_column: str, content: str) -> DataFrame:
+    """Per ``node`` of ``members``: its number of ``copies``, their ``first_id``, and the ``content`` they share."""
+    figures = F.count("*").alias("copies"), F.min(id_column).alias("first_id")
+    return members.groupBy("node").agg(*figures, F.first(content).alias(content))
+
+
 def link_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """``n_links``, ``component_id`` and ``leads`` for every ``node`` that has a copy or a link.
 
-    ``nodes`` gives each node's number of ``copies`` and their smallest id, ``first_id``. A component is named
-    after the smallest of those ids, and exactly one of its nodes, which holds that id, leads it.
+    A component is named after the smallest ``first_id`` of its ``nodes``, and exactly one of them, which holds that
+    id, leads it.
     """
     tallies = settled(tallies.hint("rebalance", "node"))
     linked = checkpointed(

@@ -49,9 +49,10 @@ def template(words: Column, folded_words: Column) -> Column:
     """``folded_words`` with a typed placeholder for each slot. A name is a capital followed by small letters."""
 
     def mark(word: Column, upper: Column) -> Column:
-        listed = F.when(upper.isin(NUMBER_WORDS), NUMBER).when(upper.isin(UNITS), UNIT).when(upper.isin(PRONOUNS), PRONOUN)
+        quantity = F.when(upper.isin(NUMBER_WORDS), NUMBER).when(upper.isin(UNITS), UNIT)
+        listed = quantity.when(upper.isin(PRONOUNS), PRONOUN).otherwise(upper)
         return (
-            F.when(upper.isin(*NUMBER_WORDS, *UNITS, *PRONOUNS, *SENTENCE_OPENERS), listed.otherwise(upper))
+            F.when(upper.isin(*NUMBER_WORDS, *UNITS, *PRONOUNS, *SENTENCE_OPENERS), listed)
             .when(word == upper, F.when(upper.rlike(r"^\p{Nd}"), NUMBER).otherwise(upper))
             .when(word.startswith(F.substring(upper, 1, 1)), NAME)
             .otherwise(upper)

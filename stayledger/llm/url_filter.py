@@ -105,7 +105,8 @@ class UrlFilter:
 
         Where no rule fits, as with a null or malformed ``url``, the rule is null and the verdict is ``default``.
         """
-        best = text_function(pages.sparkSession, self._best_rules, "rule string, blocks boolean")(F.concat("host", "path"))
+        look_up = text_function(pages.sparkSession, self._best_rules, "rule string, blocks boolean")
+        best = look_up(F.concat("host", "path"))
         verdict = F.when(best["rule"].isNull(), default).when(best["blocks"], BLOCK).otherwise(ALLOW)
         parts = {"host": host_of("url"), "path": path_of("url")}
         return pages.withColumns(parts).withColumns({"rule": best["rule"], "verdict": verdict})

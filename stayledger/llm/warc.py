@@ -65,7 +65,8 @@ class WarcWriter:
         responses = _as_responses(pages, captured_at or datetime.now(UTC))
         starts = responses.withColumn("payload", F.substring("payload", 1, _SAMPLED_PAYLOAD_BYTES))
         dictionary = fit_on_sample(self._train_dictionary, starts, self.max_sample, F.struct("page_id", "url"), "*")
-        archives = self._with_revisits(responses).mapInArrow(lambda rows: self._pack(rows, dictionary), "content binary")
+        records = self._with_revisits(responses)
+        archives = records.mapInArrow(lambda rows: self._pack(rows, dictionary), "content binary")
         written = write_blobs(archives, folder, warc_format.skippable_frame(warc_format.PADDING_MAGIC))
         named = {path: path.removesuffix(".txt") + SUFFIX for path in written}
         for path, name in named.items():
@@ -80,10 +81,11 @@ class WarcWriter:
 
     def _with_revisits(self, responses: DataFrame) -> DataFrame:
         """Only digests are shuffled to find the repeated payloads, and only those are joined back."""
+        first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id"))
         originals = checkpointed(
             responses.where(F.col("payload_bytes") >= self.least_revisit_bytes)
             .groupBy("payload_digest")
-            .agg(F.min(F.struct(F.isnull("page_id"), "page_id", "record_id")).alias("first"), F.count("*").alias("pages"))
+            .agg(first.alias("first"), F.count("*").alias("pages"))
             .where(F.col("pages") > 1)
             .select("payload_digest", F.col("first.record_id").alias("first_record_id"))
         )
@@ -97,7 +99,8 @@ class WarcWriter:
         )
 
     def _pack(self, batches: Iterator[pa.RecordBatch], dictionary: bytes) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(self.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+        trained = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(self.level, trained, write_checksum=True)
         head = warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, dictionary)
         archive = bytearray(head)
         for batch in batches:
@@ -134,6 +137,7 @@ def resolve_revisits(records: DataFrame, **of_response: Column) -> DataFrame:
 def _as_responses(pages: DataFrame, captured_at: datetime) -> DataFrame:
     payload = whole_text("html").cast("binary")
     identity = F.md5(F.to_json(F.struct("page_id", "url", "payload_digest")))
+    name_based_uuid = F.regexp_replace(identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     return pages.select(
         "page_id",
         F.make_valid_utf8("url").alias("url"),
@@ -143,7 +147,7 @@ def _as_responses(pages: DataFrame, captured_at: datetime) -> DataFrame:
         F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
         F.lit("response").alias("record_type"),
         F.lit(None).cast("string").alias("original_record_id"),
-    ).withColumn("record_id", F.regexp_replace(identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"))
+    ).withColumn("record_id", name_based_uuid)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

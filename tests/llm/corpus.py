@@ -33,7 +33,8 @@ def words(random: Random, count: int, language: str = "north") -> list[str]:
 
 def prose(random: Random, sentences: int, language: str = "north") -> str:
     """Sentences with a capital and a full stop."""
-    return " ".join(" ".join(words(random, random.randint(4, 12), language)).capitalize() + "." for _ in range(sentences))
+    lengths = [random.randint(4, 12) for _ in range(sentences)]
+    return " ".join(" ".join(words(random, length, language)).capitalize() + "." for length in lengths)
 
 
 def smallest_reachable(neighbours: Sequence[Iterable[int]]) -> list[int]:

@@ -76,7 +76,8 @@ def test_the_query_gives_the_librarys_digests(spark, sample_dir, library):
         return len(ids), *(sha256(form.encode()).hexdigest() for form in forms)
 
     texts = rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
-    assert_same_rows(rows_of(queries.token_round_trip(spark, sample_dir)), [(key, *digests(text)) for key, text in texts])
+    expected = [(doc_id, *digests(text)) for doc_id, text in texts]
+    assert_same_rows(rows_of(queries.token_round_trip(spark, sample_dir)), expected)
 
 
 def test_odd_rows_and_clashing_columns(spark, vocabulary):

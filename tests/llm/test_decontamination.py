@@ -12,11 +12,18 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, table
 
 BENCHMARK = "item_id long, text string"
-QUESTION = (
-    "{} buys {} {} of flour at the market and gives half of it to {}. Later {} bakes bread for {} with all the rest. "
-    "How much flour goes into the bread?"
-)
-ORIGINAL = QUESTION.format("Mira", 12, "kg", "Tom", "Mira", "Tom")
+
+
+def question(names: str, amount: str = "3 kg") -> str:
+    """The same word problem, with five names and an amount filled in."""
+    first, second, third, fourth, fifth = names.split()
+    return (
+        f"{first} buys {amount} of flour and gives half to {second}. Later that evening {third} bakes bread for "
+        f"{fourth} with all the rest. How much does {fifth} use? "
+    )
+
+
+ORIGINAL = question("Mira Tom Mira Tom Mira", "12 kg")
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "Wie groß ist die Straße?"), (3, "Compute 17 + 25 * 4 - 9 / 3 + 11 * 6 - 2")]
 ITEMS += [(4, None), (5, ""), (6, "Why not?"), (None, "this item has no id at all")]
 
@@ -26,14 +33,14 @@ VERDICTS = {
     ORIGINAL.upper().replace(" ", "!!\n"): (True, [1], False),
     ORIGINAL.title(): (True, [1], False),
     " ".join(ORIGINAL.split()[4:18]): (True, [1], False),
-    QUESTION.format("Élodie", "1,250.5", "pounds", "Raj", "Élodie", "Raj"): (True, [1], True),
-    QUESTION.format("mira", "seven", "cups", "tom", "mira", "tom").lower(): (True, [1], True),
-    QUESTION.format("Ann", 3, "kg", "Bo", "Ann", "Bo") + QUESTION.format("Cy", 4, "kg", "Di", "Cy", "Di"): (True, [1], True),
-    QUESTION.format("Ann", 3, "kg", "Bo", "Cy", "Di"): CLEAN,
-    QUESTION.format("Ann", 3, "kg", "Ann", "Ann", "Ann"): CLEAN,
+    question("Élodie Raj Élodie Raj Élodie", "1,250.5 pounds"): (True, [1], True),
+    question("Mira Tom Mira Tom Mira", "seven cups").lower(): (True, [1], True),
+    question("Ann Bo Ann Bo Ann") + question("Cy Di Cy Di Cy"): (True, [1], True),
+    question("Ann Bo Cy Di Ed"): CLEAN,
+    question("Ann Ann Ann Ann Ann"): CLEAN,
     "WIE GROSS IST DIE STRASSE? compute 17+25*4-9/3+11*6-2": (True, [2, 3], False),
     "Table 1 2 3 4 5 6 7 8 9": CLEAN,
-    "Someone bought a bag of flour at the market and gives half of everything away. Why not?": CLEAN,
+    "Ann buys 5 kg of flour and gives half to a neighbour. Why not?": CLEAN,
     "So this item has no id at all.": (True, [], False),
     prose(Random(1), 10_000) + ORIGINAL: (True, [1], False),
     "": CLEAN,

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 from random import Random
 
 import pytest
@@ -47,13 +48,13 @@ def site(host: str, template: str, pages: int) -> list[tuple[str, str, str]]:
 def test_sites_of_all_kinds_and_odd_rows(request, spark, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
-    rows = [row for at, template in enumerate(UNMARKED) for size in (2, 40) for row in site(f"u{at}.{size}", template, size)]
-    rows += [row for at, template in enumerate(MARKED) for size in (1, 9) for row in site(f"m{at}.{size}", template, size)]
+    sites = [*product(UNMARKED, (2, 40)), *product(MARKED, (1, 9))]
+    rows = [row for number, (template, size) in enumerate(sites) for row in site(f"site{number}", template, size)]
     ((url, html, text),) = site("copies", MARKED[0], 1)
     rows += [(url, html, text)] * 3 + [(url, f"<!-- {number} -->{html}", text) for number in range(5)]
     long = prose(Random(1), 20_000)
-    rows += [(None, None, ""), ("", "", ""), ("x://a", "<nav>Only a menu</nav>", ""), ("x://b", "Bare text", "Bare text")]
-    rows += [("x://c", "<div>" * 3_000 + long, long)]
+    rows += [(None, None, ""), ("", "", ""), ("x://a", "<nav>Only a menu</nav>", "")]
+    rows += [("x://b", "Bare text", "Bare text"), ("x://c", "<div>" * 3_000 + long, long)]
     pages = table(spark, COLUMNS, rows).withColumns(dict.fromkeys(["text", "site", "blocks"], F.lit(1)))
     found = rows_of(extract_main_text(pages).select("url", "text", "expected"))
     assert len(found) == len(rows)
@@ -77,6 +78,7 @@ def test_the_query_gives_the_articles_of_the_sample(spark, sample_dir):
         ('<script>x="</p>"</script><style>p{}</style><title>t</title><!-- <p>c --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div>d<br>e", ["a", "b", "c", "d", "e"]),
         ("<p>a <button>b</button><span class=ad><span>c</span>d</span><svg/>e</p>", ["a e"]),
+        ("<body class=nav>a<pre>b <span class=comment># c</span></pre>", ["a", "b # c"]),
         ("a<script>never closed", ["a"]),
     ],
 )

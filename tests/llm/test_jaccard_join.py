@@ -22,11 +22,11 @@ def brute_force(texts: list[str | None], width: int, threshold: Fraction) -> lis
 
     sets, neighbours = list(map(shingles, texts)), [[] for _ in texts]
     for (left, a), (right, b) in combinations(enumerate(sets), 2):
-        if a and b and 2 * min(len(a), len(b)) >= max(len(a), len(b)) and not a.isdisjoint(b):
-            if len(a & b) >= threshold * len(a | b):
-                neighbours[left].append(right)
-                neighbours[right].append(left)
-    return list(zip(range(len(texts)), map(len, sets), smallest_reachable(neighbours), map(len, neighbours), strict=True))
+        if (common := len(a & b)) and common >= threshold * (len(a) + len(b) - common):
+            neighbours[left].append(right)
+            neighbours[right].append(left)
+    components = smallest_reachable(neighbours)
+    return [(at, len(sets[at]), components[at], len(neighbours[at])) for at in range(len(texts))]
 
 
 def tricky_texts() -> list[str | None]:
@@ -58,7 +58,8 @@ def test_the_query_on_the_sample(spark, sample_dir):
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(7, "a b"), (7, "a b"), (None, "A b"), (9, "a b"), (None, "c"), (None, "c"), (7, "d"), (3, None), (3, None)]
     frame = table(spark, "doc_id long, text string", rows).withColumns(dict.fromkeys(["node", "row"], F.lit("x")))
-    expected = [(7, 1, 7, 3)] * 2 + [(None, 1, 7, 3), (9, 1, 7, 3), (7, 1, 7, 0)] + [(None, 1, None, 1), (3, 0, 3, 0)] * 2
+    expected = [(7, 1, 7, 3)] * 2 + [(None, 1, 7, 3), (9, 1, 7, 3), (7, 1, 7, 0)]
+    expected += [(None, 1, None, 1), (3, 0, 3, 0)] * 2
     assert_same_rows(rows_of(JaccardJoin().classes(frame)), expected)
     kept = [(7, "a b"), (None, "c"), (7, "d"), (3, None), (3, None)]
     assert_same_rows(rows_of(JaccardJoin().deduplicate(frame)), [(*row, "x", "x") for row in kept])
@@ -81,7 +82,8 @@ def test_the_tree_reports_a_pair_only_if_it_first_meets_in_an_entry(monkeypatch,
     expected = [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
-        if min(common := sets[a] & sets[b]) % 2 == 0 and len(common) >= threshold * int(sizes[a] + sizes[b] - len(common))
+        if min(common := sets[a] & sets[b]) % 2 == 0
+        and len(common) >= threshold * int(sizes[a] + sizes[b] - len(common))
     ]
     assert sorted((member, partner) for member, partners in matches for partner in partners) == expected
 

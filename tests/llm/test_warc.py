@@ -28,7 +28,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, as_if_huge):
     rows += [(6, None, small), (7, "", small), (8, "e", None), (9, "f", ""), (10, "g", huge)]
     pages = table(spark, COLUMNS, rows).withColumns(dict.fromkeys(["payload", "record_id"], F.lit("x")))
     WarcWriter(archive_bytes=1).write(pages, folder := str(tmp_path / "archives[1]"))
-    records = resolve_revisits(read_archives(spark, folder), html=F.col("payload").cast("string"), source=F.col("page_id"))
+    stored = read_archives(spark, folder)
+    records = resolve_revisits(stored, html=F.col("payload").cast("string"), source=F.col("page_id"))
     expected = [(key, "revisit", 3, large) for key in (5, None, 4)] + [(3, "response", 3, large)] * 2
     expected += [(key, "response", key, html or "") for key, _, html in rows[5:]]
     assert_same_rows(rows_of(records.select("page_id", "record_type", "source", "html")), expected)
