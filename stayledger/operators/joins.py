@@ -93,7 +93,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 def _row_hash(rows: DataFrame) -> Column:
     """Unlike a random number, this comes out the same when a lost task runs again.
 
-    The input partition sets exact copies apart. Floats are left out, as sums of them vary in their last digits.
+    The input partition sets exact copies apart. Floats are left out, as sums of them vary in their last digits,
+    and so are maps, which Spark does not hash.
     """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    exact = [name for name, kind in rows.dtypes if not any(part in kind for part in ("double", "float", "map<"))]
     return F.hash(*exact).cast("long") + F.spark_partition_id()

@@ -96,9 +96,10 @@ def compact(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> set[da
     ends in one file, or in files that average ``small_bytes`` or more; one that shrank too far is rewritten again.
     """
     compacted: set[date | None] = set()
+    is_scattered = (F.col("files") > 1) & (F.col("bytes") / F.col("files") < small_bytes)
     while True:
         stored = warehouse.fact.read()
-        scattered = files_per_month(stored).where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < small_bytes))
+        scattered = files_per_month(stored).where(is_scattered)
         pieces = {month: size // (_FILE_SIZE_FACTOR * small_bytes) + 1 for month, _, size in scattered.collect()}
         if not pieces:
             return compacted

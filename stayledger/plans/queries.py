@@ -22,7 +22,7 @@ from stayledger.plans.load import Loader
 from stayledger.plans.replay import replay_quarantine
 from stayledger.plans.reporting import save_reports
 from stayledger.schemas import EXPORT_COLUMNS
-from stayledger.session import concurrently, scratch_path
+from stayledger.session import checkpointed, concurrently, scratch_path
 from stayledger.sources.dataset import Dataset
 from stayledger.sources.exports import export_lines, parse_exports
 from stayledger.sources.landing import ParquetLanding
@@ -37,6 +37,7 @@ STRICT_THRESHOLD = 0.01
 ARCHIVE_CUTOFF = datetime(2024, 7, 1)
 RECENT_CUTOFF = datetime(2025, 2, 1)
 
+_RELOAD_FIGURES = ("outcome", "quarantine", "fact_rows")
 _MONTHLY_FIGURES = """
     SELECT :stage AS stage, trunc(CAST(booking_timestamp AS DATE), 'month') AS booking_month,
         count(*) AS row_count, count(DISTINCT booking_id) AS distinct_bookings,
@@ -159,7 +160,7 @@ def reload_after_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFr
 
     def outputs(when: str) -> DataFrame:
         measured = recovery_drill.audit_outputs(warehouse, verdicts(warehouse).select("load_id", "outcome"))
-        return measured.drop("fact_amount").toDF("load_id", f"outcome_{when}", f"quarantine_{when}", f"fact_rows_{when}")
+        return measured.drop("fact_amount").toDF("load_id", *(f"{name}_{when}" for name in _RELOAD_FIGURES))
 
     def refresh(table: Table, stored: Dimension, lines: DataFrame) -> None:
         table.replace(stored.rows)
@@ -171,7 +172,7 @@ def reload_after_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFr
     refresh(warehouse.channels, data.dimensions().channels, data.channel_lines())
     Loader(warehouse, warehouse.dimensions(), reload=True).load_batches(raw)
     unchanged = earlier_rows.intersectAll(warehouse.fact.read()).groupBy("load_id").count()
-    figures = [f"{name}_{when}" for name in ("outcome", "quarantine", "fact_rows") for when in ("before", "after")]
+    figures = [f"{name}_{when}" for name in _RELOAD_FIGURES for when in ("before", "after")]
     compared = before.join(outputs("after"), "load_id").join(unchanged, "load_id", "left")
     return compared.select(_batch_date(), *figures, F.coalesce("count", F.lit(0)).alias("unchanged_rows"))
 

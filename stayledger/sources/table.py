@@ -137,8 +137,8 @@ class Table:
         current = self._partitions(self.commits())
         whole = [name for name, folders in current.items() if not folders]
         parts = [f"{name}/{partition_value(folder)}".rstrip("/") for name in current for folder in current[name]]
-        partition = f"concat_ws('/', {', '.join(['commit', *self.partition_by])})"
-        return f"commit IN ({_listed(whole)}) OR {partition} IN ({_listed(parts)})"
+        columns = ", ".join(f"string({column})" for column in ["commit", *self.partition_by])
+        return f"commit IN ({_listed(whole)}) OR concat_ws('/', {columns}) IN ({_listed(parts)})"
 
     def replaced_by(self, commit: Commit) -> str:
         """SQL on the partition column that selects the earlier rows whose place ``commit`` took."""
