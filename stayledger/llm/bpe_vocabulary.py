@@ -48,6 +48,10 @@ class Vocabulary:
         tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
         return cls(tokens, [(ids[left], ids[right]) for left, right in pairs], added)
 
+    def __reduce__(self) -> tuple:
+        """Only the definition travels to the executors, not what was built from it."""
+        return type(self), (self.tokens, self.merges, self.added)
+
     @cached_property
     def encoder(self) -> "PieceEncoder":
         """Built once in each process that encodes."""
