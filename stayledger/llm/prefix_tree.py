@@ -24,6 +24,12 @@ class _Node:
     members: list[int] = field(default_factory=list)
     children: dict[int, "_Node"] = field(default_factory=dict)
 
+    def split(self, length: int) -> "_Node":
+        """A node for the first ``length`` tokens, whose one child has the others."""
+        lower = replace(self, label=self.label[length:])
+        longest_rest, children = len(lower.label) + self.longest_rest, {int(lower.label[0]): lower}
+        return replace(self, label=self.label[:length], longest_rest=longest_rest, members=[], children=children)
+
 
 class PrefixTree:
     """Stores the first ``stored`` of ``sets``, each an ascending array of tokens, so that equal starts are one path.
@@ -69,9 +75,7 @@ class PrefixTree:
             agree = node.label[: len(tokens)] == tokens[: len(node.label)]
             common = len(agree) if agree.all() else int(agree.argmin())
             if common < len(node.label):
-                lower = replace(node, label=node.label[common:])
-                node = replace(node, label=node.label[:common], members=[], children={int(lower.label[0]): lower})
-                parent.children[head] = node
+                node = parent.children[head] = node.split(common)
             tokens = tokens[common:]
             node.first_member = min(node.first_member, member)
             node.smallest_size = min(node.smallest_size, size)
