@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from stayledger.llm.arrays import nest, owners_of, unnest
 from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, nodes_of, with_classes
 from stayledger.llm.multi_index import MultiIndex
-from stayledger.llm.tasks import fit_on_sample, ship_library
+from stayledger.llm.tasks import Store, fit_on_sample, ship_library, store_for
 from stayledger.operators.joins import lookup_join
-from stayledger.session import checkpointed
 
 _CELLS_PER_BLOCK = 64
 _COSINES_AT_ONCE = 1 << 20
@@ -48,10 +47,12 @@ class EmbeddingDedup:
         """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``."""
         node = F.when(_has_direction(F.col("embedding")), F.xxhash64("embedding"))
         members = embeddings.select("vec_id", "embedding", node.alias("node"))
-        nodes = checkpointed(nodes_of(members.where(F.col("node").isNotNull()), "vec_id", "embedding"))
-        tiles = self._tiles(_with_cells(nodes, self.fit_index(nodes))).groupBy("length", "block", "tile")
+        store = store_for(embeddings)
+        nodes = store(nodes_of(members.where(F.col("node").isNotNull()), "vec_id", "embedding"))
+        indexed = store(_with_cells(nodes, self.fit_index(nodes)))
+        tiles = self._tiles(indexed, store).groupBy("length", "block", "tile")
         tallies = tiles.applyInArrow(lambda tile: _verify_tile(tile, self.threshold), TALLY_SCHEMA)
-        found = with_classes(members.drop("embedding"), link_classes(nodes, tallies), "vec_id")
+        found = with_classes(members.drop("embedding"), link_classes(nodes, tallies, store), "vec_id")
         return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
     def fit_index(self, nodes: DataFrame) -> MultiIndex:
@@ -68,7 +69,7 @@ class EmbeddingDedup:
         usual = nodes.where(F.size("embedding") == length)
         return fit_on_sample(fit, usual, self.max_sample, "embedding", "embedding", population=F.lit(count))
 
-    def _tiles(self, indexed: DataFrame) -> DataFrame:
+    def _tiles(self, indexed: DataFrame, store: Store) -> DataFrame:
         """Each vector as a resident of one block and a visitor of several. A tile pairs a slice of each kind."""
 
         def block_of(cell: Column) -> Column:
@@ -90,7 +91,7 @@ class EmbeddingDedup:
         column = F.when(resident, F.col("other")).otherwise(F.pmod("node", "columns"))
         others = F.when(resident, F.col("columns")).otherwise(F.col("rows"))
         return (
-            lookup_join(placed, checkpointed(blocks.where(F.col("rows") > 0)), ["length", "block"])
+            lookup_join(placed, store(blocks.where(F.col("rows") > 0)), ["length", "block"])
             .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
             .withColumn("tile", row * F.col("columns") + column)
             .drop("rows", "columns", "other")
@@ -118,7 +119,7 @@ def _with_cells(nodes: DataFrame, index: MultiIndex) -> DataFrame:
             visited[lengths == length] = index.cells(_matrix(vectors.filter(lengths == length)))
         return nest(visited.ravel(), np.full(*visited.shape))
 
-    return checkpointed(nodes.select("node", "copies", "embedding", cells("embedding").alias("cells")))
+    return nodes.select("node", "copies", "embedding", cells("embedding").alias("cells"))
 
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -25,9 +25,10 @@ from stayledger.llm.arrays import nest, offsets_of, spans, unnest
 from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, nodes_of, with_classes
 from stayledger.llm.prefix_tree import PrefixTree
 from stayledger.llm.shingles import HASH_BITS, shingle_sets
-from stayledger.llm.tasks import settled, text_function, whole_text
+from stayledger.llm.tasks import Store, store_for, text_function, whole_text
 from stayledger.operators.joins import fits_broadcast, lookup_join, salted_join
 from stayledger.operators.skew import HotKeys
+from stayledger.session import checkpointed
 
 # Step 1 counts this many times the share of shingles that a text must have to itself to be set aside.
 _SCREENING_MARGIN = 1.7
@@ -80,12 +81,13 @@ class JaccardJoin:
     def _join(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         texts = documents.select("doc_id", _node(), "text")
         count = text_function(texts.sparkSession, lambda batch: pa.array(shingle_sets(batch, self.width)[1]), "long")
-        members = settled(texts.select("doc_id", "node", count("text").alias("n_shingles")))
+        members = checkpointed(texts.select("doc_id", "node", count("text").alias("n_shingles")))
+        store = store_for(members)
         nodes = nodes_of(members.where(F.col("n_shingles") > 0), "doc_id", "n_shingles")
-        ordered = self._ordered_sets(texts, self._screened(texts, nodes))
-        tiles = self._tiles(ordered).groupBy("block", "stored_slice", "probing_slice")
+        ordered = self._ordered_sets(texts, store(self._screened(texts, nodes)), store)
+        tiles = self._tiles(ordered, store).groupBy("block", "stored_slice", "probing_slice")
         tallies = tiles.applyInArrow(lambda tile: _join_tile(tile, self._ratio), TALLY_SCHEMA)
-        return members, link_classes(nodes, tallies)
+        return members, link_classes(nodes, tallies, store)
 
     def _shingles(self, texts: DataFrame, share: float = 1.0) -> Column:
         def as_lists(batch: pa.Array) -> pa.Array:
@@ -108,21 +110,21 @@ class JaccardJoin:
             .count()
         )
         undecided = nodes.join(private, "node", "left").where(F.coalesce("count", F.lit(0)) < self._prefix_length)
-        return settled(undecided.select("node", "copies", "n_shingles"))
+        return undecided.select("node", "copies", "n_shingles")
 
-    def _ordered_sets(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _ordered_sets(self, texts: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
         """Per node its shared shingles as ``tokens``, rarest first, and the ``blocks`` of those in its prefix.
 
         A token is a shingle with its rounded log frequency in the top bits. Shingles of one node alone would come
         before all of them, so they only shorten the prefix.
         """
         distinct = lookup_join(texts.select("node", "text"), nodes.select("node"), ["node"]).dropDuplicates(["node"])
-        sets = settled(distinct.select("node", self._shingles(distinct).alias("shingles")))
+        sets = store(distinct.select("node", self._shingles(distinct).alias("shingles")))
         postings = sets.select("node", F.explode("shingles").alias("shingle"))
         frequencies = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("block"))
         token = F.shiftleft(F.floor(3 * F.log2("holders")), HASH_BITS) + F.col("shingle")
         shared_prefix = (self._prefix_length - F.col("n_shingles") + F.size("shared")).cast("int")
-        return settled(
+        return store(
             salted_join(postings, frequencies.where(F.col("holders") > 1), HotKeys.find(postings, ["shingle"]))
             .groupBy("node")
             .agg(F.sort_array(F.collect_list(F.struct(token.alias("token"), "block"))).alias("shared"))
@@ -132,14 +134,14 @@ class JaccardJoin:
             .drop("shared")
         )
 
-    def _tiles(self, ordered: DataFrame) -> DataFrame:
+    def _tiles(self, ordered: DataFrame, store: Store) -> DataFrame:
         """Cut each block into slices, and copy each set to every tile that pairs its slice with a slice."""
         placed = ordered.withColumn("block", F.explode(F.array_distinct("blocks")))
         weight = F.sum(F.greatest(F.size("tokens"), F.lit(_LEAST_SET_WEIGHT)))
         slices = F.least(F.ceil(weight / self.tile_tokens), F.count("*"))
         blocks = placed.groupBy("block").agg(slices.alias("slices"), F.count("*").alias("sets"))
         return (
-            lookup_join(placed, settled(blocks.where(F.col("sets") > 1).drop("sets")), ["block"])
+            lookup_join(placed, store(blocks.where(F.col("sets") > 1).drop("sets")), ["block"])
             .withColumn("slice", F.pmod("node", "slices"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
             .withColumns({"stored_slice": F.least("slice", "other"), "probing_slice": F.greatest("slice", "other")})

@@ -4,21 +4,25 @@ Exact copies are one ``node``. A task that compares nodes keeps a :class:`LinkTa
 linked node, so a million near copies yield rows by the million, not by the trillion.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.tasks import settled
+from stayledger.llm.tasks import Store, ship_library
 from stayledger.operators.graphs import find_roots
-from stayledger.operators.joins import fits_broadcast, lookup_join
+from stayledger.operators.joins import broadcast_limit, fits_broadcast, lookup_join
 from stayledger.session import checkpointed
 
 TALLY_SCHEMA = "node long, neighbour long, links long"
 
 _PENDING_PAIRS = 1 << 19
+# What an edge takes in the memory of a task that joins edges into trees.
+_BYTES_PER_EDGE = 128
 
 
 class LinkTally:
@@ -66,22 +70,22 @@ def nodes_of(members: DataFrame, id_column: str, content: str) -> DataFrame:
     return members.groupBy("node").agg(*figures, F.first(content).alias(content))
 
 
-def link_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
+def link_classes(nodes: DataFrame, tallies: DataFrame, store: Store) -> DataFrame:
     """``n_links``, ``component_id`` and ``leads`` for every ``node`` that has a copy or a link.
 
     A component is named after the smallest ``first_id`` of its ``nodes``, and exactly one of them, which holds that
     id, leads it.
     """
-    tallies = settled(tallies.hint("rebalance", "node"))
-    linked = checkpointed(
+    tallies = store(tallies)
+    linked = store(
         nodes.join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         .where(F.col("n_links") > 0)
-        .join(connected_components(tallies.select("node", "neighbour")), "node", "left")
+        .join(connected_components(tallies.select("node", "neighbour"), store), "node", "left")
         .select("node", "first_id", "n_links", F.coalesce("root", "node").alias("root"))
     )
     leaders = linked.groupBy("root").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "node")).alias("leader"))
-    return checkpointed(
+    return store(
         lookup_join(linked, leaders, ["root"], small=fits_broadcast(linked)).select(
             "node",
             "n_links",
@@ -97,24 +101,39 @@ def with_classes(members: DataFrame, classes: DataFrame, id_column: str) -> Data
     return lookup_join(members, classes.drop("leads"), ["node"], "left").withColumns(filled).drop("node")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = checkpointed) -> DataFrame:
     """For edges between ``node`` and ``neighbour``, each ``node`` with the smallest of its component as ``root``.
 
     The roots themselves get no row. In each pass every node hooks on to its smallest neighbour, and the trees
-    that result shrink to their roots. Two passes at least halve the nodes that still have edges.
+    that result shrink to their roots. Two passes at least halve the nodes that still have edges. Once the edges
+    left are no more than could be broadcast, one task finishes them.
     """
-    hooks = []
-    while True:
-        ends = ("node", "neighbour")
-        edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-        edges = checkpointed(edges.where(F.col("node") != F.col("neighbour")).distinct())
-        if edges.isEmpty():
-            break
+    spark, ends, hooks = edges.sparkSession, ("node", "neighbour"), []
+    ship_library(spark)
+    edges = _descending(edges)
+    while edges.count() * _BYTES_PER_EDGE > broadcast_limit(spark):
         roots = find_roots(edges.groupBy("node").agg(F.min("neighbour").alias("parent"))).select("node", "root")
         hooks.append(roots)
         small = fits_broadcast(roots)
         for end in ends:
             joined = lookup_join(edges, roots.withColumnRenamed("node", end), [end], "left", small=small)
             edges = joined.withColumn(end, F.coalesce("root", end)).drop("root")
-    forest = reduce(DataFrame.union, hooks or [edges]).toDF("node", "parent")
-    return find_roots(forest).select("node", "root") if len(hooks) > 1 else forest.toDF("node", "root")
+        edges = store(_descending(edges).distinct())
+    rest = checkpointed(edges.coalesce(1).mapInArrow(_roots_in_task, "node long, root long"))
+    if not hooks:
+        return rest
+    return find_roots(reduce(DataFrame.union, hooks, rest).toDF("node", "parent")).select("node", "root")
+
+
+def _descending(edges: DataFrame) -> DataFrame:
+    node, neighbour = F.greatest("node", "neighbour"), F.least("node", "neighbour")
+    return edges.where(node != neighbour).select(node.alias("node"), neighbour.alias("neighbour"))
+
+
+def _roots_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([batch["node"], batch["neighbour"]]) for batch in batches]:
+        nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        tally = LinkTally(nodes, np.ones_like(nodes))
+        tally.add(*positions.reshape(2, -1))
+        roots = tally.table().select(["node", "neighbour"]).rename_columns(["node", "root"])
+        yield from roots.filter(pc.not_equal(roots["node"], roots["root"])).to_batches()

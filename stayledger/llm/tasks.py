@@ -25,10 +25,12 @@ SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
+_SOURCE_ROWS_PER_TASK = 20_000
 _DRAWS = 1 << 52
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 Model = TypeVar("Model")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -108,8 +110,18 @@ def fit_on_sample(
     return pickle.loads(fitted[0].model) if fitted else fit(to_arrow_schema(sample.schema).empty_table())
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows``, and give back at once the disk space of the shuffles that made them."""
-    stored = checkpointed(rows)
-    rows.rdd.cleanShuffleDependencies(blocking=True)
-    return stored
+def store_for(source: DataFrame) -> Store:
+    """A function that checkpoints what a job derives from ``source``, and frees the shuffle files that made it.
+
+    It uses as many tasks as the size of ``source`` calls for, so that a job of many steps does not pay for a
+    task and a file per shuffle partition in each of them.
+    """
+    tasks = source.count() // _SOURCE_ROWS_PER_TASK + 2 * source.sparkSession.sparkContext.defaultParallelism
+
+    def store(rows: DataFrame) -> DataFrame:
+        gathered = rows.coalesce(tasks)
+        stored = checkpointed(gathered)
+        gathered.rdd.cleanShuffleDependencies(blocking=True)
+        return stored
+
+    return store

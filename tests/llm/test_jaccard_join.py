@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayledger.llm import prefix_tree, queries
 from stayledger.llm.jaccard_join import JaccardJoin
 from stayledger.llm.links import connected_components
+from stayledger.operators.joins import BROADCAST_BYTES_SETTING
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, smallest_reachable, table, words
 
@@ -88,7 +89,15 @@ def test_the_tree_reports_a_pair_only_if_it_first_meets_in_an_entry(monkeypatch,
     assert sorted((member, partner) for member, partners in matches for partner in partners) == expected
 
 
-def test_components_of_a_long_shuffled_path(spark):
+def test_a_short_set_that_branches_off_does_not_hide_the_long_ones():
+    tree = prefix_tree.PrefixTree([np.arange(10), np.array([0, 99]), np.arange(10)], np.array([10, 9, 10]), stored=2)
+    matches = tree.matches(np.array([2]), Fraction(4, 5), entries=np.array([0]))
+    assert [(member, partners.tolist()) for member, partners in matches] == [(0, [2])]
+
+
+@pytest.mark.parametrize("task_bytes", [1_000, 1_000_000])
+def test_components_of_a_long_shuffled_path(spark, configure, task_bytes):
+    configure(BROADCAST_BYTES_SETTING, task_bytes)
     path = Random(6).sample(range(10, 70), 60)
     edges = table(spark, "node long, neighbour long", [*zip(path, path[1:], strict=False), (2, 1), (1, 2), (5, 5)])
     assert dict(rows_of(connected_components(edges))) == {2: 1} | dict.fromkeys(range(11, 70), 10)
