@@ -7,6 +7,8 @@ tokenization" (2023).
 """
 
 import json
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import count
@@ -22,7 +24,7 @@ _BYTES = 256
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
 _REMEMBERED_PIECES = 1 << 18
-_REMEMBERED_PAIRS = 1 << 18
+_PAIR_TABLE_SLOTS = 1_000_003
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,9 @@ class Vocabulary:
         return type(self), (self.tokens, self.merges, self.added)
 
     @cached_property
-    def encoder(self) -> "PieceEncoder":
-        """Built once in each process that encodes."""
-        return PieceEncoder(self)
+    def encode_piece(self) -> Callable[[str], tuple[int, ...]]:
+        """Built once in each process that encodes, and remembers the pieces that it saw last."""
+        return lru_cache(_REMEMBERED_PIECES)(PieceEncoder(self).encode)
 
     @cached_property
     def offset_table(self) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +104,9 @@ class PieceEncoder:
             self._backwards.add_word(token[::-1].decode("latin-1"), rank)
         self._backwards.make_automaton()
         self._shorter = [self._longest_matches(token[:-1]).get(len(token) - 2) for token in tokens]
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self.encode = lru_cache(_REMEMBERED_PIECES)(self._encode)
+        self._pair_table = array("q", [-1]) * _PAIR_TABLE_SLOTS
 
-    def _encode(self, piece: str) -> tuple[int, ...]:
+    def encode(self, piece: str) -> tuple[int, ...]:
         """The ids of ``piece``. No position is given up twice, which keeps the time linear."""
         if piece in self._added:
             return (self._added[piece],)
@@ -134,6 +135,14 @@ class PieceEncoder:
         """
         return dict(reversed([*self._backwards.iter(data[::-1].decode("latin-1"))]))
 
+    def _compatible(self, left: int, right: int) -> int:
+        """A slot of the table holds the number of the last pair that fell into it, followed by a bit for the answer."""
+        pair = left << 31 | right
+        entry = self._pair_table[slot := pair % _PAIR_TABLE_SLOTS]
+        if entry >> 1 != pair:
+            entry = self._pair_table[slot] = pair << 1 | self._stay_apart(left, right)
+        return entry & 1
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges along the seam of two tokens, latest first, and see that none across it came earlier."""
         undone = len(self._ids)

@@ -71,7 +71,9 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        results = pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        _release_free_memory()
+        return results
 
     return lambda column: in_slices(whole_text(column))
 
@@ -100,6 +102,8 @@ def fit_on_sample(
     def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
             yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(received)))]})
+            received.clear()
+            _release_free_memory()
 
     ship_library(rows.sparkSession)
     population = F.lit(rows.count()) if population is None else population
@@ -125,3 +129,9 @@ def store_for(source: DataFrame) -> Store:
         return stored
 
     return store
+
+
+def _release_free_memory() -> None:
+    """Python workers outlive their tasks, and both allocators would keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

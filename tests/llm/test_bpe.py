@@ -60,13 +60,13 @@ def test_backtracking_equals_plain_merging_for_random_merges(seed):
             merges.append((left, right))
             usable.append(len(tokens))
             tokens.append(token)
-    encoder = Vocabulary(tokens, merges, {}).encoder
+    vocabulary = Vocabulary(tokens, merges, {})
     for _ in range(200):
         ids = list((piece := "".join(random.choices("ab", k=random.randint(1, 30)))).encode())
         while possible := [(merges.index(pair), at) for at, pair in enumerate(pairwise(ids)) if pair in merges]:
             rank, at = min(possible)
             ids[at : at + 2] = [256 + rank]
-        assert list(encoder.encode(piece)) == ids
+        assert list(vocabulary.encode_piece(piece)) == ids
 
 
 def test_the_query_gives_the_librarys_digests(spark, sample_dir, library):
