@@ -4,7 +4,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables. The models learn
 from that folder's ``documents`` and ``labels``, so a stage treats a document alike whatever else it is given. The
-filtering stages return their input's columns, whichever those are, and no rows for no rows.
+filtering stages return their input's columns, whichever those are, and no rows for no rows. A model that found no
+labelled document to learn from accepts none.
 """
 
 import argparse
