@@ -7,7 +7,7 @@ from stayledger.sources.folders import glob_paths
 
 
 def write_blobs(blobs: DataFrame, folder: str, ending: bytes = b"\n") -> list[str]:
-    """Write each ``content`` as a file in the new ``folder``, and return the paths. Without rows, one is left empty.
+    """Write each ``content`` as a file in the new ``folder``, and return the paths. Spark may add an empty one.
 
     The text writer passes bytes through unchanged but insists on a separator after each row, so every file
     gets an ``ending`` of ASCII bytes, which its format must tolerate.

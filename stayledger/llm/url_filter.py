@@ -5,6 +5,7 @@ rather than a hash table in every process.
 """
 
 import math
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -113,7 +114,7 @@ class UrlFilter:
 
     @cached_property
     def _arrays(self) -> list[DigestArray]:
-        return [DigestArray.mapped(SparkFiles.get(name)) for name in self.files]
+        return [DigestArray.mapped(path) for path in map(SparkFiles.get, self.files) if os.path.getsize(path)]
 
     def _best_rules(self, addresses: pa.Array) -> pa.StructArray:
         best_first = [sorted(self._candidates(address), key=len, reverse=True) for address in addresses.to_pylist()]
