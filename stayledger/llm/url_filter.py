@@ -1,12 +1,11 @@
 """Allow and block lists for URLs, kept as sorted arrays of 64-bit digests that the executors map into memory.
 
 The pages are never shuffled, and a list of hundreds of millions of rules costs each machine one copy on disk
-rather than a hash table in every process.
+rather than a hash table in every process. A list too large even for that is joined by shuffle.
 """
 
 import math
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -15,23 +14,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from stayledger.llm.arrays import changes, owners_of
+from stayledger.llm.arrays import changes, owners_of, unnest
 from stayledger.llm.blobs import write_blobs
-from stayledger.llm.tasks import ship_library, text_function, whole_text
+from stayledger.llm.tasks import ship_library, whole_text
 from stayledger.llm.urls import ascii_lower, host_of, path_of
+from stayledger.operators.joins import lookup_join
 from stayledger.schemas import TEXT, schema_of
-from stayledger.session import scratch_path
+from stayledger.session import checkpointed, scratch_path
 
 ALLOW, BLOCK = "allow", "block"
 RULES = schema_of(verdict=TEXT, host=TEXT, path=TEXT)
 
-# The seed of Spark's own xxhash64, with which the rules are hashed.
-_SEED = 42
-
 
 class DigestArray:
     """Rules in ascending order of ``digest``, each with its full text as ``rule`` and whether it ``blocks``."""
@@ -56,92 +52,127 @@ class DigestArray:
 
 
 @dataclass(frozen=True)
-class UrlFilter:
-    """A rule fits its host and all subdomains, if the URL's path starts with the rule's path.
-
-    The longest fitting rule decides, and among equally long ones that with the longer host.
-    """
+class DigestIndex:
+    """The ``files`` of digest arrays on every executor. A rule lies in the one for its digest modulo ``shards``."""
 
     files: tuple[str, ...]
     shards: int
-    label_counts: tuple[int, ...]
-    path_lengths: tuple[int, ...]
 
     @classmethod
-    def build(cls, rules: DataFrame, *, shard_bytes: int = 64 << 20, max_bytes: int = 32 << 30) -> Self:
-        """Index ``rules`` of ``host``, ``path`` and ``verdict``, one task per shard, and hand it to the executors.
-
-        A rule without a path covers the whole host. One without a host, or with neither verdict, is left out.
-        Where rules contradict each other, block wins. An index of more than ``max_bytes`` is refused.
-        """
+    def build(cls, rules: DataFrame, shards: int) -> Self:
+        """Sort distinct rows of ``rule`` and ``blocks``, one task per shard, and hand the files to the executors."""
         spark = rules.sparkSession
         ship_library(spark)
-        path = F.regexp_replace(whole_text("path"), "^(?=[^/])", "/")
-        usable = rules.select(ascii_lower(whole_text("host")).alias("host"), path.alias("path"), "verdict").where(
-            (F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)
-        )
-        size, label_counts, path_lengths = usable.agg(
-            F.coalesce(F.sum(F.octet_length(F.concat("host", "path")) + 16), F.lit(1)),
-            F.collect_set(F.size(F.split("host", r"\."))),
-            F.collect_set(F.length("path")),
-        ).first()
-        if size > max_bytes:
-            raise ValueError(f"The rules take {size} bytes on each executor's disk; at most {max_bytes} are allowed.")
-        shards = math.ceil(size / shard_bytes)
         packed = (
-            usable.groupBy(F.concat("host", "path").alias("rule"))
-            .agg(F.max(F.col("verdict") == BLOCK).alias("blocks"))
-            .withColumns({"digest": F.xxhash64("rule"), "shard": F.pmod(F.xxhash64("rule"), F.lit(shards))})
+            rules.withColumns({"digest": F.xxhash64("rule"), "shard": F.pmod(F.xxhash64("rule"), F.lit(shards))})
             .groupBy("shard")
             .applyInArrow(_pack_shard, "content binary")
         )
-        paths = write_blobs(packed, scratch_path(spark, "url-rules")) if label_counts else []
+        paths = write_blobs(packed, scratch_path(spark, "url-rules"))
         for location in paths:
             spark.sparkContext.addFile(location)
-        names = tuple(location.rpartition("/")[2] for location in paths)
-        return cls(names, shards, tuple(sorted(label_counts, reverse=True)), tuple(path_lengths))
+        return cls(tuple(location.rpartition("/")[2] for location in paths), shards)
 
-    def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
-        """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to every row, replacing such columns.
-
-        Where no rule fits, as with a null or malformed ``url``, the rule is null and the verdict is ``default``.
-        """
-        look_up = text_function(pages.sparkSession, self._best_rules, "rule string, blocks boolean")
-        best = look_up(F.concat("host", "path"))
-        verdict = F.when(best["rule"].isNull(), default).when(best["blocks"], BLOCK).otherwise(ALLOW)
-        parts = {"host": host_of("url"), "path": path_of("url")}
-        return pages.withColumns(parts).withColumns({"rule": best["rule"], "verdict": verdict})
+    def with_best(self, rows: DataFrame, candidates: Column) -> DataFrame:
+        """Add as ``best`` the first of the ``candidates`` that is a ``rule``, and whether it ``blocks``, or nulls."""
+        look_up = F.arrow_udf(lambda texts, digests: self._look_up(texts, digests), "rule string, blocks boolean")
+        hashed = F.transform(candidates, lambda text: F.struct(text.alias("text"), F.xxhash64(text).alias("digest")))
+        # Spark cannot evaluate a Python function of a lambda expression, so the lists first become a column.
+        asking = rows.withColumn("asked", F.explode(F.array(hashed)))
+        return asking.withColumn("best", look_up("asked.text", "asked.digest")).drop("asked")
 
     @cached_property
     def _arrays(self) -> list[DigestArray]:
         return [DigestArray.mapped(path) for path in map(SparkFiles.get, self.files) if os.path.getsize(path)]
 
-    def _best_rules(self, addresses: pa.Array) -> pa.StructArray:
-        best_first = [sorted(self._candidates(address), key=len, reverse=True) for address in addresses.to_pylist()]
-        candidates = [candidate for own in best_first for candidate in own]
-        digests = np.fromiter((xxh64_intdigest(text.encode(), _SEED) for text in candidates), np.uint64).view(np.int64)
-        texts, shards = pa.array(candidates, pa.string()), digests % self.shards
-        listed, blocks = np.zeros((2, len(candidates)), bool)
+    def _look_up(self, candidates: pa.ListArray, digest_lists: pa.ListArray) -> pa.StructArray:
+        texts, (digests, lengths) = candidates.flatten(), unnest(digest_lists)
+        shards, (listed, blocks) = digests % self.shards, np.zeros((2, len(texts)), bool)
         for array in self._arrays:
             asked = np.flatnonzero(shards == array.digests[0] % self.shards)
             places = array.find(digests[asked], texts.take(asked))
             listed[asked] = places >= 0
             blocks[asked[places >= 0]] = array.blocks.take(places[places >= 0])
 
-        owners, fitting = owners_of(np.array([*map(len, best_first)], int))[listed], np.flatnonzero(listed)
-        winners = np.full(len(addresses), -1)
+        owners, fitting = owners_of(lengths)[listed], np.flatnonzero(listed)
+        winners = np.full(len(candidates), -1)
         winners[owners[changes(owners)]] = fitting[changes(owners)]
         chosen = pa.array(winners, mask=winners < 0)
         return pa.StructArray.from_arrays([texts.take(chosen), pa.array(blocks).take(chosen)], ["rule", "blocks"])
 
-    def _candidates(self, address: str) -> Iterator[str]:
-        """Every rule that would fit, among the shapes that the list has, from the longest host down."""
-        host, slash, rest = address.partition("/")
-        labels, path = host.split("."), slash + rest
-        for count in self.label_counts:
-            if count <= len(labels):
-                domain = ".".join(labels[-count:])
-                yield from (domain + path[:length] for length in self.path_lengths if length <= len(path))
+
+@dataclass(frozen=True)
+class UrlFilter:
+    """A rule fits its host and all subdomains, if the URL's path starts with the rule's path.
+
+    The longest fitting rule decides, and among equally long ones that with the longer host.
+    """
+
+    rules: DataFrame
+    index: DigestIndex | None
+    label_counts: list[int]
+    path_lengths: list[int]
+
+    @classmethod
+    def build(cls, rules: DataFrame, *, shard_bytes: int = 64 << 20, max_bytes: int = 32 << 30) -> Self:
+        """A filter for ``rules`` of ``host``, ``path`` and ``verdict``.
+
+        A rule without a path covers the whole host. One without a host, or with neither verdict, is left out.
+        Where rules contradict each other, block wins. At most ``max_bytes`` are copied to each executor; a larger
+        list gets no index and is joined instead, with the same verdicts.
+        """
+        path = F.regexp_replace(whole_text("path"), "^(?=[^/])", "/")
+        usable = rules.select(ascii_lower(whole_text("host")).alias("host"), path.alias("path"), "verdict").where(
+            (F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)
+        )
+        rule = F.concat("host", "path").alias("rule")
+        size, label_counts, path_lengths = usable.agg(
+            F.coalesce(F.sum(F.octet_length(rule) + 16), F.lit(1)),
+            F.collect_set(F.size(F.split("host", r"\."))),
+            F.collect_set(F.length("path")),
+        ).first()
+        distinct = usable.groupBy(rule).agg(F.max(F.col("verdict") == BLOCK).alias("blocks"))
+        index = DigestIndex.build(distinct, math.ceil(size / shard_bytes)) if size <= max_bytes else None
+        return cls(distinct, index, label_counts, path_lengths)
+
+    def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
+        """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to every row, replacing such columns.
+
+        Where no rule fits, as with a null or malformed ``url``, the rule is null and the verdict is ``default``.
+        """
+        rows = pages.select(F.struct("*").alias("page"), host_of("url").alias("host"), path_of("url").alias("path"))
+        if self.index:
+            decided = self.index.with_best(rows, self._candidates())
+        else:
+            decided = lookup_join(rows, self._joined_rules(rows), ["host", "path"], "left")
+        page, rule = F.col("page"), F.col("best.rule")
+        verdict = F.when(rule.isNull(), default).when(F.col("best.blocks"), BLOCK).otherwise(ALLOW)
+        for name, value in {"host": F.col("host"), "path": F.col("path"), "rule": rule, "verdict": verdict}.items():
+            page = page.withField(name, value)
+        return decided.select(page.alias("page")).select("page.*")
+
+    def _candidates(self) -> Column:
+        """Every rule that would fit ``host`` and ``path``, among the shapes that the list has, the best first."""
+
+        def up_to(numbers: list[int], most: Column) -> Column:
+            return F.filter(F.lit(numbers).cast("array<int>"), lambda number: number <= most)
+
+        def with_paths(labels: Column) -> Column:
+            domain = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+            lengths = up_to(self.path_lengths, F.length("path"))
+            rules = F.transform(lengths, lambda length: F.concat(domain, F.left("path", length)))
+            return F.transform(rules, lambda rule: F.struct(F.length(rule), labels, rule.alias("rule")))
+
+        shapes = F.transform(up_to(self.label_counts, F.size(F.split("host", r"\."))), with_paths)
+        return F.sort_array(F.flatten(shapes), asc=False)["rule"]
+
+    def _joined_rules(self, rows: DataFrame) -> DataFrame:
+        """The ``best`` rule of each distinct ``host`` and ``path`` that has one."""
+        addresses = rows.select("host", "path").distinct()
+        candidates = addresses.select("*", F.posexplode(self._candidates()).alias("rank", "rule"))
+        listed = lookup_join(candidates, self.rules, ["rule"], small=False)
+        best = F.min_by(F.struct("rule", "blocks"), "rank").alias("best")
+        return checkpointed(listed.groupBy("host", "path").agg(best))
 
 
 def _pack_shard(rules: pa.Table) -> pa.Table:
