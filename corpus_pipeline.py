@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter by language and quality, remove duplicates and benchmark items, encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--stages FOLDER]
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables. The models learn
 from that folder's ``documents`` and ``labels``, so a stage treats a document alike whatever else it is given. The
@@ -9,6 +9,7 @@ labelled document to learn from accepts none.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from stayledger.llm.quality import quality_score, train_quality_model
 from stayledger.llm.queries import GOOD_QUALITY, rated_documents, read_table, standard_vocabulary
 from stayledger.llm.tasks import whole_text
 from stayledger.session import get_session, scratch_path
+from stayledger.sources.folders import glob_paths, literal_path, write_note
 
 LEAST_LANGUAGE_SCORE = 0.5
 
+_FINISHED = "_FINISHED"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely than not in one learned language. Null and letterless texts go."""
@@ -66,13 +70,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, stages_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is stored and read again.
+
+    The results go to ``stages_folder``, by default a new one in the shared folder. A stopped run that is given its
+    folder again continues after its last finished stage, so the tables must not have changed in between.
+    """
+    stages_folder = stages_folder or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = scratch_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        if finished := glob_paths(spark, stages_folder, f"{name}-*/{_FINISHED}"):
+            folder = finished[0].rpartition("/")[0]
+        else:
+            folder = f"{stages_folder}/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(folder)
+            write_note(spark, f"{folder}/{_FINISHED}", "")
+        docs = spark.read.parquet(literal_path(folder))
     return docs
 
 
@@ -80,5 +93,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--stages", help="where to keep each stage's result; name it again to continue a stopped run")
     arguments = parser.parse_args()
-    run(get_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    run(get_session("corpus-pipeline"), arguments.tables, arguments.stages).write.parquet(arguments.output)

@@ -37,6 +37,18 @@ def test_just_the_clean_documents_come_out_encoded(spark, tables_dir):
     assert encoded.where("decodes_exactly AND n_tokens = size(token_ids) AND n_tokens > 0").count() == CLEAN
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tables_dir, tmp_path, monkeypatch):
+    def run_with(**conditions: str):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, tables_dir, str(tmp_path / "stages[1]"))
+
+    stopping = "assert_true(doc_id < 0, 'forced stop') IS NULL"
+    with pytest.raises(Exception, match="forced stop"):
+        run_with(first="doc_id < 3", second=stopping)
+    assert values_of(run_with(first=stopping, second="doc_id > 0"), "doc_id") == [1, 2]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_with_clashing_columns(spark, tables_dir, name, stage):
     extra = dict.fromkeys(["score", "node", "text_key", "token_ids"], F.lit("x"))
