@@ -70,8 +70,7 @@ def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each text. Every distinct piece of the batch is encoded once."""
     pieces, pieces_per_text = split_pieces(texts.to_pylist(), set(vocabulary.added))
     distinct = pieces.dictionary_encode()
-    encoded = pa.array([*map(vocabulary.encode_piece, distinct.dictionary.to_pylist())], pa.list_(pa.int32()))
-    ids, ids_per_piece = unnest(encoded.take(distinct.indices))
+    ids, ids_per_piece = unnest(vocabulary.encode_pieces(distinct.dictionary).take(distinct.indices))
     return nest(ids, np.diff(offsets_of(ids_per_piece)[offsets_of(pieces_per_text)]))
 
 

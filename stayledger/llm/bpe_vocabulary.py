@@ -10,12 +10,14 @@ import json
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import count
 from typing import Self
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from stayledger.llm.arrays import offsets_of
 
@@ -23,7 +25,7 @@ _BYTES = 256
 # Tokenizer files write these bytes as themselves, and the others as the code points from 256 up.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
-_REMEMBERED_PIECES = 1 << 18
+_REMEMBERED_BYTES = 3 << 20
 _PAIR_TABLE_SLOTS = 1_000_003
 
 
@@ -55,9 +57,9 @@ class Vocabulary:
         return type(self), (self.tokens, self.merges, self.added)
 
     @cached_property
-    def encode_piece(self) -> Callable[[str], tuple[int, ...]]:
-        """Built once in each process that encodes, and remembers the pieces that it saw last."""
-        return lru_cache(_REMEMBERED_PIECES)(PieceEncoder(self).encode)
+    def encode_pieces(self) -> Callable[[pa.LargeStringArray], pa.ListArray]:
+        """The ids of distinct pieces. Built once in each process that encodes."""
+        return PieceMemory(PieceEncoder(self).encode).encode
 
     @cached_property
     def offset_table(self) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +81,30 @@ def _require_plain_byte_level(settings: dict) -> None:
         raise ValueError("Only byte-level BPE without a normalizer, prefix space or further options is supported.")
 
 
+class PieceMemory:
+    """Keeps the ids of the pieces seen last, up to ``capacity`` bytes of them, in two Arrow arrays."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]], capacity: int = _REMEMBERED_BYTES) -> None:
+        self._encode, self._capacity = encode, capacity
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, pieces: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of each of the distinct ``pieces``; only the unknown ones are searched."""
+        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        sources = np.full(len(pieces), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = pieces.filter(sources < 0)
+        sources[sources < 0] = len(places) + np.arange(len(unknown))
+        searched = pa.array([*map(self._encode, unknown.to_pylist())], self._ids.type)
+
+        newest_first = np.concatenate([sources, np.flatnonzero(places < 0)])
+        known = pa.concat_arrays([self._pieces, unknown]).take(newest_first)
+        ids = pa.concat_arrays([self._ids, searched]).take(newest_first)
+        kept = np.searchsorted(np.cumsum(pc.binary_length(known).to_numpy()), self._capacity, side="right")
+        self._pieces, self._ids = known[:kept], ids[:kept]
+        return ids[: len(pieces)]
+
+
 class PieceEncoder:
     """Works on ranks: the 256 bytes first, then one token per merge, so a higher rank is formed later."""
 

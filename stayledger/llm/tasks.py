@@ -24,7 +24,7 @@ SLICE_ROWS = 1 << 12
 SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _SOURCE_ROWS_PER_TASK = 20_000
 _DRAWS = 1 << 52
 _supplied: WeakSet[SparkContext] = WeakSet()

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from stayledger.llm import queries
 from stayledger.llm.bpe import decode_batch, decode_tokens, encode_batch, encode_texts, round_trip
-from stayledger.llm.bpe_vocabulary import Vocabulary
+from stayledger.llm.bpe_vocabulary import PieceEncoder, PieceMemory, Vocabulary
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, table
 
@@ -60,13 +60,26 @@ def test_backtracking_equals_plain_merging_for_random_merges(seed):
             merges.append((left, right))
             usable.append(len(tokens))
             tokens.append(token)
-    vocabulary = Vocabulary(tokens, merges, {})
+    encoder = PieceEncoder(Vocabulary(tokens, merges, {}))
     for _ in range(200):
         ids = list((piece := "".join(random.choices("ab", k=random.randint(1, 30)))).encode())
         while possible := [(merges.index(pair), at) for at, pair in enumerate(pairwise(ids)) if pair in merges]:
             rank, at = min(possible)
             ids[at : at + 2] = [256 + rank]
-        assert list(vocabulary.encode_piece(piece)) == ids
+        assert list(encoder.encode(piece)) == ids
+
+
+def test_the_pieces_used_longest_ago_and_oversized_ones_are_forgotten():
+    searched = []
+
+    def as_bytes(piece: str) -> tuple[int, ...]:
+        searched.append(piece)
+        return tuple(piece.encode())
+
+    memory = PieceMemory(as_bytes, capacity=4)
+    for pieces in (["aa", "bb"], [], ["cc", "aa"], ["aa", "bb"], ["oversized"], ["oversized"]):
+        assert memory.encode(pa.array(pieces, pa.large_string())).to_pylist() == [[*piece.encode()] for piece in pieces]
+    assert searched == ["aa", "bb", "cc", "bb", "oversized", "oversized"]
 
 
 def test_the_query_gives_the_librarys_digests(spark, sample_dir, library):
