@@ -51,7 +51,7 @@ class EmbeddingDedup:
         nodes = store(nodes_of(members.where(F.col("node").isNotNull()), "vec_id", "embedding"))
         indexed = store(_with_cells(nodes, self.fit_index(nodes)))
         tiles = self._tiles(indexed, store).groupBy("length", "block", "tile")
-        tallies = tiles.applyInArrow(lambda tile: _verify_tile(tile, self.threshold), TALLY_SCHEMA)
+        tallies = store(tiles.applyInArrow(lambda tile: _verify_tile(tile, self.threshold), TALLY_SCHEMA))
         found = with_classes(members.drop("embedding"), link_classes(nodes, tallies, store), "vec_id")
         return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

@@ -10,9 +10,14 @@ on (Chaudhuri et al., "A primitive operator for similarity joins in data cleanin
 4. Large blocks are cut into tiles of bounded size, and each tile is joined through a prefix tree. A pair counts
    only in the block of its first common shingle, and therefore once.
 
+Counting links takes every tile. Removing duplicates needs only the components, so it first chains the slices of a
+block, and then passes over the pairs within its largest component. Its work on a group of near copies is then in
+proportion to the group's size, not to the square of it.
+
 Texts are told apart by 64-bit hashes and shingles by 56-bit ones; nothing else is approximate.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import nest, offsets_of, spans, unnest
-from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, nodes_of, with_classes
+from stayledger.llm.links import TALLY_SCHEMA, LinkTally, connected_components, link_classes, nodes_of, with_classes
 from stayledger.llm.prefix_tree import PrefixTree
 from stayledger.llm.shingles import HASH_BITS, shingle_sets
 from stayledger.llm.tasks import Store, store_for, text_function, whole_text
@@ -35,6 +40,8 @@ _SCREENING_MARGIN = 1.7
 # A set weighs at least this many tokens in a tile, which bounds the pairs in a tile of very short texts.
 _LEAST_SET_WEIGHT = 256
 
+_Linker = Callable[[DataFrame, Store], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -55,12 +62,12 @@ class JaccardJoin:
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``n_links``."""
-        members, classes = self._join(documents)
+        members, classes = self._join(documents, self._all_links)
         return with_classes(members, classes, "doc_id").select("doc_id", "n_shingles", "component_id", "n_links")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """``documents`` with one row left of each component, that with the smallest id."""
-        _, classes = self._join(documents)
+        _, classes = self._join(documents, self._connecting_links)
         rows = documents.select(_node(), F.struct("*").alias("row"))
         leaders, small = classes.where("leads").select("node", "component_id"), fits_broadcast(classes)
         alone = lookup_join(rows, classes.select("node"), ["node"], "left_anti", small=small)
@@ -78,16 +85,15 @@ class JaccardJoin:
         slack = 1 - self._ratio
         return F.expr(f"n_shingles * {slack.numerator} div {slack.denominator} + 1")
 
-    def _join(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _join(self, documents: DataFrame, link: _Linker) -> tuple[DataFrame, DataFrame]:
         texts = documents.select("doc_id", _node(), "text")
         count = text_function(texts.sparkSession, lambda batch: pa.array(shingle_sets(batch, self.width)[1]), "long")
         members = checkpointed(texts.select("doc_id", "node", count("text").alias("n_shingles")))
         store = store_for(members)
         nodes = nodes_of(members.where(F.col("n_shingles") > 0), "doc_id", "n_shingles")
         ordered = self._ordered_sets(texts, store(self._screened(texts, nodes)), store)
-        tiles = self._tiles(ordered, store).groupBy("block", "stored_slice", "probing_slice")
-        tallies = tiles.applyInArrow(lambda tile: _join_tile(tile, self._ratio), TALLY_SCHEMA)
-        return members, link_classes(nodes, tallies, store)
+        placed = ordered.withColumn("block", F.explode(F.array_distinct("blocks"))).withColumn("settled", F.lit(False))
+        return members, link_classes(nodes, link(placed, store), store)
 
     def _shingles(self, texts: DataFrame, share: float = 1.0) -> Column:
         def as_lists(batch: pa.Array) -> pa.Array:
@@ -134,18 +140,53 @@ class JaccardJoin:
             .drop("shared")
         )
 
-    def _tiles(self, ordered: DataFrame, store: Store) -> DataFrame:
-        """Cut each block into slices, and copy each set to every tile that pairs its slice with a slice."""
-        placed = ordered.withColumn("block", F.explode(F.array_distinct("blocks")))
-        weight = F.sum(F.greatest(F.size("tokens"), F.lit(_LEAST_SET_WEIGHT)))
-        slices = F.least(F.ceil(weight / self.tile_tokens), F.count("*"))
-        blocks = placed.groupBy("block").agg(slices.alias("slices"), F.count("*").alias("sets"))
+    def _all_links(self, placed: DataFrame, store: Store) -> DataFrame:
+        """Tallies of every link in a block, except those between two ``settled`` sets."""
+        others = F.when(F.col("settled"), F.col("open_slices")).otherwise(F.col("slices"))
+        return store(self._tallies(placed, store(self._blocks(placed)), F.sequence(F.lit(0), others - 1)))
+
+    def _connecting_links(self, placed: DataFrame, store: Store) -> DataFrame:
+        """Tallies of enough links to give the same components as all of them."""
+        blocks, own = store(self._blocks(placed)), F.col("slice")
+        adjacent = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own + 1, F.col("slices") - 1))
+        chained = store(self._tallies(placed, blocks, adjacent))
+        unfinished = blocks.where(F.col("slices") > 2).select("block")
+        if unfinished.isEmpty():
+            return chained
+        roots = connected_components(chained.select("node", "neighbour"), store)
+        crowded = store(
+            lookup_join(placed, unfinished, ["block"])
+            .join(roots, "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+        )
+        sizes = crowded.groupBy("block", "root").count()
+        largest = store(sizes.groupBy("block").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+        marked = lookup_join(crowded, largest, ["block"]).withColumn("settled", F.col("root") == F.col("largest"))
+        return chained.union(self._all_links(marked.select(placed.columns), store))
+
+    def _blocks(self, placed: DataFrame) -> DataFrame:
+        """The ``slices`` of each block that has a pair to compare. The first ``open_slices`` hold no settled set."""
+        weight, settled = F.greatest(F.size("tokens"), F.lit(_LEAST_SET_WEIGHT)), F.col("settled")
+
+        def slices(chosen: Column) -> Column:
+            return F.least(F.ceil(F.sum(F.when(chosen, weight)) / self.tile_tokens), F.count_if(chosen))
+
+        figures = slices(~settled).alias("open_slices"), (slices(~settled) + slices(settled)).alias("slices")
+        blocks = placed.groupBy("block").agg(*figures, F.count("*").alias("sets"))
+        return blocks.where((F.col("sets") > 1) & (F.col("open_slices") > 0)).drop("sets")
+
+    def _tallies(self, placed: DataFrame, blocks: DataFrame, others: Column) -> DataFrame:
+        """Copy each set to the tiles that pair its ``slice`` with the ``others``, and join each tile."""
+        open_slices = F.col("open_slices")
+        settled_slice = open_slices + F.pmod("node", F.col("slices") - open_slices)
         return (
-            lookup_join(placed, store(blocks.where(F.col("sets") > 1).drop("sets")), ["block"])
-            .withColumn("slice", F.pmod("node", "slices"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            lookup_join(placed, blocks, ["block"])
+            .withColumn("slice", F.when(F.col("settled"), settled_slice).otherwise(F.pmod("node", open_slices)))
+            .withColumn("other", F.explode(others))
             .withColumns({"stored_slice": F.least("slice", "other"), "probing_slice": F.greatest("slice", "other")})
-            .drop("slices", "other")
+            .drop("settled", "open_slices", "slices", "other")
+            .groupBy("block", "stored_slice", "probing_slice")
+            .applyInArrow(lambda tile: _join_tile(tile, self._ratio), TALLY_SCHEMA)
         )
 
 

@@ -74,9 +74,8 @@ def link_classes(nodes: DataFrame, tallies: DataFrame, store: Store) -> DataFram
     """``n_links``, ``component_id`` and ``leads`` for every ``node`` that has a copy or a link.
 
     A component is named after the smallest ``first_id`` of its ``nodes``, and exactly one of them, which holds that
-    id, leads it.
+    id, leads it. ``tallies`` are read several times, and should be stored.
     """
-    tallies = store(tallies)
     linked = store(
         nodes.join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.llm import prefix_tree, queries
+from stayledger.llm import jaccard_join, prefix_tree, queries
 from stayledger.llm.jaccard_join import JaccardJoin
 from stayledger.llm.links import connected_components
 from stayledger.operators.joins import BROADCAST_BYTES_SETTING
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, values_of
 from tests.llm.corpus import documents, smallest_reachable, table, words
 
 
@@ -51,6 +51,26 @@ def test_tricky_texts_in_small_tiles_and_without_broadcasts(spark, as_if_huge):
     assert_same_rows(rows_of(found), brute_force(texts, 5, Fraction(4, 5)))
 
 
+def test_removing_duplicates_in_small_tiles_keeps_the_first_of_each_true_component(spark):
+    texts = tricky_texts()
+    kept = JaccardJoin(tile_tokens=500).deduplicate(documents(spark, texts))
+    assert values_of(kept, "doc_id") == sorted({row[2] for row in brute_force(texts, 5, Fraction(4, 5))})
+
+
+def test_removing_a_group_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    tiles, join_tile = spark.sparkContext.accumulator(0), jaccard_join._join_tile
+
+    def counted(tile, threshold):
+        tiles.add(1)
+        return join_tile(tile, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_join_tile", counted)
+    base, slices = " ".join(words(Random(7), 100)), 30
+    texts = [f"{base} w{number}" for number in range(20 * slices)]
+    assert values_of(JaccardJoin(tile_tokens=20 * 256).deduplicate(documents(spark, texts)), "doc_id") == [0]
+    assert slices <= tiles.value <= 4 * slices
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     texts = [text for _, text in sorted(rows_of(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"]))]
     assert_same_rows(rows_of(queries.similar_documents(spark, sample_dir)), brute_force(texts, 4, Fraction(85, 100)))
