@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.tasks import whole_text
-from stayledger.llm.templates import NAME, NUMBER, UNIT, bind, folded, template, window_hashes, words_of
+from stayledger.llm.templates import NAME, NUMBER, UNIT, bind, folded, template, with_windows, words_of
 from stayledger.operators.joins import lookup_join
 from stayledger.session import checkpointed
 
@@ -100,7 +100,7 @@ class Decontaminator:
         forms, marks, width = self._forms(benchmark), F.col("marks"), F.col("width")
         fixed = F.filter(F.slice(marks, F.col("start") + 1, width), lambda mark: ~mark.startswith("<"))
         item_windows = (
-            forms.select("*", F.posexplode(window_hashes(marks, width)).alias("start", "window"))
+            with_windows(forms, self.window)
             .where(F.size(fixed) >= self.least_fixed_words)
             .select("window", "form", "start")
         )
@@ -148,13 +148,9 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     def views(words: Column) -> Column:
         return bind(folded(words), lambda upper: F.array(upper, template(words, upper)))
 
-    def at_all_widths(marks: Column) -> Column:
-        return F.array(*(window_hashes(marks, F.lit(width)) for width in widths))
-
-    runs = F.flatten(F.transform(bind(words_of(F.col("text")), views), at_all_widths))
-    return texts.select("text_key", F.explode(runs).alias("run")).select(
-        "text_key", F.posexplode("run").alias("place", "window")
-    )
+    marked = texts.select("text_key", F.explode(bind(words_of(F.col("text")), views)).alias("marks"))
+    windows = with_windows(marked.withColumn("width", F.explode(F.lit(widths))), max(widths))
+    return windows.select("text_key", F.col("start").alias("place"), "window")
 
 
 def _filled(alignment: Column, words: Column) -> Column:

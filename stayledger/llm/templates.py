@@ -1,8 +1,8 @@
-"""Column functions that reduce a text to its template: its words, with numbers, names and units as placeholders."""
+"""The template of a text, and its windows: the words, with numbers, names and units as placeholders."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
@@ -61,10 +61,15 @@ def template(words: Column, folded_words: Column) -> Column:
     return F.zip_with(words, folded_words, mark)
 
 
-def window_hashes(marks: Column, width: Column) -> Column:
-    """A hash of each run of ``width`` consecutive ``marks``, in order."""
-    starts = F.sequence(F.lit(1), F.size(marks) - width + 1)
-    return F.when(F.size(marks) >= width, F.transform(starts, lambda start: F.xxhash64(F.slice(marks, start, width))))
+def with_windows(rows: DataFrame, widest: int) -> DataFrame:
+    """A row for each run of ``width`` consecutive ``marks``, with its ``start`` and its hash as ``window``.
+
+    Exploding the starts first keeps the hashing in generated code; Spark would interpret it inside ``transform``.
+    """
+    marks, width, start = F.col("marks"), F.col("width"), F.col("start")
+    starts = F.when(F.size(marks) >= width, F.sequence(F.lit(0), F.size(marks) - width))
+    run = (F.when(width > step, F.get(marks, start + step)) for step in range(widest))
+    return rows.withColumn("start", F.explode(starts)).withColumn("window", F.xxhash64(*run))
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
