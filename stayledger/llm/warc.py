@@ -124,14 +124,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, **of_response: Column) -> DataFrame:
-    """``records`` without payloads, but with the named columns as computed on the response that each stands for."""
+    """``records`` without payloads, but with the named columns as computed on the response that each stands for.
+
+    Only the responses that are revisited are joined back. A revisit whose response is missing gets nulls.
+    """
     response = F.struct(*(column.alias(name) for name, column in of_response.items()))
     described = checkpointed(records.withColumn("response", response).drop("payload"))
     is_revisit = F.col("record_type") == "revisit"
-    responses = described.where(~is_revisit)
-    originals = responses.select(F.col("record_id").alias("original_record_id"), "response").distinct()
-    revisits = lookup_join(described.where(is_revisit).drop("response"), originals, ["original_record_id"], "left")
-    return responses.unionByName(revisits).select("*", "response.*").drop("response")
+    responses, revisits, key = described.where(~is_revisit), described.where(is_revisit), "original_record_id"
+    offered = responses.select(F.col("record_id").alias(key), "response")
+    originals = checkpointed(offered.join(revisits.select(key).distinct(), key, "left_semi").dropDuplicates([key]))
+    resolved = lookup_join(revisits.drop("response"), originals, [key], "left")
+    return responses.unionByName(resolved).select("*", "response.*").drop("response")
 
 
 def _as_responses(pages: DataFrame, captured_at: datetime) -> DataFrame:
