@@ -7,7 +7,7 @@ tiles of bounded size.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,19 @@ from stayledger.operators.joins import lookup_join
 
 _CELLS_PER_BLOCK = 64
 _COSINES_AT_ONCE = 1 << 20
+# A crowd that is large enough to be split among centroids then has probes of its own.
+_PROBES_PER_CENTROID = 4
+# The margins to choose from. The last one takes in the whole grid, so any recall can be reached.
+_MARGINS = np.concatenate([[0], np.exp2(np.arange(-320, 25) / 8)])
 
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors whose cosine is ``threshold`` or more, and never any below it.
 
-    The search is made wide enough to find ``target_recall`` of the pairs that lie exactly at the threshold; closer
-    pairs are easier. The grid has a cell per ``cell_vectors`` vectors. Its codebooks are fitted on at most
+    The search is made wide enough to find ``target_recall`` of the pairs that lie exactly at the threshold, and then
+    widened until it finds that share of the real links of some ``probes`` vectors, more for a large grid, which are
+    compared with all others. The grid has a cell per ``cell_vectors`` vectors. Its codebooks are fitted on at most
     ``max_sample`` of them, and every vector is indexed. ``tile_numbers`` bounds each side of a task's tile and has
     no effect on the result.
 
@@ -42,6 +47,7 @@ class EmbeddingDedup:
     cell_vectors: int = 32
     max_sample: int = 30_000
     tile_numbers: int = 1 << 20
+    probes: int = 1000
 
     def classes(self, embeddings: DataFrame) -> DataFrame:
         """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``."""
@@ -49,7 +55,7 @@ class EmbeddingDedup:
         members = embeddings.select("vec_id", "embedding", node.alias("node"))
         store = store_for(embeddings)
         nodes = store(nodes_of(members.where(F.col("node").isNotNull()), "vec_id", "embedding"))
-        indexed = store(_with_cells(nodes, self.fit_index(nodes)))
+        indexed = store(_with_cells(nodes, self.widen(self.fit_index(nodes), nodes)))
         tiles = self._tiles(indexed, store).groupBy("length", "block", "tile")
         tallies = store(tiles.applyInArrow(lambda tile: _verify_tile(tile, self.threshold), TALLY_SCHEMA))
         found = with_classes(members.drop("embedding"), link_classes(nodes, tallies, store), "vec_id")
@@ -69,6 +75,24 @@ class EmbeddingDedup:
         usual = nodes.where(F.size("embedding") == length)
         return fit_on_sample(fit, usual, self.max_sample, "embedding", "embedding", population=F.lit(count))
 
+    def widen(self, index: MultiIndex, nodes: DataFrame) -> MultiIndex:
+        """``index`` with the least margin that finds ``target_recall`` of the links between probes and ``nodes``.
+
+        The target holds for all those links together and for the average probe, so a crowd cannot hide the rest.
+        """
+        count = max(self.probes, _PROBES_PER_CENTROID * index.codebooks.shape[1])
+        probes = fit_on_sample(lambda drawn: drawn, nodes, count, "node", "node", "copies", "embedding")
+        tallies = nodes.mapInArrow(
+            lambda batches: _probe_links(batches, probes, index, self.threshold), "probe long, step long, links double"
+        )
+        totals = tallies.groupBy("probe", "step").agg(F.sum("links").alias("links")).collect()
+        if not totals:
+            return index
+        probe, step, links = map(np.array, zip(*totals, strict=True))
+        found = (np.cumsum(np.bincount(step, weights)) for weights in (links, links / np.bincount(probe, links)[probe]))
+        enough = max(np.searchsorted(shares, self.target_recall * shares[-1]) for shares in found)
+        return replace(index, margin=float(_MARGINS[enough]))
+
     def _tiles(self, indexed: DataFrame, store: Store) -> DataFrame:
         """Each vector as a resident of one block and a visitor of several. A tile pairs a slice of each kind."""
 
@@ -83,8 +107,9 @@ class EmbeddingDedup:
             .withColumn("resident", F.lit(False))
         )
         placed, resident = residents.unionByName(visitors), F.col("resident")
+        numbers = F.greatest("length", F.size("cells"))
         blocks = placed.groupBy("length", "block").agg(
-            F.ceil(F.count_if(resident) * F.col("length") / self.tile_numbers).alias("rows"),
+            F.ceil(F.sum(F.when(resident, numbers)) / self.tile_numbers).alias("rows"),
             F.ceil(F.count_if(~resident) * F.col("length") / self.tile_numbers).alias("columns"),
         )
         row = F.when(resident, F.pmod("node", "rows")).otherwise(F.col("other"))
@@ -108,16 +133,52 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def _by_length(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per length, the positions of such ``vectors`` and their matrix."""
+    lengths = vectors.value_lengths().to_numpy()
+    positions = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths)}
+    return {length: (rows, _matrix(vectors.take(rows))) for length, rows in positions.items()}
+
+
+def _probe_links(
+    batches: Iterator[pa.RecordBatch], probes: pa.Table, index: MultiIndex, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Brute force: the ``links`` of each ``probe``, by the first ``step`` of the margins that would find them."""
+    sought, links = _by_length(probes["embedding"].combine_chunks()), np.zeros((len(probes), len(_MARGINS)))
+    probe_nodes, probe_copies = probes["node"].to_numpy(), probes["copies"].to_numpy().astype(float)
+    for batch in batches:
+        nodes, copies, given = batch["node"].to_numpy(), batch["copies"].to_numpy(), _by_length(batch["embedding"])
+        for length in sought.keys() & given.keys():
+            (probe_rows, probe_vectors), (rows, vectors) = sought[length], given[length]
+            for left, right, margins in _close_pairs(probe_vectors, vectors, index, threshold):
+                probe, row = probe_rows[left], rows[right]
+                weights = probe_copies[probe] * copies[row] * (probe_nodes[probe] != nodes[row])
+                np.add.at(links, (probe, np.searchsorted(_MARGINS, margins, side="right")), weights)
+    probe, step = np.nonzero(links)
+    yield pa.record_batch({"probe": probe, "step": step, "links": links[probe, step]})
+
+
+def _close_pairs(
+    probes: np.ndarray, vectors: np.ndarray, index: MultiIndex, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In bounded portions: the positions of linked ``probes`` and ``vectors``, and the margin that each pair needs."""
+    probes, vectors = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (probes, vectors))
+    for portion in np.array_split(np.arange(len(vectors)), len(probes) * len(vectors) // _COSINES_AT_ONCE + 1):
+        left, right = np.nonzero(probes @ vectors[portion].T >= threshold)
+        if len(left):
+            linked, ends = np.unique(np.concatenate([left, len(probes) + right]), return_inverse=True)
+            both = np.concatenate([probes, vectors[portion]])[linked]
+            yield left, portion[right], index.margins_to_meet(both, *ends.reshape(2, -1))
+
+
 def _with_cells(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     ship_library(nodes.sparkSession)
 
     @F.arrow_udf("array<long>")
     def cells(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        visited = np.empty((len(vectors), index.visits), np.int64)
-        for length in np.unique(lengths):
-            visited[lengths == length] = index.cells(_matrix(vectors.filter(lengths == length)))
-        return nest(visited.ravel(), np.full(*visited.shape))
+        rows, matrices = zip(*_by_length(vectors).values(), strict=True)
+        visited = pa.concat_arrays([nest(*index.search(matrix)) for matrix in matrices])
+        return visited.take(np.argsort(np.concatenate(rows)))
 
     return nodes.select("node", "copies", "embedding", cells("embedding").alias("cells"))
 
@@ -132,14 +193,20 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
         close = vectors[visitors] @ vectors[residents].T / np.outer(norms[visitors], norms[residents]) >= threshold
         from_larger = close & (nodes[visitors, None] >= nodes[residents])
         if from_larger.any():
-            visited = unnest(tile["cells"].take(residents))[0].reshape(len(residents), -1)
-            for home in np.unique(homes[visitors[from_larger.any(axis=1)]]):
-                close &= ~(from_larger & np.outer(homes[visitors] == home, (visited == home).any(axis=1)))
+            close &= ~(from_larger & _are_visited(homes[visitors], tile["cells"].take(residents)))
         left, right = np.nonzero(close)
         tally.add(visitors[left], residents[right])
     return tally.table()
 
 
+def _are_visited(homes: np.ndarray, routes: pa.ChunkedArray) -> np.ndarray:
+    """A table of ``homes`` by ``routes``: whether that list of cells holds that home."""
+    (cells, lengths), (distinct, positions) = unnest(routes), np.unique(homes, return_inverse=True)
+    known, visited = np.isin(cells, distinct), np.zeros((len(distinct), len(routes)), bool)
+    visited[np.searchsorted(distinct, cells[known]), owners_of(lengths)[known]] = True
+    return visited[positions]
+
+
 def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per cell, the rows that visit it, in bounded portions, with the rows that live in it."""
     resident, homes = tile["resident"].to_numpy(), tile["home"].to_numpy()

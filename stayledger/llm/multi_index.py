@@ -10,6 +10,8 @@ from typing import Self
 
 import numpy as np
 
+from stayledger.llm.arrays import offsets_of, spans
+
 _LLOYD_STEPS = 12
 _CALIBRATION_PAIRS = 4000
 # Vectors are taken in steps that keep a table of vectors by centroids below this many entries.
@@ -20,13 +22,15 @@ _STEP_ENTRIES = 1 << 19
 class MultiIndex:
     """Cell ``i * centroids + j`` pairs centroid ``i`` of the first half with centroid ``j`` of the second.
 
-    A search looks at the ``visits`` cells nearest to a vector. ``recall`` is the share of calibration pairs that
-    this was measured to find.
+    A search looks at the ``visits`` cells nearest to a vector; ``recall`` is the share of calibration pairs that
+    these alone were measured to find. It also looks at every cell whose squared distance exceeds that of the nearest
+    by less than ``margin``, however many there are, as a crowd of near copies is cut into many cells close together.
     """
 
     codebooks: np.ndarray
     visits: int = 1
     recall: float = 0.0
+    margin: float = 0.0
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int, threshold: float, target_recall: float) -> Self:
@@ -49,10 +53,33 @@ class MultiIndex:
         return replace(index, visits=visits, recall=float(np.mean(needed <= visits)))
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cells that each vector visits, starting with the one it lives in."""
+        """The ``visits`` cells nearest to each vector, starting with the one it lives in."""
         steps = self._in_steps(_units(vectors, 2 * self.codebooks.shape[2]))
         return np.concatenate([np.stack([*islice(self.traverse(units), self.visits)], axis=1) for units in steps])
 
+    def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All cells that each vector visits, starting with the one it lives in, as flat values and lengths."""
+        cells, lengths = zip(*map(self._search_step, self._in_steps(vectors)), strict=True)
+        return np.concatenate(cells), np.concatenate(lengths)
+
+    def margins_to_meet(self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For pairs of positions in ``vectors``, the margin above which one visits the home of the other.
+
+        It is negative if their nearest cells are enough.
+        """
+        (down, along), nearest = self._gaps(vectors), self.cells(vectors)
+
+        def gap(origins: np.ndarray, cells: np.ndarray) -> np.ndarray:
+            rows, columns = np.divmod(cells, self.codebooks.shape[1])
+            return down[origins, rows] + along[origins, columns]
+
+        def needed(origins: np.ndarray, partners: np.ndarray) -> np.ndarray:
+            homes, last = nearest[partners, 0], nearest[origins, -1]
+            gaps = gap(origins, homes)
+            return np.where((homes == last) | (gaps < gap(origins, last)), -1, gaps)
+
+        return np.minimum(needed(left, right), needed(right, left))
+
     def traverse(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm, for many vectors in step: each one's nearest cell, its next nearest, ...
 
@@ -70,6 +97,24 @@ class MultiIndex:
             visited[each, row] += 1
             frontier[each, row] = down[each, row] + along[each, column + 1]
 
+    def _search_step(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (down, along), nearest, centroids = self._gaps(vectors), self.cells(vectors), self.codebooks.shape[1]
+        (owners, rows), near = np.nonzero(down < self.margin), along < self.margin
+        counts = near.sum(axis=1)
+        columns = np.nonzero(near)[1][spans(offsets_of(counts)[owners], counts[owners])]
+        owners, rows = np.repeat([owners, rows], counts[owners], axis=1)
+        within = down[owners, rows] + along[owners, columns] < self.margin
+
+        owners = np.concatenate([np.repeat(np.arange(len(vectors)), nearest.shape[1]), owners[within]])
+        cells = np.concatenate([nearest.ravel(), (rows * centroids + columns)[within]])
+        firsts = np.sort(np.unique(owners * centroids**2 + cells, return_index=True)[1])
+        return cells[firsts][np.argsort(owners[firsts], kind="stable")], np.bincount(owners[firsts])
+
+    def _gaps(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """Per half, vector and centroid: by how much its squared distance exceeds that of the nearest centroid."""
+        halves = np.hsplit(_units(vectors, 2 * self.codebooks.shape[2]), 2)
+        return [half - half.min(axis=1, keepdims=True) for half in map(_squared_distances, halves, self.codebooks)]
+
     def _visits_to_meet(self, origins: np.ndarray, partners: np.ndarray) -> np.ndarray:
         """After how many cells one vector of each pair has been to the home of the other."""
         origin_homes, partner_homes = next(self.traverse(origins)), next(self.traverse(partners))

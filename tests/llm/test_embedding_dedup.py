@@ -41,6 +41,28 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert links.sum() / true_links.sum() >= 0.97
 
 
+def test_a_crowd_that_is_cut_into_many_cells_keeps_its_links(spark):
+    random = np.random.default_rng(4)
+    scattered = units(random.normal(size=(18_500, 64)))
+    crowd = turned(np.repeat(units(random.normal(size=(1, 64))), 1500, axis=0), np.full(1500, 0.999), random)
+    rows = table(spark, COLUMNS, enumerate(np.concatenate([crowd, scattered]).tolist()))
+    links = [row[1] for row in sorted(rows_of(EmbeddingDedup(threshold=0.99, cell_vectors=1).classes(rows)))]
+    assert max(links) <= 1499 and not any(links[1500:])
+    assert sum(links) / (1500 * 1499) >= 0.98
+
+
+def test_the_search_adds_just_the_cells_within_the_margin():
+    random = np.random.default_rng(5)
+    index, vectors = MultiIndex(random.normal(size=(2, 9, 3)), visits=3, margin=1), units(random.normal(size=(40, 6)))
+    centres = np.array([np.concatenate(halves) for halves in product(*index.codebooks)])
+    cells, lengths = index.search(vectors)
+    assert lengths.min() == 3 < lengths.max()
+    for vector, route in zip(vectors, np.split(cells, np.cumsum(lengths)[:-1]), strict=True):
+        distances = np.sum((vector - centres) ** 2, axis=1)
+        expected = distances.argsort()[: max(3, np.sum(distances < distances.min() + 1))]
+        assert route[0] == expected[0] and sorted(route) == sorted(expected)
+
+
 def test_a_crowded_cell_in_small_tiles_counts_each_pair_once(spark, as_if_huge):
     random = np.random.default_rng(2)
     scattered = units(random.normal(size=(400, 7)))
