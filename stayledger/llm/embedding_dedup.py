@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import nest, owners_of, unnest
 from stayledger.llm.links import TALLY_SCHEMA, LinkTally, link_classes, nodes_of, with_classes
-from stayledger.llm.multi_index import MultiIndex
+from stayledger.llm.multi_index import FITTED_PER_HELD_OUT, MultiIndex
 from stayledger.llm.tasks import Store, fit_on_sample, ship_library, store_for
 from stayledger.operators.joins import lookup_join
 
@@ -73,7 +73,8 @@ class EmbeddingDedup:
             return MultiIndex.fit(_matrix(sample["embedding"]), centroids, self.threshold, self.target_recall)
 
         usual = nodes.where(F.size("embedding") == length)
-        return fit_on_sample(fit, usual, self.max_sample, "embedding", "embedding", population=F.lit(count))
+        drawn = self.max_sample + self.max_sample // FITTED_PER_HELD_OUT
+        return fit_on_sample(fit, usual, drawn, "embedding", "embedding", population=F.lit(count))
 
     def widen(self, index: MultiIndex, nodes: DataFrame) -> MultiIndex:
         """``index`` with the least margin that finds ``target_recall`` of the links between probes and ``nodes``.

@@ -12,6 +12,9 @@ import numpy as np
 
 from stayledger.llm.arrays import offsets_of, spans
 
+# Of a sample, one vector is kept for calibration per so many that the codebooks are fitted on.
+FITTED_PER_HELD_OUT = 4
+
 _LLOYD_STEPS = 12
 _CALIBRATION_PAIRS = 4000
 # Vectors are taken in steps that keep a table of vectors by centroids below this many entries.
@@ -37,13 +40,17 @@ class MultiIndex:
         """Cluster each half of the ``sample``, then visit as many cells as it takes to reach ``target_recall``.
 
         Recall is measured on the hardest pairs that must be found: sampled vectors, each with a partner turned
-        away from it, towards another sampled vector, to a cosine of exactly ``threshold``.
+        away from it, towards another one, to a cosine of exactly ``threshold``. These vectors are held out of the
+        clustering, as fitted ones lie closer to their centroids than the rest of a table does.
         """
         random = np.random.default_rng(0)
         units = _units(sample, sample.shape[1] + sample.shape[1] % 2)
-        index = cls(np.stack([_k_means(half, min(centroids, len(units)), random) for half in np.hsplit(units, 2)]))
+        held_out, fitted = np.split(random.permutation(units), [len(units) // (FITTED_PER_HELD_OUT + 1)])
+        index = cls(np.stack([_k_means(half, min(centroids, len(fitted)), random) for half in np.hsplit(fitted, 2)]))
+        if not len(held_out):
+            return replace(index, visits=index.codebooks.shape[1] ** 2, recall=1.0)
 
-        origins, others = units[random.integers(len(units), size=(2, _CALIBRATION_PAIRS))]
+        origins, others = held_out[random.integers(len(held_out), size=(2, _CALIBRATION_PAIRS))]
         others = others + random.normal(scale=1e-3, size=others.shape)
         across = _units(others - origins * np.sum(origins * others, axis=1, keepdims=True), units.shape[1])
         partners = threshold * origins + np.sqrt(1 - threshold**2) * across

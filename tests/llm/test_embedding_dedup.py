@@ -41,6 +41,14 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert links.sum() / true_links.sum() >= 0.97
 
 
+def test_the_stated_recall_holds_for_unseen_vectors_with_few_samples_per_centroid():
+    random = np.random.default_rng(6)
+    index = MultiIndex.fit(random.normal(size=(2000, 64)), centroids=300, threshold=0.9, target_recall=0.99)
+    unseen = units(random.normal(size=(2000, 64)))
+    left, right = index.cells(unseen), index.cells(turned(unseen, np.full(2000, 0.9), random))
+    assert np.mean(((left == right[:, :1]) | (right == left[:, :1])).any(axis=1)) >= index.recall - 0.01 >= 0.98
+
+
 def test_a_crowd_that_is_cut_into_many_cells_keeps_its_links(spark):
     random = np.random.default_rng(4)
     scattered = units(random.normal(size=(18_500, 64)))
