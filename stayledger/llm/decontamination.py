@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Windows of each document's template are hash-joined with those of the benchmark. Windows that lie at the same
-distance in both form an alignment, which counts if the document fills the item's slots consistently. The literal
-words are matched too, so a plain copy is found whatever its case and punctuation. No Python runs on the executors.
+distance in both form an alignment, which is extended over the rest of the item's template and counts if the document
+fills the item's slots consistently. The literal words are matched too, so a plain copy is found whatever its case and
+punctuation. No Python runs on the executors.
 """
 
 from dataclasses import dataclass
@@ -20,8 +21,10 @@ from stayledger.session import checkpointed
 class Decontaminator:
     """A document holds an item if consistent windows cover ``least_words`` of its words, or ``least_share`` of them.
 
-    A window has ``window`` words, or all those of a shorter item, and at least ``least_fixed_words`` that are not
-    placeholders. Items with fewer words than that, null and empty ones too, match nothing. An alignment is
+    A window has ``window`` words, or all those of a shorter item. An alignment starts from one with at least
+    ``least_fixed_words`` that are not placeholders, or from the best that its item has, and takes in every other
+    window that matches at the same distance. It must cover that many fixed words in all, so a template with fewer
+    is only found literally, and items with fewer words, null and empty ones too, match nothing. An alignment is
     consistent if a value that the item repeats is replaced alike each time and different names stay different,
     with at most ``tolerance`` conflicts per repeat, as two numbers may have been equal by chance.
 
@@ -58,13 +61,14 @@ class Decontaminator:
         texts = documents.select(_text_key(), whole_text("text").alias("text"))
 
         def filled_from(words: Column) -> Column:
-            return F.transform("alignments", lambda alignment: _filled(alignment, words))
+            extended = F.transform("alignments", lambda alignment: _extended(alignment, words))
+            return F.transform(extended, lambda alignment: _filled(alignment, words))
 
         enough = F.least(F.lit(self.least_words), self.least_share * F.col("item_words"))
         return checkpointed(
             lookup_join(texts, self._alignments(texts, benchmark), ["text_key"])
-            .select("text_key", F.inline(bind(folded(words_of(F.col("text"))), filled_from)))
-            .where(self._is_consistent(F.col("slots")))
+            .select("text_key", F.inline(bind(words_of(F.col("text")), filled_from)))
+            .where((F.col("fixed_words") >= self.least_fixed_words) & self._is_consistent(F.col("slots")))
             .withColumn("changed", F.exists("slots", lambda slot: slot["value"] != slot["filler"]))
             .withColumn("position", F.explode("covered"))
             .groupBy("text_key", "item_id", "item_words")
@@ -79,7 +83,10 @@ class Decontaminator:
         )
 
     def _forms(self, benchmark: DataFrame) -> DataFrame:
-        """Each item as literal words, as a template, and as the template of a copy whose case shows no names."""
+        """Each item as literal words, as a template, and as the template of a copy whose case shows no names.
+
+        The ``seeds`` of a form are the starts of the windows that are searched for.
+        """
         words, upper = F.col("written"), F.col("words")
         variants = F.array(upper, template(words, upper), template(upper, upper))
         return checkpointed(
@@ -88,20 +95,33 @@ class Decontaminator:
             .where(F.size(words) >= self.least_fixed_words)
             .withColumn("words", folded(words))
             .withColumn("marks", F.explode(F.array_distinct(variants)))
+            .where(_count_fixed(F.col("marks")) >= self.least_fixed_words)
+            .withColumn("width", F.least(F.size(upper), F.lit(self.window)))
             .select(
                 F.xxhash64("item_id", "written", "marks").alias("form"),
-                F.least(F.size(upper), F.lit(self.window)).alias("width"),
-                *("item_id", "words", "marks"),
+                self._seeds(F.col("marks"), F.col("width")).alias("seeds"),
+                *("width", "item_id", "words", "marks"),
             )
         )
 
+    def _seeds(self, marks: Column, width: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(marks) - width)
+
+        def best(fixed: Column) -> Column:
+            enough = F.least(F.array_max(fixed), F.lit(self.least_fixed_words))
+            return bind(enough, lambda least: F.filter(starts, lambda start: fixed[start] >= least))
+
+        return bind(F.transform(starts, lambda start: _count_fixed(F.slice(marks, start + 1, width))), best)
+
     def _alignments(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per text that shares a window with an item, its ``alignments``: the item's positions and slots covered."""
+        """Per text that shares a window with an item, its ``alignments``.
+
+        Each has the item's positions that seeds have ``covered``, its ``unsought`` windows, and all its ``slots``.
+        """
         forms, marks, width = self._forms(benchmark), F.col("marks"), F.col("width")
-        fixed = F.filter(F.slice(marks, F.col("start") + 1, width), lambda mark: ~mark.startswith("<"))
         item_windows = (
             with_windows(forms, self.window)
-            .where(F.size(fixed) >= self.least_fixed_words)
+            .where(F.array_contains("seeds", F.col("start")))
             .select("window", "form", "start")
         )
         widths = [row.width for row in forms.select(width).distinct().collect()] or [self.window]
@@ -110,9 +130,14 @@ class Decontaminator:
             kind, value = marks[position].alias("kind"), F.col("words")[position].alias("value")
             return F.struct(position.alias("position"), kind, value)
 
+        def window_at(start: Column) -> Column:
+            return F.struct(start.alias("start"), F.slice(marks, start + 1, width).alias("marks"))
+
         covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + width - 1))))
-        slots = F.transform(F.filter("covered", lambda position: marks[position].isin(NUMBER, NAME, UNIT)), slot_at)
-        alignment = F.struct("item_id", F.size("words").alias("item_words"), "offset", "covered", slots.alias("slots"))
+        positions, starts = (F.sequence(F.lit(0), F.size(marks) - span) for span in (1, width))
+        slots = F.transform(F.filter(positions, lambda at: marks[at].startswith("<")), slot_at).alias("slots")
+        unsought = F.transform(F.array_except(starts, "seeds"), window_at).alias("unsought")
+        alignment = F.struct("item_id", F.size("words").alias("item_words"), "offset", "covered", slots, unsought)
         hits = (
             lookup_join(_windows(texts, widths), item_windows, ["window"])
             .groupBy("text_key", "form", (F.col("place") - F.col("start")).alias("offset"))
@@ -153,10 +178,31 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     return windows.select("text_key", F.col("start").alias("place"), "window")
 
 
+def _count_fixed(marks: Column) -> Column:
+    return F.size(F.filter(marks, lambda mark: ~mark.startswith("<")))
+
+
+def _extended(alignment: Column, words: Column) -> Column:
+    """``alignment``, also covering those of its unsought windows that the template of ``words`` has in their place."""
+
+    def matches(window: Column) -> Column:
+        place = window["start"] + alignment["offset"]
+        written = F.slice(words, place + 1, F.size(window["marks"]))
+        return F.when(place >= 0, template(written, folded(written)) == window["marks"])
+
+    def positions(window: Column) -> Column:
+        return F.sequence(window["start"], window["start"] + F.size(window["marks"]) - 1)
+
+    further = F.flatten(F.transform(F.filter(alignment["unsought"], matches), positions))
+    return alignment.withField("covered", F.array_union(alignment["covered"], further)).dropFields("unsought")
+
+
 def _filled(alignment: Column, words: Column) -> Column:
-    """``alignment`` with the document's word at each slot as its ``filler``."""
+    """``alignment`` with the ``fixed_words`` and slots it covers, and the document's word at each as its ``filler``."""
 
     def fill(slot: Column) -> Column:
-        return slot.withField("filler", F.get(words, slot["position"] + alignment["offset"]))
+        return slot.withField("filler", F.upper(F.get(words, slot["position"] + alignment["offset"])))
 
-    return alignment.withField("slots", F.transform(alignment["slots"], fill))
+    reached = F.filter(alignment["slots"], lambda slot: F.array_contains(alignment["covered"], slot["position"]))
+    slots = F.transform(F.filter(reached, lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT)), fill)
+    return alignment.withField("fixed_words", F.size(alignment["covered"]) - F.size(reached)).withField("slots", slots)

@@ -56,6 +56,23 @@ def test_copies_and_consistent_variants_are_found(request, spark, huge):
     assert [row[1:] for row in sorted(rows_of(judged.drop("coverage")))] == list(VERDICTS.values())
 
 
+def test_questions_dense_in_slots_are_matched_over_their_whole_template(spark):
+    items = [(1, "Tom has 3 kg, Ann has 5 kg, Bob has 7 kg. How much in all?")]
+    items += [(2, "Uma ran 2 km, Kai swam 4 km, Lee rode 6 km, Pia rowed 8 km.")]
+    verdicts = {
+        "Tom has 4 kg, Ann has 6 kg, Bob has 9 kg. How much in all?": ([1], 1, True),
+        "Try this. Cy has two cups, Di has 1 cups, Ed has 8 cups. How much in all? Easy.": ([1], 1, True),
+        "Cy has 4 kg, Cy has 6 kg, Cy has 9 kg. How much in all?": ([], 0, False),
+        "Bob has 9 kg. How much in all?": ([], 0, False),
+        "Tom has 4 kg, Ann has 6 kg, Bob has 9 kg. So they went home.": ([], 0, False),
+        "Tom lost 4 kg, Ann lost 6 kg, Bob has 9 kg. How much in all?": ([], 0, False),
+        "Al ran 1 miles, Bo swam 3 miles, Cy rode 5 miles, Di rowed 7 miles.": ([2], 1, True),
+        "Al ran 1 miles, Bo swam 3 miles, Cy rode 5 miles, Di slept.": ([], 0, False),
+    }
+    judged = Decontaminator().judge(documents(spark, verdicts), table(spark, BENCHMARK, items))
+    assert [row[2:] for row in sorted(rows_of(judged))] == list(verdicts.values())
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(1, ORIGINAL), (1, ORIGINAL), (1, "Clean."), (None, ORIGINAL), (None, "Clean."), (None, "Clean.")]
     frame = table(spark, "doc_id long, text string", rows).withColumns(dict.fromkeys(["text_key", "row"], F.lit("x")))
