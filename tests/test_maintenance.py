@@ -125,6 +125,23 @@ def test_a_large_month_is_compacted_into_several_files_that_are_not_small(spark,
     assert warehouse.read_fact().distinct().count() == warehouse.read_fact().count() == 9_000
 
 
+def test_a_large_month_is_compacted_in_pieces_of_bounded_size(spark, warehouse):
+    events = [fact_event(hashlib.sha256(bytes(number)).hexdigest(), "2024-02-01") for number in range(9_000)]
+    warehouse.append_fact(fact_frame(spark, events).repartition(20))
+    assert maintenance.compact(warehouse, small_bytes=50_000)
+    sizes = [Path(path.removeprefix("file:")).stat().st_size for path in warehouse.fact.read().inputFiles()]
+    assert 50_000 <= sum(sizes) / len(sizes) <= max(sizes) < 150_000
+
+
+def test_no_task_of_a_compaction_gathers_several_months(spark, warehouse):
+    events = [fact_event("A", f"2024-{month:02}-01") for month in range(1, 13)]
+    for _ in range(2):
+        warehouse.append_fact(fact_frame(spark, [*events, fact_event("B", None)]))
+    maintenance.compact(warehouse)
+    tasks = [Path(path).name.split("-")[1] for path in warehouse.fact.read().inputFiles()]
+    assert len(set(tasks)) == len(tasks) == 13
+
+
 def test_removed_repeats_are_counted(spark, warehouse):
     fact = fact_frame(spark, [*STORED, *STORED[4:] * 2, STORED[0] | {"room_type": "double"}])
     cleaned, removed = maintenance.remove_repeats(fact, warehouse)
