@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from stayledger.analytics.lifecycle import rebookings
 from stayledger.operators.dimensions import Dimension
-from stayledger.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join, tiled_join
+from stayledger.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    fits_broadcast,
+    lookup_join,
+    measure,
+    streamed_left_join,
+    tiled_join,
+)
 from stayledger.operators.ordered import OrderedGroups, magnitude, top_per_group
 from stayledger.operators.skew import HotKeys
 from stayledger.sources.parquet import spread
@@ -50,6 +57,25 @@ def test_salting_spreads_a_hot_key_also_if_its_rows_lie_together_or_are_copies(s
         assert largest_task(lookup_join(many, spark.range(500).toDF("key"), ["key"])) < ROWS / 5
 
 
+@pytest.mark.parametrize(("share_bytes", "tasks"), [(1_000_000, 16), (10_000, 34)])
+def test_a_streamed_join_sorts_nothing_and_gets_more_tasks_for_a_larger_lookup(spark, events, share_bytes, tasks):
+    many = events.withColumn("key", F.when(F.col("id") % 4 > 0, F.col("key")))
+    key = F.when(F.col("id") % 7 > 0, F.col("id") % 3_800)
+    lookup = spark.range(4_200).select(key.alias("key"), F.col("id").alias("member"))
+    joined = streamed_left_join(many, lookup, ["key"], measure(lookup), share_bytes)
+    assert "Sort" not in plan_of(joined)
+    assert joined.rdd.getNumPartitions() == tasks
+    assert largest_task(joined) < ROWS / 5
+    assert_same_rows(rows_of(joined), rows_of(many.join(lookup, "key", "left")))
+
+
+def test_a_lookup_key_that_outweighs_a_share_is_joined_in_a_way_that_can_spill(spark, events):
+    lookup = spark.range(2_000).select(F.least("id", F.lit(499)).alias("key"), F.col("id").alias("member"))
+    joined = streamed_left_join(events, lookup, ["key"], measure(lookup), share_bytes=10_000)
+    assert "SortMergeJoin" in plan_of(joined)
+    assert_same_rows(rows_of(joined), rows_of(events.join(lookup, "key", "left")))
+
+
 def test_the_pairs_of_a_key_that_is_crowded_on_both_sides_are_made_in_many_tasks(events):
     left, right = events.select("key", "id"), events.where("id < 600").select("key", "value")
     pairs = tiled_join(left, right, ["key"], tile_rows=50)
