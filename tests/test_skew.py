@@ -1,6 +1,7 @@
 """Hot keys are found and spread over tasks, and results stay those of the plain operators."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,8 @@ from stayledger.operators.joins import (
     tiled_join,
 )
 from stayledger.operators.ordered import OrderedGroups, magnitude, top_per_group
-from stayledger.operators.skew import HotKeys
+from stayledger.operators.skew import DISTINCT_ROWS_SETTING, HotKeys, bounded_distinct
+from stayledger.plans.daily_summary import daily_figures
 from stayledger.sources.parquet import spread
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.rows import fact_event, fact_frame
@@ -157,3 +159,25 @@ def test_a_lone_row_group_is_dealt_over_the_cores_but_several_files_are_not(spar
     assert (lone.columns, lone.count(), largest_task(lone)) == (["text"], 96_000, 24_000)
     assert "FileScan" in plan_of(several)
     assert "Exchange" not in plan_of(several)
+
+
+@pytest.mark.parametrize("copies", [1, 4])
+def test_distinct_rows_are_found_in_tasks_of_a_fixed_size(spark, events, configure, copies):
+    configure(DISTINCT_ROWS_SETTING, 200)
+    repeated = events.crossJoin(spark.range(copies).toDF("copy"))
+    rows = repeated.select(F.when(F.col("key") > 0, F.col("id") * copies + F.col("copy")).alias("booking"))
+    assert HotKeys.find(rows, ["booking"])
+    distinct = bounded_distinct(rows)
+    assert_same_rows(rows_of(distinct), rows_of(rows.distinct()))
+    assert largest_task(distinct) <= 200
+
+
+def test_daily_figures_deal_the_bookings_out_before_any_task_holds_them(spark, configure):
+    configure(DISTINCT_ROWS_SETTING, 20)
+    twice = [fact_event(f"B{number}", "2025-03-01") for number in range(99)] * 2
+    others = [fact_event(None, "2025-03-01"), fact_event("B1", None), fact_event("B1", "2025-03-02", "CANCELLED")]
+    figures = daily_figures(fact_frame(spark, twice + others))
+    _, before_the_shuffle = re.split(r"Exchange hashpartitioning\(.*booking_id#\d+, 10\)", plan_of(figures))
+    assert "Aggregate" not in before_the_shuffle
+    expected = [(date(2025, 3, 1), 199, 99, 39_800), (date(2025, 3, 2), 1, 0, 0), (None, 1, 1, 200)]
+    assert_same_rows(rows_of(figures), expected)
