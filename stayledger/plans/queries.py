reload_after_dimension_refresh: compare rows in bounded tasks

Symptom: Counting the rows that a reload left unchanged took task memory in proportion to the input, which has to spill on large tables.
Evidence: intersectAll grouped all 24 columns before and after its shuffle. At 10 times sf0.1 it wrote 500 of the 504 MB shuffled and had the largest task, 151 MB.
Fix: Each row becomes a SHA-256 digest as it is read, and the digests are dealt into a task per 500,000 rows. Much repeated rows are still counted before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2226 -> 2194 s, shuffle 5.11 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.66 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 805 -> 235 MB; at 6 GB of input CPU 10240 -> 8884 s, shuffle 49.67 -> 26.53 GB, spill 26.68 -> 0.00 GB, read 26.44 -> 28.71 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 1242 -> 369 MB; with hot keys, at 1 GB of input CPU 968 -> 841 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.71 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayledger import cli
 from stayledger.analytics.reports import channel_mix
+from stayledger.operators.comparison import count_unchanged
 from stayledger.operators.dimensions import Dimension
 from stayledger.plans import dimension_loads, export_catalog, maintenance, recovery_drill
 from stayledger.plans.daily_summary import refresh_daily_summary
@@ -166,15 +167,16 @@ def reload_after_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFr
         table.replace(stored.rows)
         dimension_loads.refresh_dimension(warehouse, table, lines)
 
-    Loader(warehouse, data.dimensions()).load_batches(raw)
+    loads = Loader(warehouse, data.dimensions()).load_batches(raw)
     before, earlier_rows = outputs("before"), warehouse.fact.read()
     refresh(warehouse.properties, data.dimensions().properties, data.property_lines())
     refresh(warehouse.channels, data.dimensions().channels, data.channel_lines())
-    Loader(warehouse, warehouse.dimensions(), reload=True).load_batches(raw)
-    unchanged = earlier_rows.intersectAll(warehouse.fact.read()).groupBy("load_id").count()
+    loads += Loader(warehouse, warehouse.dimensions(), reload=True).load_batches(raw)
+    event, total_rows = ["booking_id", "booking_timestamp"], sum(load.loaded_rows for load in loads)
+    unchanged = count_unchanged(earlier_rows, warehouse.fact.read(), "load_id", event, total_rows)
     figures = [f"{name}_{when}" for name in _RELOAD_FIGURES for when in ("before", "after")]
     compared = before.join(outputs("after"), "load_id").join(unchanged, "load_id", "left")
-    return compared.select(_batch_date(), *figures, F.coalesce("count", F.lit(0)).alias("unchanged_rows"))
+    return compared.select(_batch_date(), *figures, F.coalesce("unchanged_rows", F.lit(0)).alias("unchanged_rows"))
 
 
 def load_then_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
