@@ -14,6 +14,7 @@ from stayledger.plans.daily_summary import daily_figures, refresh_daily_summary
 from stayledger.plans.load import Loader
 from stayledger.plans.replay import replay_quarantine
 from stayledger.schemas import FACT
+from stayledger.sources.table import Table
 from stayledger.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.rows import CHANNEL, PROPERTY, dimensions_of, fact_event, fact_frame, raw_batch, raw_event, raw_frame
@@ -43,6 +44,14 @@ def tiers(warehouse: Warehouse) -> dict[str, int]:
     return dict(rows_of(maintenance.full_history(warehouse).groupBy("tier").count()))
 
 
+def spoil_month(warehouse: Warehouse, month: str) -> None:
+    files = list(Path(warehouse.fact.path).glob(f"*/booking_month={month}/*.parquet"))
+    assert files
+    for file in files:
+        # Corrupted on purpose for the test, so that a job fails if it opens this month.
+        file.write_text("not Parquet")
+
+
 def test_the_first_merge_reduces_all_bookings_and_sets_unkeyed_rows_aside(spark, stocked):
     maintenance.merge_latest(stocked, fact_frame(spark, [fact_event("B", "2024-01-01", "CANCELLED")]))
     assert_same_rows(rows_of(stocked.read_fact()), [event.values() for event in STORED[1:5]])
@@ -76,6 +85,39 @@ def test_archiving_rewrites_only_the_month_of_the_cutoff_and_only_once(stocked):
     assert_same_rows(rows_of(whole), [event.values() for event in STORED])
 
 
+def test_archiving_opens_no_ended_month_before_it_moves_it(stocked, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    spoil_month(stocked, "2024-01-01")
+    monkeypatch.setattr(Table, "append", stop)
+    with pytest.raises(InterruptedError):
+        maintenance.archive_before(stocked, datetime(2024, 2, 20))
+
+
+def test_archiving_never_opens_a_month_that_begins_at_the_cutoff(stocked):
+    spoil_month(stocked, "2024-02-01")
+    maintenance.archive_before(stocked, datetime(2024, 2, 1))
+    assert_same_rows(rows_of(stocked.archive.read().select(FACT.names)), [STORED[0].values()])
+
+
+def test_archiving_leaves_the_month_of_the_cutoff_in_place_if_it_has_no_old_row(stocked):
+    maintenance.archive_before(stocked, datetime(2024, 2, 5))
+    assert not months_last_written(stocked)
+    assert tiers(stocked) == {"archive": 1, "live": 5}
+
+
+def test_archiving_keeps_repeats_and_rows_without_id_or_time(spark, warehouse):
+    maintenance.archive_before(warehouse, datetime(2024, 4, 1))
+    assert not warehouse.fact.history()
+    for _ in range(2):
+        warehouse.append_fact(fact_frame(spark, STORED))
+    maintenance.archive_before(warehouse, datetime(2024, 4, 1))
+    assert tiers(warehouse) == {"archive": 10, "live": 2}
+    whole = maintenance.full_history(warehouse).select(FACT.names)
+    assert_same_rows(rows_of(whole), [event.values() for event in STORED * 2])
+
+
 def test_a_stop_between_archiving_and_removing_shows_no_row_twice(spark, stocked, monkeypatch):
     def stop(*_):
         raise InterruptedError
